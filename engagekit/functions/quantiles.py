@@ -6,11 +6,13 @@ The quantile at probability p of n sorted values is the value at position
 quartiles).
 
 Spark's exact ``percentile`` keeps every distinct value of the column in a
-single final buffer.  Here the distinct values are first counted with a
-partial aggregate, cut into value ranges by approximate quantiles of the
-distinct values, and counted per range.  Only the few ranges holding a
-wanted position are then ranked, each in its own task.  The Spark driver sees the
-per-range counts (bounded by ``ranges``) and the handful of values asked for.
+single final buffer.  So the distinct values are first counted with a
+partial aggregate; ``percentile`` only runs over those counts when their
+number is checked to be small.  Otherwise the values are cut into ranges by
+approximate quantiles of the distinct values and counted per range, and
+only the few ranges holding a wanted position are ranked, each in its own
+task.  The Spark driver sees the per-range counts (bounded by ``ranges``) and
+the handful of values asked for.
 """
 
 from __future__ import annotations
@@ -31,69 +33,90 @@ def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    ranges: int = 1024) -> list[float | None]:
-    """Exact type-7 quantiles of the non-null values of ``column``.
+def value_summary(df: DataFrame, column: str, probs: list[float], ranges: int = 1024,
+                  exact_limit: int = 200_000) -> tuple[int, float | None, list[float | None]]:
+    """Row count, minimum and exact type-7 quantiles of the non-null values.
 
-    Returns one float per probability, or ``None`` for each when the column
-    has no non-null value.
+    Distinct values are counted first (a partial aggregate).  When there are
+    at most ``exact_limit`` of them, Spark's exact ``percentile`` runs over
+    the (value, count) pairs, so its single final buffer holds a checked,
+    bounded number of entries.  Beyond that, the value ranges are cut at
+    approximate quantiles and only the ranges holding a wanted position are
+    ranked.
     """
     values = (df.select(F.col(column).cast("double").alias("v"))
                 .where(F.col("v").isNotNull() & ~F.isnan("v")))
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).cache()
     try:
-        summary = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).collect()[0]
+        summary = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"),
+                             F.min("v").alias("lo")).collect()[0]
         n = summary["n"]
         if not n:
-            return [None for _ in probs]
-        distinct = summary["d"]
-        wanted = _positions(int(n), probs)
-        ranks_needed = sorted({r for lo, hi, _ in wanted for r in (lo, hi)})
-
-        if distinct <= ranges:
-            # Few distinct values: rank them all in one small task.
-            boundaries: list[float] = []
-            bucket = F.lit(0)
-        else:
-            qs = [i / ranges for i in range(1, ranges)]
-            boundaries = sorted(set(counts.agg(
-                F.percentile_approx("v", qs, 10 * ranges).alias("b")).collect()[0]["b"]))
-            arr = F.array(*[F.lit(float(b)) for b in boundaries])
-            # Range index: how many boundaries lie strictly below the value.
-            bucket = F.size(F.filter(arr, lambda b: b < F.col("v")))
-        bucketed = counts.select("v", "c", bucket.alias("b"))
-        per_bucket = (bucketed.groupBy("b").agg(F.sum("c").alias("bc"))
-                      .orderBy("b").collect())
-        starts = {}
-        running = 0
-        for row in per_bucket:
-            starts[row["b"]] = running
-            running += row["bc"]
-        needed_buckets = {}
-        for r in ranks_needed:
-            for row in per_bucket:
-                s = starts[row["b"]]
-                if s <= r < s + row["bc"]:
-                    needed_buckets.setdefault(row["b"], []).append(r)
-                    break
-        start_map = F.create_map(*[x for b in needed_buckets
-                                   for x in (F.lit(b), F.lit(starts[b]))])
-        w = (Window.partitionBy("b").orderBy("v")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        picked = (bucketed.where(F.col("b").isin(list(needed_buckets)))
-                  .withColumn("end", start_map[F.col("b")] + F.sum("c").over(w))
-                  .withColumn("start", F.col("end") - F.col("c")))
-        cond = None
-        for r in ranks_needed:
-            c = (F.col("start") <= r) & (F.lit(r) < F.col("end"))
-            cond = c if cond is None else (cond | c)
-        rows = picked.where(cond).select("v", "start", "end").collect()
-        at = {}
-        for r in ranks_needed:
-            for row in rows:
-                if row["start"] <= r < row["end"]:
-                    at[r] = row["v"]
-                    break
-        return [at[lo] + (at[hi] - at[lo]) * frac for lo, hi, frac in wanted]
+            return 0, None, [None for _ in probs]
+        if summary["d"] <= exact_limit:
+            qs = counts.agg(F.percentile(F.col("v"), list(probs), F.col("c")).alias("q")) \
+                       .collect()[0]["q"]
+            return int(n), summary["lo"], [float(x) for x in qs]
+        return int(n), summary["lo"], _bucketed(counts, int(n), int(summary["d"]), probs, ranges)
     finally:
         counts.unpersist()
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float],
+                    ranges: int = 1024, exact_limit: int = 200_000) -> list[float | None]:
+    """Exact type-7 quantiles of the non-null values of ``column``.
+
+    Returns one float per probability, or ``None`` for each when the column
+    has no non-null value.
+    """
+    return value_summary(df, column, probs, ranges, exact_limit)[2]
+
+
+def _bucketed(counts: DataFrame, n: int, distinct: int, probs: list[float],
+              ranges: int) -> list[float]:
+    """Exact quantiles from (value, count) pairs without one big task."""
+    wanted = _positions(n, probs)
+    ranks_needed = sorted({r for lo, hi, _ in wanted for r in (lo, hi)})
+    if distinct <= ranges:
+        bucket = F.lit(0)
+    else:
+        qs = [i / ranges for i in range(1, ranges)]
+        boundaries = sorted(set(counts.agg(
+            F.percentile_approx("v", qs, 10 * ranges).alias("b")).collect()[0]["b"]))
+        arr = F.array(*[F.lit(float(b)) for b in boundaries])
+        # Range index: how many boundaries lie strictly below the value.
+        bucket = F.size(F.filter(arr, lambda b: b < F.col("v")))
+    bucketed = counts.select("v", "c", bucket.alias("b"))
+    per_bucket = (bucketed.groupBy("b").agg(F.sum("c").alias("bc"))
+                  .orderBy("b").collect())
+    starts = {}
+    running = 0
+    for row in per_bucket:
+        starts[row["b"]] = running
+        running += row["bc"]
+    needed_buckets = {}
+    for r in ranks_needed:
+        for row in per_bucket:
+            s = starts[row["b"]]
+            if s <= r < s + row["bc"]:
+                needed_buckets.setdefault(row["b"], []).append(r)
+                break
+    start_map = F.create_map(*[x for b in needed_buckets
+                               for x in (F.lit(b), F.lit(starts[b]))])
+    w = (Window.partitionBy("b").orderBy("v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    picked = (bucketed.where(F.col("b").isin(list(needed_buckets)))
+              .withColumn("end", start_map[F.col("b")] + F.sum("c").over(w))
+              .withColumn("start", F.col("end") - F.col("c")))
+    cond = None
+    for r in ranks_needed:
+        c = (F.col("start") <= r) & (F.lit(r) < F.col("end"))
+        cond = c if cond is None else (cond | c)
+    rows = picked.where(cond).select("v", "start", "end").collect()
+    at = {}
+    for r in ranks_needed:
+        for row in rows:
+            if row["start"] <= r < row["end"]:
+                at[r] = row["v"]
+                break
+    return [at[lo] + (at[hi] - at[lo]) * frac for lo, hi, frac in wanted]

@@ -25,7 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions.quantiles import exact_quantiles
+from engagekit.functions.quantiles import value_summary
 
 
 def hold_out_hash(salt: str, seed: int | str = 1, user: str = "userid",
@@ -36,9 +36,7 @@ def hold_out_hash(salt: str, seed: int | str = 1, user: str = "userid",
 
 def strata(df: DataFrame, target: str) -> F.Column:
     """Stratum column (0 to 3) from the exact quartile breaks of ``target``."""
-    lo_row = df.agg(F.min(target).alias("lo")).collect()[0]
-    lo = lo_row["lo"]
-    q1, q2, q3 = exact_quantiles(df, target, [0.25, 0.5, 0.75])
+    _n, lo, (q1, q2, q3) = value_summary(df, target, [0.25, 0.5, 0.75])
     if lo is None:
         return F.lit(0)
     y = F.col(target)

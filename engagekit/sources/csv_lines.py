@@ -58,7 +58,7 @@ def is_decimal(text: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """The date of a ``yyyy-mm-dd`` text that names a real day, else null."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def empty_to_null(text: Column) -> Column:

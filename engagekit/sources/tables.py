@@ -46,7 +46,7 @@ PLAY_LOG_SCHEMA = T.StructType([
     T.StructField("hours", T.DoubleType()),
     T.StructField("dummy", T.IntegerType()),
     T.StructField("file_name", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
 LINES_SCHEMA = T.StructType([
