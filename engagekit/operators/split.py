@@ -20,8 +20,6 @@ The result does not depend on row order or partitioning.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,10 +81,6 @@ def stratified_holdout(df: DataFrame, target: str = "hours_played", salt: str =
     return settled.drop(*drop).unionByName(ranked.drop(*drop))
 
 
-def ceil_fraction(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)
-
-
 def train_test_validation_split(combined: DataFrame, target: str = "hours_played",
                                 fraction: float = 0.1, seed: int | str = 1,
                                 user: str = "userid", item: str = "appid",
@@ -100,15 +94,17 @@ def train_test_validation_split(combined: DataFrame, target: str = "hours_played
     test loses its cold rows; validation keeps its own.
 
     ``materialize`` (a function of a DataFrame and a label) cuts the lineage
-    between the two hold-outs so the second is planned from real files.
+    after the first hold-out, so the second one's quartiles and counts are
+    computed from files instead of recomputing the first each time.
     """
     keep = materialize or (lambda d, _label: d)
     first = keep(stratified_holdout(combined, target, "validation", fraction, seed, user, item),
                  "holdout_validation")
     validation = first.where("held_out").drop("stratum", "held_out")
     rest = first.where(~F.col("held_out")).drop("stratum", "held_out")
-    second = keep(stratified_holdout(rest, target, "test", fraction, seed, user, item),
-                  "holdout_test")
+    # The caller stores the labelled result, so the second hold-out is not
+    # written on its own.
+    second = stratified_holdout(rest, target, "test", fraction, seed, user, item)
     train = second.where(~F.col("held_out")).drop("stratum", "held_out")
     test = second.where("held_out").drop("stratum", "held_out")
     train_items = train.select(item_name).distinct().withColumn("_warm_item", F.lit(True))
