@@ -70,6 +70,12 @@ def mean_of(df: DataFrame, target: str) -> float:
     return df.agg(F.avg(target).alias("mu")).collect()[0]["mu"]
 
 
+def _mean_and_nulls(df: DataFrame, target: str) -> tuple[float | None, int]:
+    row = df.agg(F.avg(target).alias("mu"),
+                 F.count_if(F.col(target).isNull()).alias("nulls")).collect()[0]
+    return row["mu"], row["nulls"]
+
+
 def fit(train: DataFrame, target: str, keys: list[str], lam: float = 0.0,
         mu: float | None = None, materialize=None) -> AdditiveModel:
     """Fit effects for ``keys`` in order.
@@ -80,9 +86,10 @@ def fit(train: DataFrame, target: str, keys: list[str], lam: float = 0.0,
     instead of an ever-growing plan.
     """
     keep = materialize or _identity
-    if train.where(F.col(target).isNull()).limit(1).count():
+    fit_mean, nulls = _mean_and_nulls(train, target)
+    if nulls:
         raise ValueError(f"{target} has nulls in the fit rows")
-    mu_value = mean_of(train, target) if mu is None else float(mu)
+    mu_value = fit_mean if mu is None else float(mu)
     model = AdditiveModel(target, list(keys), float(lam), mu_value, [])
     resid = train.select(*keys, (F.col(target) - F.lit(mu_value)).alias("_r"))
     for j, key in enumerate(keys):

@@ -6,6 +6,8 @@ small tables, never collected rows of the data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,20 +43,39 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
                   F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
-def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """min, exact quartiles, mean, max and null count per numeric column."""
+def numeric_summary(df: DataFrame, columns: list[str] | None = None,
+                    exact_limit: int = 200_000) -> DataFrame:
+    """min, exact quartiles, mean, max and null count per numeric column.
+
+    One pass gives the simple statistics and a distinct-count estimate per
+    column.  Columns estimated to have few distinct values get their exact
+    quartiles together in a second pass; Spark's exact ``percentile`` buffers
+    one entry per distinct value, so that buffer is bounded by the checked
+    estimate.  Any other column goes through the bucketed exact path.
+    """
     spark = df.sparkSession
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    probs = [0.25, 0.5, 0.75]
     basic = df.agg(*[F.struct(F.min(c).cast("double").alias("min"),
                               F.avg(c).cast("double").alias("mean"),
                               F.max(c).cast("double").alias("max"),
-                              F.count_if(F.col(c).isNull()).alias("nulls")).alias(c)
+                              F.count_if(F.col(c).isNull()).alias("nulls"),
+                              F.approx_count_distinct(c, 0.05).alias("d")).alias(c)
                      for c in columns]).collect()[0]
+    small = [c for c in columns if basic[c]["d"] <= exact_limit // 2]
+    quartiles = {}
+    if small:
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c)
+                       for c in small]).collect()[0]
+        quartiles = {c: row[c] or [None, None, None] for c in small}
+    for c in columns:
+        if c not in quartiles:
+            quartiles[c] = exact_quantiles(df, c, probs)
     rows = []
     for c in columns:
-        q1, med, q3 = exact_quantiles(df, c, [0.25, 0.5, 0.75])
         b = basic[c]
+        q1, med, q3 = [None if v is None else float(v) for v in quartiles[c]]
         rows.append((c, b["min"], q1, med, b["mean"], q3, b["max"], b["nulls"]))
     schema = ("column_name string, min double, q1 double, median double, mean double, "
               "q3 double, max double, nulls bigint")
@@ -109,7 +130,6 @@ def split_tokens(df: DataFrame, column: str = "genres", sep: str = ";",
 
 
 def _regex_literal(sep: str) -> str:
-    import re
     return re.escape(sep)
 
 
@@ -151,19 +171,20 @@ def headline_counts(combined: DataFrame) -> DataFrame:
         F.format_number(F.count(F.lit(1)), 0).alias("rows"))
 
 
-def approx_distinct_counts(combined: DataFrame, rsd: float = 0.005,
-                           exact_below: int = 1000,
+def approx_distinct_counts(combined: DataFrame, lg_k: int = 15, exact_below: int = 1000,
                            columns: dict[str, str] | None = None) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users and names.
+    """HyperLogLog sketch estimates of distinct users and names.
 
-    A relative standard deviation of 0.5% keeps the estimate within 2% in
-    far more than 99 runs of 100.  A column whose estimate is small (below
+    A sketch with 2**15 buckets has a relative standard error near 0.6%, so
+    the estimate is within 2% in far more than 99 runs of 100.  The sketch
+    is a compact binary buffer merged across tasks (and mergeable across
+    days with ``hll_union_agg``).  A column whose estimate is small (below
     twice ``exact_below``) is then counted exactly, which is cheap because a
     small cardinality shrinks to at most that many rows per task before the
     shuffle; so counts below ``exact_below`` are always exact.
     """
     columns = columns or {"users": "userid", "items": "name"}
-    est = combined.agg(*[F.approx_count_distinct(c, rsd).alias(out)
+    est = combined.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(out)
                          for out, c in columns.items()]).collect()[0]
     small = [out for out in columns if est[out] < 2 * exact_below]
     values = {out: est[out] for out in columns}

@@ -388,6 +388,47 @@ SELECT p.file_name, count(*) AS rows, count(DISTINCT p.event_id) AS events,
        any_value(f.last_loaded_at) AS last_loaded_at
 FROM play_log p JOIN first_load f USING (file_name) GROUP BY p.file_name"""
 
+# Every column of the raw tables, as delivered.
+MISSING_VALUES = """
+SELECT 'game_catalogue' AS table_name, 'appid' AS column_name, count(*) FILTER (WHERE appid IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'name' AS column_name, count(*) FILTER (WHERE name IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'release_date' AS column_name, count(*) FILTER (WHERE release_date IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'english' AS column_name, count(*) FILTER (WHERE english IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'developer' AS column_name, count(*) FILTER (WHERE developer IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'publisher' AS column_name, count(*) FILTER (WHERE publisher IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'platforms' AS column_name, count(*) FILTER (WHERE platforms IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'required_age' AS column_name, count(*) FILTER (WHERE required_age IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'categories' AS column_name, count(*) FILTER (WHERE categories IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'genres' AS column_name, count(*) FILTER (WHERE genres IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'steamspy_tags' AS column_name, count(*) FILTER (WHERE steamspy_tags IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'achievements' AS column_name, count(*) FILTER (WHERE achievements IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'positive_ratings' AS column_name, count(*) FILTER (WHERE positive_ratings IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'negative_ratings' AS column_name, count(*) FILTER (WHERE negative_ratings IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'average_playtime' AS column_name, count(*) FILTER (WHERE average_playtime IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'median_playtime' AS column_name, count(*) FILTER (WHERE median_playtime IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'owners' AS column_name, count(*) FILTER (WHERE owners IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'game_catalogue' AS table_name, 'price' AS column_name, count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS nulls FROM game_catalogue
+UNION ALL SELECT 'play_log' AS table_name, 'userid' AS column_name, count(*) FILTER (WHERE userid IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'event_id' AS column_name, count(*) FILTER (WHERE event_id IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'name' AS column_name, count(*) FILTER (WHERE name IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'purchase_play' AS column_name, count(*) FILTER (WHERE purchase_play IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'hours' AS column_name, count(*) FILTER (WHERE hours IS NULL OR isnan(hours)) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'dummy' AS column_name, count(*) FILTER (WHERE dummy IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'file_name' AS column_name, count(*) FILTER (WHERE file_name IS NULL) AS nulls FROM play_log
+UNION ALL SELECT 'play_log' AS table_name, 'loaded_at' AS column_name, count(*) FILTER (WHERE loaded_at IS NULL) AS nulls FROM play_log"""
+
+# Numeric catalogue columns.
+TABLE_SUMMARY = """
+SELECT 'appid' AS column_name, CAST(min(appid) AS DOUBLE) AS min, quantile_cont(appid, 0.25) AS q1, quantile_cont(appid, 0.5) AS median, CAST(avg(appid) AS DOUBLE) AS mean, quantile_cont(appid, 0.75) AS q3, CAST(max(appid) AS DOUBLE) AS max, count(*) FILTER (WHERE appid IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'english' AS column_name, CAST(min(english) AS DOUBLE) AS min, quantile_cont(english, 0.25) AS q1, quantile_cont(english, 0.5) AS median, CAST(avg(english) AS DOUBLE) AS mean, quantile_cont(english, 0.75) AS q3, CAST(max(english) AS DOUBLE) AS max, count(*) FILTER (WHERE english IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'required_age' AS column_name, CAST(min(required_age) AS DOUBLE) AS min, quantile_cont(required_age, 0.25) AS q1, quantile_cont(required_age, 0.5) AS median, CAST(avg(required_age) AS DOUBLE) AS mean, quantile_cont(required_age, 0.75) AS q3, CAST(max(required_age) AS DOUBLE) AS max, count(*) FILTER (WHERE required_age IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'achievements' AS column_name, CAST(min(achievements) AS DOUBLE) AS min, quantile_cont(achievements, 0.25) AS q1, quantile_cont(achievements, 0.5) AS median, CAST(avg(achievements) AS DOUBLE) AS mean, quantile_cont(achievements, 0.75) AS q3, CAST(max(achievements) AS DOUBLE) AS max, count(*) FILTER (WHERE achievements IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'positive_ratings' AS column_name, CAST(min(positive_ratings) AS DOUBLE) AS min, quantile_cont(positive_ratings, 0.25) AS q1, quantile_cont(positive_ratings, 0.5) AS median, CAST(avg(positive_ratings) AS DOUBLE) AS mean, quantile_cont(positive_ratings, 0.75) AS q3, CAST(max(positive_ratings) AS DOUBLE) AS max, count(*) FILTER (WHERE positive_ratings IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'negative_ratings' AS column_name, CAST(min(negative_ratings) AS DOUBLE) AS min, quantile_cont(negative_ratings, 0.25) AS q1, quantile_cont(negative_ratings, 0.5) AS median, CAST(avg(negative_ratings) AS DOUBLE) AS mean, quantile_cont(negative_ratings, 0.75) AS q3, CAST(max(negative_ratings) AS DOUBLE) AS max, count(*) FILTER (WHERE negative_ratings IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'average_playtime' AS column_name, CAST(min(average_playtime) AS DOUBLE) AS min, quantile_cont(average_playtime, 0.25) AS q1, quantile_cont(average_playtime, 0.5) AS median, CAST(avg(average_playtime) AS DOUBLE) AS mean, quantile_cont(average_playtime, 0.75) AS q3, CAST(max(average_playtime) AS DOUBLE) AS max, count(*) FILTER (WHERE average_playtime IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'median_playtime' AS column_name, CAST(min(median_playtime) AS DOUBLE) AS min, quantile_cont(median_playtime, 0.25) AS q1, quantile_cont(median_playtime, 0.5) AS median, CAST(avg(median_playtime) AS DOUBLE) AS mean, quantile_cont(median_playtime, 0.75) AS q3, CAST(max(median_playtime) AS DOUBLE) AS max, count(*) FILTER (WHERE median_playtime IS NULL) AS nulls FROM game_catalogue
+UNION ALL SELECT 'price' AS column_name, CAST(min(price) AS DOUBLE) AS min, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, CAST(avg(price) AS DOUBLE) AS mean, quantile_cont(price, 0.75) AS q3, CAST(max(price) AS DOUBLE) AS max, count(*) FILTER (WHERE price IS NULL) AS nulls FROM game_catalogue"""
+
 
 # Query name to the SQL that states its result.
 BY_QUERY = {
@@ -443,4 +484,6 @@ BY_QUERY = {
     "catalogue_preview": CATALOGUE_PREVIEW,
     "distinct_counts": DISTINCT_COUNTS,
     "headline_counts": HEADLINE_COUNTS,
+    "missing_values": MISSING_VALUES,
+    "table_summary": TABLE_SUMMARY,
 }
