@@ -51,3 +51,19 @@ def thousands(count: Column) -> Column:
 def null_safe_equal(left: Column, right: Column) -> Column:
     """Equality where null matches null, usable as an equi-join key."""
     return left.eqNullSafe(right)
+
+
+# Hours are added up as whole micro-hours.
+MICRO = 1000000.0
+
+
+def exact_hours_sum(hours: Column) -> Column:
+    """Sum of hours computed exactly as whole micro-hours (a long).
+
+    A floating sum depends on the order in which tasks add rows, so its last
+    digits (and with them distinct values, ties and quartile breaks) would
+    change with partitioning.  Values with up to six decimals round-trip
+    unchanged.
+    """
+    return (F.sum(F.round(hours * F.lit(MICRO)).cast("bigint")).cast("double")
+            / F.lit(MICRO))

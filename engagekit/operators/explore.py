@@ -8,9 +8,13 @@ per-task limit before the final sort, so only candidates are shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import exact_hours_sum
+
 
 def top_n_with_ties(df: DataFrame, weight: str, n: int) -> DataFrame:
     """Rows whose ``weight`` ranks at most ``n`` in descending order, ties kept."""
@@ -26,7 +30,8 @@ def user_activity(combined: DataFrame) -> DataFrame:
 
 def item_totals(combined: DataFrame) -> DataFrame:
     """Total hours played per game name, fanned-out rows included."""
-    return combined.groupBy("name").agg(F.sum("hours_played").alias("total_hours_played"))
+    return combined.groupBy("name").agg(
+        exact_hours_sum(F.col("hours_played")).alias("total_hours_played"))
 
 
 def value_shares(combined: DataFrame, value: str = "hours_played") -> DataFrame:
@@ -120,3 +125,22 @@ def item_value_density(combined: DataFrame, width: float = 10.0) -> DataFrame:
 
 def rating_value_density(combined: DataFrame, width: float = 10.0) -> DataFrame:
     return value_density(combined, "user_ratings", width)
+
+
+def genre_token_engagement(combined: DataFrame, sep: str = ";") -> DataFrame:
+    """Rows, users and hours per genre token of the combined table.
+
+    Each row's genre string is split on ``sep`` and its distinct tokens
+    kept, byte for byte (an empty token after a trailing separator counts;
+    a null genre string is one null token).  A popular token spans a large
+    share of rows, so everything is a partial aggregate; hours are added as
+    whole micro-hours, so totals do not depend on partitioning.
+    """
+    tokens = F.array_distinct(F.split(F.col("genres"), re.escape(sep), -1))
+    exploded = combined.select("userid", "hours_played",
+                               F.explode_outer(tokens).alias("token"))
+    return (exploded.groupBy("token")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("userid").alias("users"),
+                 exact_hours_sum(F.col("hours_played")).alias("total_hours"))
+            .select("token", "rows", "users", "total_hours",
+                    (F.col("total_hours") / F.col("rows")).alias("mean_hours")))

@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import engagement_value, rating_percent, release_year
+from engagekit.functions.columns import (engagement_value, exact_hours_sum, rating_percent,
+                                         release_year)
 
 CLEAN_CATALOGUE_COLUMNS = ["appid", "name", "developer", "publisher", "genres",
                            "price", "user_ratings", "year"]
-# Hours are added up as whole micro-hours.
-MICRO = 1000000.0
-
 COMBINED_COLUMNS = ["userid", "appid", "name", "hours_played", "developer",
                     "publisher", "genres", "price", "user_ratings", "year"]
 
@@ -54,8 +52,7 @@ def clean_interactions(log: DataFrame, user: str = "userid", item: str = "name",
                .where(F.col("_value").isNotNull() & F.col("name").isNotNull()
                       & F.col("userid").isNotNull())
                .groupBy("userid", "name")
-               .agg((F.sum(F.round(F.col("_value") * F.lit(MICRO)).cast("bigint"))
-                     .cast("double") / F.lit(MICRO)).alias("hours_played")))
+               .agg(exact_hours_sum(F.col("_value")).alias("hours_played")))
 
 
 def combine(interactions: DataFrame, catalogue_clean: DataFrame) -> DataFrame:

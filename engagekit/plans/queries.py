@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import exact_hours_sum
 from engagekit.operators import dedupe, explore, models, profile, split, tuning
 from engagekit.operators import recommend as rec
 from engagekit.operators import factorisation
@@ -141,7 +142,7 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
     cold_user = F.when(is_val, F.col("_in_model_u").isNull()).otherwise(F.col("_in_train_u").isNull())
     cold_item = F.when(is_val, F.col("_in_model_i").isNull()).otherwise(F.col("_in_train_i").isNull())
     return flagged.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(TARGET).alias("hours"),
+        F.count(F.lit(1)).alias("rows"), exact_hours_sum(F.col(TARGET)).alias("hours"),
         F.count_distinct("userid").alias("users"), F.count_distinct("name").alias("items"),
         F.count_if(cold_user).alias("cold_user_rows"),
         F.count_if(cold_item).alias("cold_item_rows"))
@@ -421,6 +422,11 @@ def genre_counts(spark: SparkSession, root: str) -> DataFrame:
     return explore.genre_counts(pipeline(spark, root).combined())
 
 
+def genre_token_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, users, total and mean hours per single genre token."""
+    return explore.genre_token_engagement(pipeline(spark, root).combined())
+
+
 QUERY_FUNCTIONS = {
     "model_mean": model_mean, "model_item": model_item, "model_item_user": model_item_user,
     "model_genre": model_genre, "model_rating": model_rating, "model_price": model_price,

@@ -238,7 +238,8 @@ SELECT name, count(*) AS rows, avg(hours_played - mu.mu) AS effect
 FROM train CROSS JOIN mu GROUP BY name""")
 
 SPLIT_SUMMARY = _with(SPLIT, """
-SELECT l.split, count(*) AS rows, sum(l.hours_played) AS hours,
+SELECT l.split, count(*) AS rows,
+       CAST(sum(CAST(round(l.hours_played * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0 AS hours,
        count(DISTINCT l.userid) AS users, count(DISTINCT l.name) AS items,
        count(*) FILTER (WHERE l.userid NOT IN (
            SELECT userid FROM labelled r
@@ -253,12 +254,14 @@ FROM labelled l GROUP BY l.split""")
 # Exploration over the combined table -----------------------------------
 
 ITEM_TOTALS = _with(COMBINED, """
-SELECT name, sum(hours_played) AS total_hours_played FROM combined GROUP BY name""")
+SELECT name, CAST(sum(CAST(round(hours_played * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0 AS total_hours_played
+FROM combined GROUP BY name""")
 TOP_ITEMS = _with(COMBINED, """
 SELECT * FROM (
   SELECT name, total_hours_played,
          CAST(rank() OVER (ORDER BY total_hours_played DESC) AS INTEGER) AS rank
-  FROM (SELECT name, sum(hours_played) AS total_hours_played FROM combined GROUP BY name))
+  FROM (SELECT name, CAST(sum(CAST(round(hours_played * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0 AS total_hours_played
+        FROM combined GROUP BY name))
 WHERE rank <= 10""")
 USER_ACTIVITY = _with(COMBINED, "SELECT userid, count(*) AS rows FROM combined GROUP BY userid")
 TOP_USERS = _with(COMBINED, """
@@ -430,6 +433,18 @@ UNION ALL SELECT 'median_playtime' AS column_name, CAST(min(median_playtime) AS
 UNION ALL SELECT 'price' AS column_name, CAST(min(price) AS DOUBLE) AS min, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, CAST(avg(price) AS DOUBLE) AS mean, quantile_cont(price, 0.75) AS q3, CAST(max(price) AS DOUBLE) AS max, count(*) FILTER (WHERE price IS NULL) AS nulls FROM game_catalogue"""
 
 
+GENRE_TOKEN_ENGAGEMENT = _with(COMBINED + """,
+tok AS (
+  SELECT userid, hours_played, unnest(list_distinct(string_split(genres, ';'))) AS token
+  FROM combined WHERE genres IS NOT NULL
+  UNION ALL SELECT userid, hours_played, NULL FROM combined WHERE genres IS NULL)""", """
+SELECT token, count(*) AS rows, count(DISTINCT userid) AS users,
+       CAST(sum(CAST(round(hours_played * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
+         AS total_hours,
+       CAST(sum(CAST(round(hours_played * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
+         / count(*) AS mean_hours
+FROM tok GROUP BY token""")
+
 # Query name to the SQL that states its result.
 BY_QUERY = {
     "dedupe_play_log": DEDUPE_PLAY_LOG,
@@ -486,4 +501,5 @@ BY_QUERY = {
     "headline_counts": HEADLINE_COUNTS,
     "missing_values": MISSING_VALUES,
     "table_summary": TABLE_SUMMARY,
+    "genre_token_engagement": GENRE_TOKEN_ENGAGEMENT,
 }

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from engagekit.functions.columns import engagement_value
+from engagekit.functions.columns import MICRO, engagement_value
 from engagekit.operators.dedupe import LOG_COLUMNS
-from engagekit.operators.prepare import MICRO
 
 EVENT_TIME = "_event_time"
 
