@@ -11,8 +11,9 @@ with a missing effect counting 0.  ``S``, ``n`` and ``mu`` do not depend on
 are computed in a single grouped aggregate with one sum column per penalty:
 it keeps Spark's map-side partial aggregation (a heavy user is reduced in
 every task before the shuffle) and shuffles one row per user and task, not
-one per user and penalty.  Scoring works the same way: one pass over the
-scored rows computes all squared-error sums.  Grids longer than
+one per user and penalty.  Scoring pairs every scored row with every
+penalty and sums squared errors per penalty; the partial aggregate reduces
+that to one row per task and penalty before the shuffle.  Grids longer than
 ``chunk`` penalties are processed in chunks to keep generated code small.
 """
 
@@ -63,28 +64,31 @@ def sweep(fit_rows: DataFrame, scored_rows: DataFrame, lambdas=None, target: str
     scored = (scored_rows.select(user, item, target)
               .join(items, scored_rows[item].eqNullSafe(items[item]), "left")
               .select(user, target, "_S", "_n"))
+    lam_type = "int" if all(float(x).is_integer() for x in grid) else "double"
     results = []
     for part in _chunks(grid, chunk):
         user_aggs = [F.count(F.lit(1)).alias("_c"), F.sum("_r").alias("_R")]
         user_aggs += [F.sum(F.col("_S") / (F.col("_n") + F.lit(float(lam)))).alias(f"_t{k}")
                       for k, lam in enumerate(part)]
         per_user = fit_j.groupBy(user).agg(*user_aggs)
-        per_user = per_user.select(
-            user, *[((F.col("_R") - F.col(f"_t{k}")) / (F.col("_c") + F.lit(float(lam))))
-                    .alias(f"_bu{k}") for k, lam in enumerate(part)])
+        per_user = per_user.select(user, F.array(*[
+            ((F.col("_R") - F.col(f"_t{k}")) / (F.col("_c") + F.lit(float(lam))))
+            for k, lam in enumerate(part)]).alias("_bu"))
         per_user = keep(per_user, "sweep_users")
-        joined = scored.join(per_user, user, "left")
-        err_aggs = [F.count(F.lit(1)).alias("_m")]
-        for k, lam in enumerate(part):
-            bi = F.coalesce(F.col("_S") / (F.col("_n") + F.lit(float(lam))), F.lit(0.0))
-            bu = F.coalesce(F.col(f"_bu{k}"), F.lit(0.0))
-            err = F.col(target) - (F.lit(mu_value) + bi + bu)
-            err_aggs.append(F.sum(err * err).alias(f"_e{k}"))
-        sums = joined.agg(*err_aggs)
-        lam_type = "int" if all(float(x).is_integer() for x in grid) else "double"
-        stack = ", ".join(f"CAST({lam!r} AS {lam_type}), sqrt(_e{k} / _m)"
-                          for k, lam in enumerate(part))
-        results.append(sums.selectExpr(f"stack({len(part)}, {stack}) AS (lambda, rmse)"))
+        # One row per scored row and penalty, summed per penalty inside each
+        # task before the shuffle, so only a row per task and penalty moves.
+        grid_arr = F.array(*[F.lit(float(lam)) for lam in part])
+        exploded = (scored.join(per_user, user, "left")
+                    .select(target, "_S", "_n", "_bu",
+                            F.posexplode(grid_arr).alias("_k", "_lam")))
+        bi = F.coalesce(F.col("_S") / (F.col("_n") + F.col("_lam")), F.lit(0.0))
+        bu = F.coalesce(F.get(F.col("_bu"), F.col("_k")), F.lit(0.0))
+        err = F.col(target) - (F.lit(mu_value) + bi + bu)
+        curve = (exploded.groupBy("_k", "_lam")
+                 .agg(F.sum(err * err).alias("_e"), F.count(F.lit(1)).alias("_m"))
+                 .select(F.col("_lam").cast(lam_type).alias("lambda"),
+                         F.sqrt(F.col("_e") / F.col("_m")).alias("rmse")))
+        results.append(curve)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
