@@ -94,17 +94,17 @@ def train_test_validation_split(combined: DataFrame, target: str = "hours_played
     test loses its cold rows; validation keeps its own.
 
     ``materialize`` (a function of a DataFrame and a label) cuts the lineage
-    after the first hold-out, so the second one's quartiles and counts are
-    computed from files instead of recomputing the first each time.
+    after each hold-out.  The second one's quartiles and counts then read the
+    first from files, and train, test and the two warm-key tables read the
+    second from files instead of each recomputing its hashes and ranks.
     """
     keep = materialize or (lambda d, _label: d)
     first = keep(stratified_holdout(combined, target, "validation", fraction, seed, user, item),
                  "holdout_validation")
     validation = first.where("held_out").drop("stratum", "held_out")
     rest = first.where(~F.col("held_out")).drop("stratum", "held_out")
-    # The caller stores the labelled result, so the second hold-out is not
-    # written on its own.
-    second = stratified_holdout(rest, target, "test", fraction, seed, user, item)
+    second = keep(stratified_holdout(rest, target, "test", fraction, seed, user, item),
+                  "holdout_test")
     train = second.where(~F.col("held_out")).drop("stratum", "held_out")
     test = second.where("held_out").drop("stratum", "held_out")
     train_items = train.select(item_name).distinct().withColumn("_warm_item", F.lit(True))
