@@ -1,14 +1,26 @@
 """Top-k unowned items per user from an item-then-user bias model.
 
-The predicted hours of user u for item i are ``mu + b_i + b_u``.  Within one
-user ``mu + b_u`` is constant, so every user ranks items in the same global
-order (b_i descending, name ascending) and the answer for u is the first k
-items of that order that u does not own.  Those lie among the first
-``k + owned(u)`` global ranks, so each user gets exactly that many candidate
-ranks (never the user-by-item product), owned ranks are removed by an anti
-join, and a per-user top-k keeps the first k.  Candidate ranks are generated
-in chunks that are spread over tasks, so a user owning a large share of the
-catalogue is not expanded in one task.
+The predicted hours of user u for item i are ``(mu + b_i) + b_u``, and the
+answer orders a user's unowned items by predicted hours descending, then
+name ascending.  Adding ``b_u`` to ``mu + b_i`` never reverses an order, so
+along one global order of items (b_i descending, name ascending) every
+user's predictions never increase.  Hence, with C the first k unowned items
+of u along that order and p the prediction of the k-th of them, the answer
+is the first k, by predicted hours and name, of C together with the later
+unowned items whose prediction equals p exactly (floating rounding can make
+two different item effects give one prediction).
+
+C lies among the first ``k + owned(u)`` global ranks, so each user gets
+exactly that many candidate ranks (never the user-by-item product), owned
+ranks are removed by an anti join, and a per-user top-k keeps the first k.
+Candidate ranks are generated in chunks that are spread over tasks, so a
+user owning a large share of the catalogue is not expanded in one task.
+The later tied items form one run of ranks right after the k-th.  Items
+with exactly the k-th's effect follow it in name order, so they can only
+enter when the first k already hold a rounding tie; otherwise the run can
+only start at the next distinct effect.  One lookup per user at that rank
+finds the users whose run is not empty, and only for them windows of
+doubling width are added until the run ends.
 """
 
 from __future__ import annotations
@@ -23,15 +35,36 @@ CHUNK = 1024
 
 
 def recommend_unowned(combined: DataFrame, model: AdditiveModel, k: int = 10,
-                      user: str = "userid", item: str = "name") -> DataFrame:
+                      user: str = "userid", item: str = "name",
+                      materialize=None) -> DataFrame:
     """``userid, rank, name, predicted`` for ranks 1..k per user of ``combined``."""
     if model.keys != [item, user]:
         raise ValueError("expects a model fitted on the item, then the user")
     items, users = model.effects
+    owned = combined.select(user, item).distinct()
+    return top_unowned(owned, items, users, model.mu, k, user, item, materialize)
+
+
+def top_unowned(owned: DataFrame, items: DataFrame, users: DataFrame, mu: float,
+                k: int = 10, user: str = "userid", item: str = "name",
+                materialize=None) -> DataFrame:
+    """The k unowned items with the highest ``(mu + item effect) + user effect``.
+
+    ``owned`` holds distinct (user, item) pairs, ``items`` and ``users`` one
+    ``effect`` per item and per user.  Users are those of ``owned``; a missing
+    user effect counts 0.  ``materialize`` (a function of a DataFrame and a
+    label) stores each user's first k candidates, which three later steps read.
+    """
+    keep = materialize or (lambda d, _label: d)
     ranked = rank_by_score(items.select(item, "effect"), "effect", item, "_gr")
+    # Last rank of each distinct effect value: where the next value starts.
+    group_end = ranked.groupBy("effect").agg(F.max("_gr").alias("_gend"))
+    by_rank = (ranked.join(group_end, "effect")
+               .select("_gr", item, F.col("effect").alias("_bi"), "_gend"))
     n_items = ranked.agg(F.count(F.lit(1)).alias("_I"))
-    owned = combined.select(user, item).distinct()
-    owned_ranks = owned.join(ranked.select(item, "_gr"), item)
+    owned_ranks = owned.join(ranked.select(item, "_gr"), item).select(user, "_gr")
+    user_eff = users.select(F.col(user), F.col("effect").alias("_bu"))
+
     budget = (owned.groupBy(user).agg(F.count(F.lit(1)).alias("_m"))
               .crossJoin(F.broadcast(n_items))
               .select(user, F.least(F.col("_m") + F.lit(k), F.col("_I")).alias("_T")))
@@ -42,13 +75,68 @@ def recommend_unowned(combined: DataFrame, model: AdditiveModel, k: int = 10,
     candidates = chunks.select(user, F.explode(F.sequence(
         F.col("_chunk") * CHUNK + 1,
         F.least(F.col("_chunk") * CHUNK + CHUNK, F.col("_T")))).alias("_gr"))
-    unowned = candidates.join(owned_ranks.select(user, "_gr"), [user, "_gr"], "left_anti")
-    first_k = (unowned.withColumn("rank", F.row_number().over(
-        Window.partitionBy(user).orderBy("_gr")).cast("int"))
-        .where(F.col("rank") <= k))
-    user_eff = users.select(F.col(user), F.col("effect").alias("_bu"))
-    return (first_k.join(ranked.select("_gr", item, F.col("effect").alias("_bi")), "_gr")
-            .join(user_eff, user, "left")
-            .select(user, "rank", item,
-                    (F.lit(model.mu) + F.col("_bi") + F.coalesce(F.col("_bu"), F.lit(0.0)))
-                    .alias("predicted")))
+    unowned = candidates.join(owned_ranks, [user, "_gr"], "left_anti")
+    first_k = (unowned.withColumn("_n", F.row_number().over(
+        Window.partitionBy(user).orderBy("_gr")))
+        .where(F.col("_n") <= k))
+
+    def predicted(bi: F.Column, bu: F.Column) -> F.Column:
+        return (F.lit(mu) + bi) + F.coalesce(bu, F.lit(0.0))
+
+    # Predictions never increase along the ranks, so the k-th candidate has
+    # the least prediction and the least effect of the first k.
+    whole_user = Window.partitionBy(user)
+    first = keep(first_k.join(by_rank, "_gr").join(user_eff, user, "left")
+                 .select(user, "_gr", "_n", item, "_bi", "_gend", "_bu",
+                         predicted(F.col("_bi"), F.col("_bu")).alias("predicted"))
+                 .withColumn("_pk", F.min("predicted").over(whole_user))
+                 .withColumn("_bk", F.min("_bi").over(whole_user)), "recommend_first_k")
+    pool = first.select(user, item, "predicted")
+    rounding_tie = (first.where((F.col("predicted") == F.col("_pk"))
+                                & (F.col("_bi") != F.col("_bk")))
+                    .select(user).distinct().withColumn("_tie", F.lit(True)))
+    kth = (first.where(F.col("_n") == k).join(rounding_tie, user, "left")
+           .withColumn("_next", F.when(F.col("_tie"), F.col("_gr") + 1)
+                       .otherwise(F.col("_gend") + 1)))
+    ties = _tied_after_kth(kth, by_rank, owned_ranks, predicted, user, item)
+    if ties is not None:
+        pool = pool.unionByName(ties)
+    order = Window.partitionBy(user).orderBy(F.col("predicted").desc(), F.col(item).asc())
+    return (pool.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= k)
+            .select(user, "rank", item, "predicted"))
+
+
+def _tied_after_kth(kth: DataFrame, by_rank: DataFrame, owned_ranks: DataFrame,
+                    predicted, user: str, item: str) -> DataFrame | None:
+    """Unowned items after each user's k-th candidate predicted equal to it.
+
+    ``kth`` has the user's k-th candidate (``_pk``, ``_bu``) and ``_next``,
+    the first rank whose item could still enter.  The run of equal
+    predictions from there is contiguous in rank, so a window is added only
+    while the rank right after the covered ones still ties.
+    """
+    frontier = kth.select(user, "_pk", "_bu", "_next")
+    probe_rank = by_rank.select(F.col("_gr").alias("_next"), "_bi")
+    windows = []
+    width = 1
+    while True:
+        frontier = (frontier.join(probe_rank, "_next")
+                    .where(predicted(F.col("_bi"), F.col("_bu")) == F.col("_pk"))
+                    .select(user, "_pk", "_bu", "_next"))
+        if frontier.isEmpty():
+            break
+        windows.append(frontier.select(user, "_pk", "_bu", F.explode(F.sequence(
+            F.col("_next"), F.col("_next") + F.lit(width - 1))).alias("_gr")))
+        frontier = frontier.withColumn("_next", F.col("_next") + F.lit(width))
+        width *= 2
+    if not windows:
+        return None
+    extra = windows[0]
+    for w in windows[1:]:
+        extra = extra.unionByName(w)
+    return (extra.join(owned_ranks, [user, "_gr"], "left_anti")
+            .join(by_rank, "_gr")
+            .withColumn("predicted", predicted(F.col("_bi"), F.col("_bu")))
+            .where(F.col("predicted") == F.col("_pk"))
+            .select(user, item, "predicted"))

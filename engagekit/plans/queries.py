@@ -17,6 +17,7 @@ from engagekit.operators import dedupe, explore, models, profile, split, tuning
 from engagekit.operators import recommend as rec
 from engagekit.operators import factorisation
 from engagekit.plans.pipeline import TARGET, pipeline
+from engagekit.session import materialize
 from engagekit.sources import deliveries
 from engagekit.sources.tables import CATALOGUE_COLUMNS
 
@@ -279,7 +280,7 @@ def cold_start_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_unowned_items(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
-    return rec.recommend_unowned(p.combined(), p.full_model(), k=10)
+    return rec.recommend_unowned(p.combined(), p.full_model(), k=10, materialize=materialize)
 
 
 def matrix_factorisation(spark: SparkSession, root: str) -> DataFrame:

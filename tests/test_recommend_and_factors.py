@@ -40,6 +40,30 @@ def test_recommendations_match_brute_force(spark):
     assert sum(1 for r in got if r["userid"] == 1) == 25 - len(owned[1]) < 10
 
 
+def test_recommendations_break_rounding_ties_by_name(spark):
+    # Doubles near 2**53 are 2 apart, so effects 0.1 to 0.9 added to that
+    # user effect all round to one prediction and the name must decide.
+    mu, huge = 1.5, float(2 ** 53)
+    letters = {chr(ord("a") + j): (j + 1) / 10 for j in range(9)}
+    item_effects = {"big": 4.0, **letters}
+    user_effects = {1: huge, 2: 0.0, 3: huge}
+    owned = {1: {"h"}, 2: {"big"}, 3: {"a", "b"}, 4: {"i"}}
+    items = spark.createDataFrame(list(item_effects.items()), "name string, effect double")
+    users = spark.createDataFrame(list(user_effects.items()), "userid long, effect double")
+    pairs = spark.createDataFrame([(u, n) for u, names in owned.items() for n in names],
+                                  "userid long, name string")
+    got = recommend.top_unowned(pairs, items, users, mu, k=3).collect()
+    expected = set()
+    for u, have in owned.items():
+        bu = user_effects.get(u, 0.0)
+        cands = sorted((-((mu + bi) + bu), n) for n, bi in item_effects.items() if n not in have)
+        for rank, (neg, n) in enumerate(cands[:3], start=1):
+            expected.add((u, rank, n, -neg))
+    assert {(r["userid"], r["rank"], r["name"], r["predicted"]) for r in got} == expected
+    assert {(r["userid"], r["rank"], r["name"]) for r in got if r["userid"] == 1} == {
+        (1, 1, "big"), (1, 2, "a"), (1, 3, "b")}
+
+
 def test_global_rank_and_dense_ids(spark):
     df = spark.createDataFrame([(f"n{i}", float(i % 7)) for i in range(200)],
                                "name string, effect double")
