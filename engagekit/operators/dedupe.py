@@ -36,15 +36,16 @@ def delivery_audit(log: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct events, loads and in-file repeats.
 
     ``repeated_rows`` counts the rows of the file's first load beyond its
-    distinct events.  A first pass finds each file's first load; joining it
-    back is a join against one row per file.
+    distinct events.  A first pass finds each file's first load (one row per
+    load, so its counts are picked by plain ``min_by`` on numbers, a hash
+    aggregate); joining it back is a join against one row per file.
     """
     per_load = (log.groupBy("file_name", "loaded_at")
                    .agg(F.count(F.lit(1)).alias("load_rows"),
                         F.count_distinct("event_id").alias("load_events")))
     first_load = (per_load.groupBy("file_name")
-                  .agg(F.min_by(F.struct("load_rows", "load_events"), F.col("loaded_at"))
-                        .alias("_first"),
+                  .agg(F.min_by("load_rows", "loaded_at").alias("_first_rows"),
+                       F.min_by("load_events", "loaded_at").alias("_first_events"),
                        F.count(F.lit(1)).alias("loads"),
                        F.min("loaded_at").alias("first_loaded_at"),
                        F.max("loaded_at").alias("last_loaded_at")))
@@ -53,6 +54,6 @@ def delivery_audit(log: DataFrame) -> DataFrame:
                         F.count_distinct("event_id").alias("events")))
     return (per_file.join(first_load, "file_name")
             .select("file_name", "rows", "events", F.col("loads").cast("bigint").alias("loads"),
-                    (F.col("_first.load_rows") - F.col("_first.load_events"))
+                    (F.col("_first_rows") - F.col("_first_events"))
                     .cast("bigint").alias("repeated_rows"),
                     "first_loaded_at", "last_loaded_at"))

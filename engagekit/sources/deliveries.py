@@ -132,8 +132,11 @@ def catalogue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 # Log deliveries --------------------------------------------------------
 
 def _log_checked(lines: DataFrame) -> DataFrame:
-    # Copies of one (file_name, line_no) are loaded once.
-    df = _with_fields(lines.dropDuplicates(["file_name", "line_no"]))
+    # Copies of one (file_name, line_no) are loaded once.  Lines sharing
+    # (file_name, line_no) are copies, so a distinct over the three columns
+    # keeps one of each: a hash aggregate with the text as a key, reduced in
+    # every task before the shuffle, where a first-row pick would sort.
+    df = _with_fields(lines.select("file_name", "line_no", "line").distinct())
     field = {c: F.get(F.col("_f"), i) for i, c in enumerate(LOG_FIELDS)}
     checks = [("malformed quoting", F.col("_ok")),
               ("expected 5 fields", F.size("_f") == 5),
