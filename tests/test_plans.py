@@ -35,3 +35,33 @@ def test_plan_has_no_python_and_no_unbounded_cross_join(spark, name):
     for match in re.finditer(r"BroadcastNestedLoopJoin[^\n]*\n((?:.*\n){0,40})", plan):
         build_side = match.group(1)
         assert re.search(r"HashAggregate\(keys=\[\]", build_side) or "LocalTableScan" in build_side
+
+
+def _partial_before_exchange(plan: str, function: str) -> bool:
+    """Whether ``function`` is partially aggregated below the first shuffle.
+
+    The plan string is printed top-down, so the partial step sits below
+    (after) the exchange in the text.
+    """
+    exchange = plan.find("Exchange")
+    return exchange >= 0 and plan.find(f"partial_{function}", exchange) > exchange
+
+
+def test_log_dedupe_reduces_copies_before_the_shuffle(spark):
+    from engagekit.operators import dedupe
+    from engagekit.sources.tables import PLAY_LOG_SCHEMA
+    log = spark.createDataFrame([], PLAY_LOG_SCHEMA)
+    plan = _plan(dedupe.dedupe_play_log(log))
+    assert _partial_before_exchange(plan, "min_by")
+
+
+def test_delivery_line_dedupe_and_audit_use_hash_aggregates(spark):
+    from engagekit.operators import dedupe
+    from engagekit.sources import deliveries
+    from engagekit.sources.tables import PLAY_LOG_SCHEMA
+    lines = spark.createDataFrame([("f1", 1, "1,a,play,2.0,0")],
+                                  "file_name string, line_no long, line string")
+    for df in (deliveries.parse_log_deliveries(lines), deliveries.log_delivery_rejects(lines),
+               dedupe.delivery_audit(spark.createDataFrame([], PLAY_LOG_SCHEMA))):
+        plan = _plan(df)
+        assert "SortAggregate" not in plan and "HashAggregate" in plan
