@@ -56,11 +56,10 @@ def top_unowned(owned: DataFrame, items: DataFrame, users: DataFrame, mu: float,
     label) stores each user's first k candidates, which three later steps read.
     """
     keep = materialize or (lambda d, _label: d)
-    ranked = rank_by_score(items.select(item, "effect"), "effect", item, "_gr")
-    # Last rank of each distinct effect value: where the next value starts.
-    group_end = ranked.groupBy("effect").agg(F.max("_gr").alias("_gend"))
-    by_rank = (ranked.join(group_end, "effect")
-               .select("_gr", item, F.col("effect").alias("_bi"), "_gend"))
+    # _gend: last rank of the row's effect value; the next value starts after it.
+    ranked = rank_by_score(items.select(item, "effect"), "effect", item, "_gr",
+                           score_end="_gend")
+    by_rank = ranked.select("_gr", item, F.col("effect").alias("_bi"), "_gend")
     n_items = ranked.agg(F.count(F.lit(1)).alias("_I"))
     owned_ranks = owned.join(ranked.select(item, "_gr"), item).select(user, "_gr")
     user_eff = users.select(F.col(user), F.col("effect").alias("_bu"))

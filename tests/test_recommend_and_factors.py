@@ -64,6 +64,34 @@ def test_recommendations_break_rounding_ties_by_name(spark):
         (1, 1, "big"), (1, 2, "a"), (1, 3, "b")}
 
 
+def test_recommendations_match_brute_force_with_many_near_ties(spark):
+    import random
+    rnd = random.Random(7)
+    mu, k = 0.25, 4
+    # Effects repeat exactly or differ by amounts that vanish when added to
+    # a user effect near 2**52 or 2**53, so exact and rounding ties mix.
+    base = [3.0, 1.0, 0.5, 0.0, -0.5]
+    item_effects = {f"i{n:02d}": rnd.choice(base) + rnd.choice([0.0, 0.0, 0.3, 0.6, 1e-9])
+                    for n in range(40)}
+    names = list(item_effects)
+    user_effects = {u: rnd.choice([0.0, -2.0, float(2 ** 52), float(2 ** 53)])
+                    for u in range(1, 16)}
+    owned = {u: set(rnd.sample(names, rnd.choice([0, 2, 10, 30, 37])) or {names[0]})
+             for u in range(1, 17)}
+    items = spark.createDataFrame(list(item_effects.items()), "name string, effect double")
+    users = spark.createDataFrame(list(user_effects.items()), "userid long, effect double")
+    pairs = spark.createDataFrame([(u, n) for u, have in owned.items() for n in have],
+                                  "userid long, name string")
+    got = recommend.top_unowned(pairs, items, users, mu, k=k).collect()
+    expected = set()
+    for u, have in owned.items():
+        bu = user_effects.get(u, 0.0)
+        cands = sorted((-((mu + bi) + bu), n) for n, bi in item_effects.items() if n not in have)
+        for rank, (neg, n) in enumerate(cands[:k], start=1):
+            expected.add((u, rank, n, -neg))
+    assert {(r["userid"], r["rank"], r["name"], r["predicted"]) for r in got} == expected
+
+
 def test_global_rank_and_dense_ids(spark):
     df = spark.createDataFrame([(f"n{i}", float(i % 7)) for i in range(200)],
                                "name string, effect double")
@@ -72,6 +100,12 @@ def test_global_rank_and_dense_ids(spark):
     by_rank = sorted((r["r"], (-r["effect"], r["name"])) for r in ranked)
     assert [x[1] for x in by_rank] == expected
     assert [x[0] for x in by_rank] == list(range(1, 201))
+    with_end = ranking.rank_by_score(df, "effect", "name", "r", ranges=8,
+                                     score_end="e").collect()
+    last = {}
+    for r in with_end:
+        last[r["effect"]] = max(last.get(r["effect"], 0), r["r"])
+    assert all(r["e"] == last[r["effect"]] for r in with_end)
     ids = ranking.dense_ids(df, "name", buckets=5).collect()
     assert sorted(r["id"] for r in ids) == list(range(200))
 
