@@ -53,12 +53,15 @@ def top_unowned(owned: DataFrame, items: DataFrame, users: DataFrame, mu: float,
     ``owned`` holds distinct (user, item) pairs, ``items`` and ``users`` one
     ``effect`` per item and per user.  Users are those of ``owned``; a missing
     user effect counts 0.  ``materialize`` (a function of a DataFrame and a
-    label) stores each user's first k candidates, which three later steps read.
+    label) stores the ranked items and each user's first k candidates, which
+    several later steps read.
     """
     keep = materialize or (lambda d, _label: d)
     # _gend: last rank of the row's effect value; the next value starts after it.
-    ranked = rank_by_score(items.select(item, "effect"), "effect", item, "_gr",
-                           score_end="_gend")
+    # Stored once: the rank lookup, the item count, the owned ranks and the
+    # tie probes all read it.
+    ranked = keep(rank_by_score(items.select(item, "effect"), "effect", item, "_gr",
+                                score_end="_gend"), "recommend_ranked")
     by_rank = ranked.select("_gr", item, F.col("effect").alias("_bi"), "_gend")
     n_items = ranked.agg(F.count(F.lit(1)).alias("_I"))
     owned_ranks = owned.join(ranked.select(item, "_gr"), item).select(user, "_gr")
