@@ -1,9 +1,10 @@
 """Language of a text by nearest centroid.
 
-A text is a normalised TF-IDF vector of hashed byte n-grams of its lower-cased
-UTF-8.  Each language has several centroids, found by clustering a sample of
+A text is a normalised TF-IDF vector of hashed n-grams of its UTF-8 bytes, with
+letters in lower case and other ASCII characters read as spaces.  Each language has several centroids, found by clustering a sample of
 its texts on the sphere, so that different kinds of text in one language don't
-blur into a single mean.  The language of the centroid with the largest cosine
+blur into a single mean.  A centroid that mostly attracts texts of another
+language comes from wrong labels and is left out.  The language of the centroid with the largest cosine
 wins.  A text farther from all centroids than any language should be, by
 ``min_similarity``, is rejected.
 
@@ -21,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.stages import text_blocks
-from engagekit.llm.words import LOWER, utf8
+from engagekit.llm.stages import stored, text_blocks
+from engagekit.llm.words import LETTERS_AND_DIGITS, LOWER, utf8
 
 UNKNOWN = "und"
+PLAIN = np.where(LETTERS_AND_DIGITS & (np.arange(256) > 0x39), np.arange(256), 0x20).astype(np.uint8)
 DIMENSIONS = 4096
 GRAMS = (2, 3)
 
@@ -38,12 +40,10 @@ class LanguageModel:
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
-    """Hashed n-gram counts, one row a text.
-
-    Runs of spaces and line ends count as written; an n-gram lies in one text.
-    """
+    """Hashed n-gram counts, one row a text; n-grams with two spaces in a row don't count."""
     data, at = utf8(texts)
-    data = LOWER[data].astype(np.uint32)
+    data = PLAIN[LOWER[data]].astype(np.uint32)
+    spaces = (data[1:] == 0x20) & (data[:-1] == 0x20)
     row = np.repeat(np.arange(len(texts)), np.diff(at))
     out = np.zeros(len(texts) * DIMENSIONS, np.float32)
     for n in GRAMS:
@@ -55,6 +55,8 @@ def gram_counts(texts: pa.Array) -> np.ndarray:
             gram = gram * np.uint32(0x01000193) ^ data[k:k + count]
         gram = (gram * np.uint32(0x9E3779B1)) >> np.uint32(20)      # the 12 highest bits
         inside = row[:count] == row[n - 1:]
+        for k in range(n - 1):
+            inside &= ~spaces[k:k + count]
         out += np.bincount(row[:count][inside] * DIMENSIONS + gram[inside], minlength=len(out))
     return out.reshape(-1, DIMENSIONS)
 
@@ -98,7 +100,16 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(total[-1]), total[:-1]
 
 
-def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 4,
+def nearest_centroids(sample: DataFrame, model: LanguageModel) -> pd.DataFrame:
+    """How many texts of each language are nearest to each centroid."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            nearest = (vectors(gram_counts(block.column("text")), model.idf) @ model.centroids.T).argmax(axis=1)
+            yield pa.RecordBatch.from_pydict({"lang": block.column("lang"), "centroid": pa.array(nearest)})
+    return sample.mapInArrow(emit, "lang string, centroid long").groupBy("lang", "centroid").count().toPandas()
+
+
+def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
                   min_similarity: float = 0.02) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows that lack either are left out.
 
@@ -112,21 +123,28 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 4,
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, min_similarity)
-    share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, sample / size)])
+    share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, max(sample, 1) / size)])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    texts = stored(known.filter(drawn < share[F.col("lang")]), "language_sample")
 
-    def cluster(texts: pd.DataFrame) -> pd.DataFrame:
+    def cluster(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("text")
         parts = [gram_counts(block.column("text")) for block in
-                 text_blocks([pa.RecordBatch.from_pydict({"text": pa.array(texts["text"], pa.string())})])]
+                 text_blocks([pa.RecordBatch.from_pydict({"text": pa.array(own["text"], pa.string())})])]
         centroids = spherical_clusters(vectors(np.concatenate(parts), idf), clusters)
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centroids.astype(float))})
-
-    found = known.filter(drawn < share[F.col("lang")]).groupBy("lang") \
-        .applyInPandas(cluster, "lang string, centroid array<double>").toPandas()
-    found = found.sort_values("lang", kind="stable")
-    return LanguageModel(found["lang"].tolist(),
-                         np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS),
-                         idf, min_similarity)
+        return pd.DataFrame({"lang": own["lang"].iloc[0], "centroid": list(centroids.astype(float))})
+
+    found = texts.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<double>").toPandas() \
+        .sort_values("lang", kind="stable")
+    model = LanguageModel(found["lang"].tolist(),
+                          np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS),
+                          idf, min_similarity)
+    near = nearest_centroids(texts, model)
+    near["texts"] = near["count"] * near["lang"].map(lambda lang: max(1.0, sizes[lang] / sample))
+    most = near["texts"] > near.groupby("centroid")["texts"].transform("sum") / 2
+    own = near["lang"] == near["centroid"].map(lambda k: model.languages[k])
+    kept = sorted(near.loc[most & own, "centroid"])
+    return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, min_similarity)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A line is compared with the notice of each known licence by the cosine of their
 TF-IDF vectors, with one entry for each distinct word.  The words of the
-notices are weighed by how many lines of the corpus have them; all other words
+notices are weighed by how many texts of the corpus have them; all other words
 weigh as much as the rarest of these.  A file has the licence of its most
 similar line.  A file without one takes the licence of the nearest directory
 above it that has a licence file, found by joining paths.
@@ -14,8 +14,10 @@ Rows with equal path and text get equal results.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored
@@ -43,18 +45,18 @@ def terms(line: Column) -> Column:
     return F.array_distinct(word_array(plain))
 
 
-def notice_vectors(lines: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def notice_vectors(files: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Unit vectors (licence, notice, term, weight), and the weight of each notice word.
 
-    ``lines`` (terms) are all lines of the corpus.
+    ``files`` (text) are all texts of the corpus.
     """
-    spark = lines.sparkSession
+    spark = files.sparkSession
     notices = spark.createDataFrame([(k, i, text) for k, all_of in NOTICES.items() for i, text in enumerate(all_of)],
                                     "licence string, notice int, text string") \
         .select("licence", "notice", F.explode(terms(F.col("text"))).alias("term"))
     words = sorted({r["term"] for r in notices.collect()})
-    known = F.array(*map(F.lit, words))
-    counted = {r["term"]: r["count"] for r in lines.select(F.explode(F.array_intersect("terms", known)).alias("term"))
+    inside = F.array_intersect(F.split(F.lower("text"), r"[\x00-\x2C\x3A-\x60\x7B-\x7F]+"), F.array(*map(F.lit, words)))
+    counted = {r["term"]: r["count"] for r in files.select(F.explode(inside).alias("term"))
                .groupBy("term").count().collect()}
     total = max([1, *counted.values()])
     weights = {w: 1 + math.log((1 + total) / (1 + counted.get(w, 0))) for w in words}
@@ -64,24 +66,38 @@ def notice_vectors(lines: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         .select("licence", "notice", "term", (F.col("idf") / F.col("norm")).alias("weight")), weights
 
 
+def telling_words(vectors: DataFrame, min_cosine: float) -> list[str]:
+    """Words of which a line must have one to reach ``min_cosine`` with any notice.
+
+    The cosine is at most the length of the notice's part that the line has.
+    So a notice's heaviest words are taken until those left are too light.
+    """
+    heaviest = Window.partitionBy("licence", "notice").orderBy(F.desc("weight"), "term")
+    left = F.sum(F.col("weight") ** 2).over(heaviest.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return [r["term"] for r in vectors.withColumn("left", left).filter(F.col("left") >= min_cosine ** 2)
+            .select("term").distinct().collect()]
+
+
 def notices_of_files(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
     """(file, licence, cosine): the best notice of each file that has one.
 
     ``files`` has (file, text).
     """
-    lines = files.select("file", F.explode(F.split("text", "\n")).alias("line")) \
-        .select("file", terms(F.col("line")).alias("terms"))
-    vectors, weights = notice_vectors(lines)
+    vectors, weights = notice_vectors(files)
+    telling = telling_words(vectors, min_cosine)
+
+    def tells(text: str) -> Column:
+        return reduce(or_, (F.contains(F.lower(text), F.lit(w)) for w in telling))
+
     known = F.array(*map(F.lit, weights))
     idf = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
-    rarest = max(weights.values())
-    shared = lines.withColumn("known", F.array_intersect("terms", known)).filter(F.size("known") > 1)
+    lines = stored(files.filter(tells("text")).select("file", F.explode(F.split("text", "\n")).alias("line"))
+                   .filter(tells("line")).select("file", terms(F.col("line")).alias("terms"))
+                   .withColumn("known", F.array_sort(F.array_intersect("terms", known))), "notice_lines")
     inside = F.aggregate("known", F.lit(0.0), lambda total, t: total + idf[t] * idf[t])
-    others = (F.size("terms") - F.size("known")) * rarest ** 2
-    # A line's cosine with any notice is at most that with the notice words it has.
-    likely = (shared.withColumns({"inside": inside, "norm": F.sqrt(inside + others)})
-              .filter(F.sqrt("inside") >= min_cosine * F.col("norm")))
-    likely = stored(likely.select("file", F.array_sort("known").alias("known"), "norm").distinct(), "notice_lines")
+    others = (F.size("terms") - F.size("known")) * max(weights.values()) ** 2
+    likely = lines.select("file", "known", F.sqrt(inside + others).alias("norm"), F.sqrt(inside).alias("inside")) \
+        .filter(F.col("inside") >= min_cosine * F.col("norm")).select("file", "known", "norm").distinct()
     cosines = (likely.select("known", "norm").distinct()
                .select("known", "norm", F.explode("known").alias("term"))
                .join(F.broadcast(vectors), "term")

@@ -1,7 +1,7 @@
 """Lines that recur across documents as instances of a template.
 
-A fixed-depth tree sorts lines by their number of words and then by their
-leading words; words with a digit are variable fields and read as ``<*>``.  In
+A fixed-depth tree sorts lines by their number of words, which spaces separate,
+and then by their leading words; words with a digit are variable fields and read as ``<*>``.  In
 a leaf that enough documents share, a word stays constant if enough lines have
 it in that place, and is a variable field otherwise.  The constants of a line,
 with their places, are its template.  A template of mostly constants that
@@ -24,37 +24,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored
-from engagekit.llm.text_rules import word_array
 
 FIELD = "<*>"
-WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*"
+WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
-def leading(line: Column, depth: int) -> Column:
-    return F.slice(word_array(F.regexp_replace(line, WITH_DIGIT, FIELD)), 1, depth)
+def with_fields(line: Column) -> Column:
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, WITH_DIGIT, FIELD)).otherwise(line)
 
 
 def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min_docs: int = 10,
                         min_constant: float = 0.5) -> DataFrame:
-    """(row_key, line_no, template, first_key): lines of recurring templates.
+    """(row_key, line_no, template, first): lines of recurring templates.
 
-    ``docs`` has (row_key, text).  Lines of fewer than ``min_words`` words are
-    too short to tell a template from chance and are left alone.
+    ``docs`` has (row_key, text); ``first`` is the least key of the template.
+    Lines of fewer than ``min_words`` words are too short to tell a template
+    from chance and are left alone.
     """
     lines = F.split("text", "\n")
     longest = F.array_max(F.transform(lines, lambda line: F.named_struct(
-        F.lit("n"), F.length(line), F.lit("line"), line)))
-    numbered = (docs.filter("text is not null")
-                .select("row_key", F.xxhash64(leading(longest["line"], depth)).alias("mark"),
-                        F.posexplode(lines).alias("line_no", "line"))
-                .withColumn("words", word_array(F.regexp_replace("line", WITH_DIGIT, FIELD)))
-                .filter(F.size("words") >= min_words)
-                .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth))))
+        F.lit("n"), F.octet_length(line), F.lit("line"), line)))["line"]
+    head = with_fields(F.substring_index("line", " ", depth))
+    gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    numbered = (docs.filter("text is not null").withColumn("line", F.btrim(longest))
+                .withColumn("mark", F.xxhash64(head))
+                .select("row_key", "mark", F.posexplode(lines).alias("line_no", "line"))
+                .withColumn("line", F.btrim("line"))
+                .withColumn("leaf", F.xxhash64(gaps, head)))
     common = stored(numbered.select("leaf", "mark").distinct().groupBy("leaf").count()
                     .filter(F.col("count") >= min_docs).select("leaf"), "leaves")
     found = stored(numbered.join(common, "leaf")
-                   .select("row_key", "line_no", "mark", "leaf", "words", F.xxhash64("words").alias("line")),
-                   "leaf_lines")
+                   .select("row_key", "line_no", "mark", "leaf",
+                           F.split(with_fields(F.col("line")), " ").alias("words"))
+                   .withColumn("line", F.xxhash64("words")), "leaf_lines").filter(F.size("words") >= min_words)
     distinct = found.groupBy("leaf", "line").agg(F.count("*").alias("lines"), F.first("words").alias("words"))
     places = stored(distinct.select("leaf", "line", "lines", F.posexplode("words").alias("place", "word")), "places")
     constants = places.groupBy("leaf", "place", "word").agg(F.sum("lines").alias("n")) \
@@ -83,17 +85,18 @@ def drop_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min
     """
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").cast("long").alias("id"),
                    F.xxhash64(F.col("text").cast("string")).alias("text"))
-    keyed = docs.withColumn("text", F.col("text").cast("string")).withColumn("_key", key)
-    dropped = (find_template_lines(keyed.select(F.col("_key").alias("row_key"), "text"),
+    text = F.col("text").cast("string")
+    keyed = docs.withColumns({"_key": key, "_lines": F.split(text, "\n")})
+    dropped = (find_template_lines(keyed.select(F.col("_key").alias("row_key"), text.alias("text")),
                                    depth, min_words, min_docs, min_constant)
                .filter("row_key != first").groupBy(F.col("row_key").alias("_key"))
-               .agg(F.sort_array(F.collect_set("line_no")).alias("_dropped")))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
-    return (keyed.alias("a").join(dropped.alias("b"), F.col("a._key").eqNullSafe(F.col("b._key")), "left")
-            .select("a.*", "_dropped")
-            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text"))
-                        .otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")))
-            .drop("_key", "_dropped"))
+               .agg(F.collect_set("line_no").alias("_dropped")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("_dropped", F.array()))
+    # The lines are cut before the join, so that picking one doesn't cut the text again.
+    joined = keyed.drop("text").alias("a").join(
+        dropped.alias("b"), F.col("a._key").eqNullSafe(F.col("b._key")), "left").select("a.*", "_dropped")
+    return joined.withColumns({
+        "n_lines": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
+        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+        "text": F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")}) \
+        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

@@ -99,7 +99,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return ratios
 
 
-def judge_texts(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.25) -> DataFrame:
+def judge_texts(docs: DataFrame, trusted: DataFrame, min_ratio: float = -0.08) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with its counts, mean log ratio and verdict.
 
     ``base_failed``: fewer than 50 words, or over half of the words inside
