@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored
+from engagekit.llm.text_rules import word_array
 
 # A leaf's hash ranges; the one that holds the cut is ranked in one task.
 RANGES = 1 << 12
@@ -81,8 +82,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
     before the document that would exceed its budget.
     """
     names = [f"_level{k}" for k in range(len(levels))]
-    text = F.btrim(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    tokens = F.when(text == "", 0).otherwise(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    tokens = F.size(word_array(F.col("text"))).cast("long")
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
     keyed = docs.withColumns({**{n: c.cast("string") for n, c in zip(names, levels.values())}, "_order": order})
     sizes = stored(keyed.select(*names, "_order", tokens.alias("tokens")), "mix_sizes")

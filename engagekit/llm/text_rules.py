@@ -17,63 +17,67 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored
 
-SPACES = " \t\n\x0b\f\r"
-BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
+OTHER_SPACES = "\t\n\x0b\f\r"
 BUCKETS = 10_000
 
 
 def word_array(text: Column) -> Column:
-    """Words ``[^\\x20\\x09-\\x0D]+`` of a text; none if it is null."""
-    trimmed = F.btrim(F.coalesce(text.cast("string"), F.lit("")), F.lit(SPACES))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BETWEEN_WORDS))
+    """Words ``[^\\x20\\x09-\\x0D]+`` of a text; none if it is null.
 
-
-def repeated_window_words(words: Column, n: Column) -> Column:
-    """Words inside a 3-word window that occurs twice or more, from ``words`` (n >= 3).
-
-    Each window is one number: its hash, with the remainder by n replaced by
-    its place.  Sorting brings equal windows together without leaving the row.
+    Replacing the other white space first lets the text be cut at a plain
+    character, which takes a fraction of the time of a pattern.
     """
-    def numbered(i: Column) -> Column:
-        code = F.shiftrightunsigned(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), 1)
-        return F.coalesce(code - code % n + i, F.lit(0).cast("long"))
+    spaced = F.coalesce(text.cast("string"), F.lit(""))
+    for space in OTHER_SPACES:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
-    return F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), numbered))
+
+def shift(direction: str, x: Column, bits: Column) -> Column:
+    return F.call_function(f"shift{direction}", x, bits)
 
 
 def base_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with words, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    """``docs`` with words, n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
+
+    For the last, each 3-word window is one number: its hash, whose lowest bits
+    are replaced by its place.  Sorting these brings equal windows together
+    without leaving the row.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    n = F.col("n_words")
+    words, bits, windows = F.col("words"), F.col("place_bits"), F.col("windows")
+    last = F.size("words") - 3
+
+    def numbered(i: Column) -> Column:
+        code = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return F.coalesce(shift("left", shift("right", code, bits), bits) + i, F.lit(0).cast("long"))
+
+    def place(x: Column) -> Column:
+        return x - shift("left", shift("right", x, bits), bits)
 
-    def same(a: Column, b: Column) -> Column:
-        return a - a % n == b - b % n
+    def repeats(i: Column) -> Column:
+        return shift("right", F.get(windows, i), bits) == shift("right", F.get(windows, i + 1), bits)
 
-    sorted_windows = F.col("windows")
-    repeated = F.filter(sorted_windows, lambda x, i: F.coalesce(same(x, F.get(sorted_windows, i + 1)), F.lit(False))
-                        | F.coalesce(same(x, F.get(sorted_windows, i - 1)), F.lit(False)))
-    covered = F.size(F.array_distinct(F.flatten(F.transform(
-        F.col("repeated"), lambda x: F.array(x % n, x % n + 1, x % n + 2)))))
+    both = F.flatten(F.transform(F.col("repeated"), lambda i: F.array(F.get(windows, i), F.get(windows, i + 1))))
+    covered = F.flatten(F.transform(F.array_distinct(both), lambda x: F.array(place(x), place(x) + 1, place(x) + 2)))
     return (docs.withColumn("words", word_array(F.col("text")))
             .withColumn("lines", lines)
             .withColumns({"n_words": F.size("words").cast("long"),
                           "word_chars": F.length(F.array_join("words", "")).cast("long"),
                           "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-                          "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")})
-            .withColumn("windows", F.when(n >= 3, repeated_window_words(F.col("words"), n))
-                        .otherwise(F.array().cast("array<long>")))
-            .withColumn("repeated", repeated)
-            .withColumn("n_repeat_words", covered.cast("long"))
-            .drop("lines", "windows", "repeated"))
+                          "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+                          "place_bits": F.length(F.bin(F.size("words")))})
+            .withColumn("windows", F.when(last >= 1, F.sort_array(F.transform(F.sequence(F.lit(0), last), numbered))))
+            .withColumn("repeated", F.when(last >= 1, F.filter(F.sequence(F.lit(0), last - 1), repeats)))
+            .withColumn("n_repeat_words", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"))
+            .drop("lines", "windows", "repeated", "place_bits"))
 
 
 def gram_buckets(words: Column) -> Column:
     """Hashed single words and pairs of neighbours."""
-    def both(word: Column, i: Column) -> Column:
-        return F.array(F.pmod(F.xxhash64(word), F.lit(BUCKETS)),
-                       F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(BUCKETS)))
-    return F.flatten(F.transform(words, both))
+    return F.concat(F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS))),
+                    F.transform(words, lambda word, i: F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(BUCKETS))))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
