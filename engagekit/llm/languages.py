@@ -110,7 +110,7 @@ def nearest_centroids(sample: DataFrame, model: LanguageModel) -> pd.DataFrame:
 
 
 def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
-                  min_similarity: float = 0.02) -> LanguageModel:
+                  min_similarity: float = 0.06) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows that lack either are left out.
 
     N-gram statistics cover all of these texts.  The centroids of a language

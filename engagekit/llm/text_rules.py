@@ -80,15 +80,19 @@ def gram_buckets(words: Column) -> Column:
                     F.transform(words, lambda word, i: F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(BUCKETS))))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, sample: int = 20_000) -> list[float]:
     """log(trusted share / corpus share) of each hashed n-gram, over all texts.
 
-    ``trusted`` has the ``doc_id`` of trusted texts.  Shares are smoothed by
+    ``trusted`` has the ``doc_id`` of trusted texts.  Corpus counts cover every
+    text; trusted counts cover about ``sample`` trusted texts, drawn by a hash
+    of the id.  So few ids reach every task, and no text is shuffled.  Shares are smoothed by
     one count a bucket on average, spread as in the corpus, so n-grams that
     trusted texts never use count against a text and rare ones hardly matter.
     """
-    marks = trusted.filter("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    counts = (docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    ids = trusted.filter("doc_id is not null").select("doc_id").distinct()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < sample / max(1, ids.count())
+    marks = stored(ids.filter(drawn).withColumn("trusted", F.lit(1)), "trusted_sample")
+    counts = (docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id", "left")
               .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_array(F.col("text")).alias("words"))
               .select("trusted", F.explode(gram_buckets(F.col("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("t")))
