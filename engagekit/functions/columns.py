@@ -16,9 +16,10 @@ def engagement_value(action: Column, hours: Column) -> Column:
     The action is matched by a literal, case-sensitive suffix: ``play`` gives
     the record's hours and ``purchase`` gives 0 (a purchase carries a 1.0
     placeholder, not time played).  Anything else (``refund``, ``Play``,
-    ``play `` with a trailing space) has no value.
+    ``play `` with a trailing space) has no value, and neither has a play whose
+    hours aren't a number.
     """
-    return (F.when(action.endswith("play"), hours)
+    return (F.when(action.endswith("play") & ~F.isnan(hours), hours)
              .when(action.endswith("purchase"), F.lit(0.0)))
 
 
@@ -38,32 +39,17 @@ def release_year(date: Column) -> Column:
     return F.year(date).cast("int")
 
 
-def fill_missing_effect(effect: Column) -> Column:
-    """A missing effect counts as zero."""
-    return F.coalesce(effect, F.lit(0.0))
-
-
 def thousands(count: Column) -> Column:
     """A whole number written with a comma every three digits."""
     return F.format_number(count.cast("bigint"), 0)
 
 
-def null_safe_equal(left: Column, right: Column) -> Column:
-    """Equality where null matches null, usable as an equi-join key."""
-    return left.eqNullSafe(right)
-
-
-# Hours are added up as whole micro-hours.
-MICRO = 1000000.0
-
-
 def exact_hours_sum(hours: Column) -> Column:
-    """Sum of hours computed exactly as whole micro-hours (a long).
+    """Sum of hours computed exactly, as a decimal with 18 digits after the point.
 
     A floating sum depends on the order in which tasks add rows, so its last
     digits (and with them distinct values, ties and quartile breaks) would
-    change with partitioning.  Values with up to six decimals round-trip
-    unchanged.
+    change with partitioning.  There are 20 digits before the point.  Values
+    that aren't numbers or don't fit count as missing.
     """
-    return (F.sum(F.round(hours * F.lit(MICRO)).cast("bigint")).cast("double")
-            / F.lit(MICRO))
+    return F.sum(hours.try_cast("decimal(38,18)")).cast("double")

@@ -33,16 +33,13 @@ def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def value_summary(df: DataFrame, column: str, probs: list[float], ranges: int = 1024,
-                  exact_limit: int = 200_000) -> tuple[int, float | None, list[float | None]]:
+def value_summary(df: DataFrame, column: str, probs: list[float], ranges: int = 1024
+                  ) -> tuple[int, float | None, list[float | None]]:
     """Row count, minimum and exact type-7 quantiles of the non-null values.
 
-    Distinct values are counted first (a partial aggregate).  When there are
-    at most ``exact_limit`` of them, Spark's exact ``percentile`` runs over
-    the (value, count) pairs, so its single final buffer holds a checked,
-    bounded number of entries.  Beyond that, the value ranges are cut at
-    approximate quantiles and only the ranges holding a wanted position are
-    ranked.
+    Distinct values are counted first (a partial aggregate).  The value ranges
+    are cut at approximate quantiles, and only the ranges holding a wanted
+    position are ranked.
     """
     values = (df.select(F.col(column).cast("double").alias("v"))
                 .where(F.col("v").isNotNull() & ~F.isnan("v")))
@@ -53,23 +50,19 @@ def value_summary(df: DataFrame, column: str, probs: list[float], ranges: int =
         n = summary["n"]
         if not n:
             return 0, None, [None for _ in probs]
-        if summary["d"] <= exact_limit:
-            qs = counts.agg(F.percentile(F.col("v"), list(probs), F.col("c")).alias("q")) \
-                       .collect()[0]["q"]
-            return int(n), summary["lo"], [float(x) for x in qs]
         return int(n), summary["lo"], _bucketed(counts, int(n), int(summary["d"]), probs, ranges)
     finally:
         counts.unpersist()
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    ranges: int = 1024, exact_limit: int = 200_000) -> list[float | None]:
+                    ranges: int = 1024) -> list[float | None]:
     """Exact type-7 quantiles of the non-null values of ``column``.
 
     Returns one float per probability, or ``None`` for each when the column
     has no non-null value.
     """
-    return value_summary(df, column, probs, ranges, exact_limit)[2]
+    return value_summary(df, column, probs, ranges)[2]
 
 
 def _bucketed(counts: DataFrame, n: int, distinct: int, probs: list[float],

@@ -134,7 +134,7 @@ def genre_token_engagement(combined: DataFrame, sep: str = ";") -> DataFrame:
     kept, byte for byte (an empty token after a trailing separator counts;
     a null genre string is one null token).  A popular token spans a large
     share of rows, so everything is a partial aggregate; hours are added as
-    whole micro-hours, so totals do not depend on partitioning.
+    exact decimals, so totals do not depend on partitioning.
     """
     tokens = F.array_distinct(F.split(F.col("genres"), re.escape(sep), -1))
     exploded = combined.select("userid", "hours_played",

@@ -40,11 +40,10 @@ def clean_interactions(log: DataFrame, user: str = "userid", item: str = "name",
     dropped before grouping.  The sum is a partial aggregate, so a hot item
     or heavy user is reduced inside each task before the shuffle.
 
-    Hours are summed exactly as whole micro-hours (a long), so the total
-    does not depend on the order in which tasks add rows up: a floating
-    sum would give different last digits on different partitionings, and
-    with them different distinct values, quartile breaks and strata.
-    Every single value round-trips unchanged.
+    Hours are summed exactly as decimals, so the total does not depend on the
+    order in which tasks add rows up: a floating sum would give different
+    last digits on different partitionings, and with them different distinct
+    values, quartile breaks and strata.
     """
     value = engagement_value(F.col(action), F.col(hours))
     return (log.select(F.col(user).alias("userid"), F.col(item).alias("name"),

@@ -43,15 +43,11 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
                   F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
-def numeric_summary(df: DataFrame, columns: list[str] | None = None,
-                    exact_limit: int = 200_000) -> DataFrame:
+def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """min, exact quartiles, mean, max and null count per numeric column.
 
-    One pass gives the simple statistics and a distinct-count estimate per
-    column.  Columns estimated to have few distinct values get their exact
-    quartiles together in a second pass; Spark's exact ``percentile`` buffers
-    one entry per distinct value, so that buffer is bounded by the checked
-    estimate.  Any other column goes through the bucketed exact path.
+    One pass gives the simple statistics of all columns; the quartiles of each
+    come from its counted values.
     """
     spark = df.sparkSession
     if columns is None:
@@ -60,18 +56,9 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None,
     basic = df.agg(*[F.struct(F.min(c).cast("double").alias("min"),
                               F.avg(c).cast("double").alias("mean"),
                               F.max(c).cast("double").alias("max"),
-                              F.count_if(F.col(c).isNull()).alias("nulls"),
-                              F.approx_count_distinct(c, 0.05).alias("d")).alias(c)
+                              F.count_if(F.col(c).isNull()).alias("nulls")).alias(c)
                      for c in columns]).collect()[0]
-    small = [c for c in columns if basic[c]["d"] <= exact_limit // 2]
-    quartiles = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c)
-                       for c in small]).collect()[0]
-        quartiles = {c: row[c] or [None, None, None] for c in small}
-    for c in columns:
-        if c not in quartiles:
-            quartiles[c] = exact_quantiles(df, c, probs)
+    quartiles = {c: exact_quantiles(df, c, probs) for c in columns}
     rows = []
     for c in columns:
         b = basic[c]
@@ -145,7 +132,7 @@ def duplicate_key_overlap(catalogue: DataFrame, log: DataFrame, key: str = "name
                           log_key: str = "name") -> DataFrame:
     """Duplicated catalogue names, and how many of them occur in the log."""
     dups = duplicate_keys(catalogue, key).select(key)
-    in_log = dups.join(log.select(F.col(log_key).alias(key)), key, "left_semi")
+    in_log = dups.join(log.select(F.col(log_key).alias(key)).distinct(), key, "left_semi")
     return (dups.agg(F.count(F.lit(1)).alias("duplicated_names"))
             .crossJoin(in_log.agg(F.count(F.lit(1)).alias("in_log"))))
 

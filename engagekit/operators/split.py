@@ -125,7 +125,8 @@ def warm_start_filter(test: DataFrame, train: DataFrame, user: str = "userid",
     """Test rows whose item and whose user each occur somewhere in train.
 
     Two semi joins, one per key, not one on the pair: the item and the user
-    may come from different train rows.
+    may come from different train rows.  Each key is reduced to its distinct
+    values before the join, so a hot item reaches no task with all its rows.
     """
-    return (test.join(train.select(item_name), item_name, "left_semi")
-                .join(train.select(user), user, "left_semi"))
+    return (test.join(train.select(item_name).distinct(), item_name, "left_semi")
+                .join(train.select(user).distinct(), user, "left_semi"))

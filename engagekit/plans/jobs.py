@@ -5,20 +5,23 @@ parquet under a given folder.  The jobs are safe to rerun:
 
 * the merged catalogue and its quarantine are a pure function of the base
   catalogue and the export lines, so a rerun writes the same tables;
-* log deliveries are appended only for files the log table does not hold
-  yet, so a file already loaded is never loaded twice;
+* log deliveries are loaded only for files that no completed load lists, so a
+  file is never loaded twice, even if all of its lines were rejected;
 * modelling tables and model outputs are rebuilt from their inputs and
   replace the previous version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from engagekit.plans import queries as q
-from engagekit.plans.pipeline import pipeline
+from engagekit.plans.pipeline import pipeline, reset_pipelines
+from engagekit.session import materialize
 from engagekit.sources import deliveries
 
 
@@ -36,6 +39,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def ingest_catalogue(spark: SparkSession, root: str, out: str) -> None:
     """Write the merged catalogue, its change feed and the quarantined lines."""
+    reset_pipelines()
     p = pipeline(spark, root)
     merged = deliveries.ingest_catalogue_exports(p.catalogue(), p.catalogue_lines())
     _write(merged, f"{out}/game_catalogue_merged")
@@ -46,38 +50,47 @@ def ingest_catalogue(spark: SparkSession, root: str, out: str) -> None:
 
 def append_log_deliveries(spark: SparkSession, lines: DataFrame, log_table: str,
                           quarantine: str) -> int:
-    """Append parsed delivery lines of files not yet in ``log_table``.
+    """Load parsed delivery lines of files that haven't been loaded yet.
 
-    Returns the number of files appended.  Rejected lines of those files go
-    to ``quarantine``, also appended.
+    Returns the number of files loaded.  A run writes its log rows and its
+    rejected lines to a load folder of its own, and lists its files in
+    ``<log_table>_files`` last.  ``read_loads`` reads listed loads only, so what
+    a failed run leaves behind is never seen and its files are loaded again.
     """
-    loaded = spark.read.parquet(log_table).select("file_name") \
-        if _exists(spark, log_table) else None
-    new_lines = lines if loaded is None else \
-        lines.join(loaded.distinct(), "file_name", "left_anti")
-    new_lines = new_lines.persist()
-    try:
-        files = new_lines.select("file_name").distinct().count()
-        if files:
-            deliveries.parse_log_deliveries(new_lines).write.mode("append").parquet(log_table)
-            deliveries.log_delivery_rejects(new_lines).write.mode("append").parquet(quarantine)
-        return files
-    finally:
-        new_lines.unpersist()
+    listed = f"{log_table}_files"
+    if _exists(spark, listed):
+        lines = lines.join(spark.read.parquet(listed).select("file_name").distinct(), "file_name",
+                           "left_anti")
+    load = uuid.uuid4().hex
+    files = materialize(lines.select("file_name").distinct().withColumn("load", F.lit(load)), "new_files")
+    count = files.count()
+    if count:
+        deliveries.parse_log_deliveries(lines).write.parquet(f"{log_table}/load={load}")
+        deliveries.log_delivery_rejects(lines).write.parquet(f"{quarantine}/load={load}")
+        files.write.mode("append").parquet(listed)
+    return count
+
+
+def read_loads(spark: SparkSession, table: str, log_table: str) -> DataFrame:
+    """Rows of ``table`` (the log or its quarantine) from completed loads."""
+    loads = spark.read.parquet(f"{log_table}_files").select("load").distinct()
+    return spark.read.parquet(table).join(F.broadcast(loads), "load", "left_semi").drop("load")
 
 
 def build_modelling_tables(spark: SparkSession, root: str, out: str) -> None:
-    """Write the deduplicated log, cleaned tables, combined table and split labels."""
+    """Write the deduplicated log, cleaned tables, and combined rows with split labels."""
+    reset_pipelines()
     p = pipeline(spark, root)
     _write(p.deduped_log(), f"{out}/play_log_deduped")
     _write(p.catalogue_clean(), f"{out}/catalogue_clean")
     _write(p.interactions(), f"{out}/interactions_clean")
     _write(p.combined(), f"{out}/combined")
-    _write(p.split().select("userid", "appid", "split"), f"{out}/split_labels")
+    _write(p.split(), f"{out}/split_labels")
 
 
 def write_model_outputs(spark: SparkSession, root: str, out: str) -> None:
     """Write the leaderboard, the fitted regularised model, predictions and recommendations."""
+    reset_pipelines()
     p = pipeline(spark, root)
     _write(q.model_leaderboard(spark, root), f"{out}/model_leaderboard")
     model = p.regularised()

@@ -285,8 +285,7 @@ def recommend_unowned_items(spark: SparkSession, root: str) -> DataFrame:
 
 def matrix_factorisation(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
-    return factorisation.factorise_and_predict(p.train(), p.test(), rank=10, seed=1,
-                                               lam=p.best_test_lambda())
+    return factorisation.factorise_and_predict(p.train(), p.test(), rank=10, seed=1)
 
 
 # Profiling -------------------------------------------------------------

@@ -161,8 +161,8 @@ def parse_log_deliveries(lines: DataFrame, loaded_files: DataFrame | None = None
     return checked.select(
         "file_name", "line_no",
         F.get(f, 0).try_cast("bigint").alias("userid"),
-        csv.empty_to_null(F.get(f, 1)).alias("name"),
-        csv.empty_to_null(F.get(f, 2)).alias("purchase_play"),
+        F.get(f, 1).alias("name"),
+        F.get(f, 2).alias("purchase_play"),
         F.get(f, 3).try_cast("double").alias("hours"),
         F.get(f, 4).try_cast("int").alias("dummy"))
 

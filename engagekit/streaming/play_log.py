@@ -1,31 +1,22 @@
-"""Streaming deduplication and interaction totals over arriving log loads.
+"""Deduplicated log and interaction totals over arriving log loads.
 
-Deliveries land as parquet files in a folder and are read with Structured
-Streaming in arrival (loaded_at) order.  Both jobs keep their progress and
-state in a checkpoint folder, so a stopped job restarts where it left off:
+Deliveries land as parquet files in a folder, in any order and any number of
+times.  Each micro-batch is reduced to the earliest load of its events and
+stored under its batch id.  A replayed batch writes the same folder again, so a
+job that was stopped neither loses nor repeats rows.
 
-* ``dedupe_stream`` drops a record whose ``event_id`` was already seen,
-  with state kept for ``lateness`` of event time (loads up to that late,
-  including redelivered files, are recognised).  Its file sink is
-  exactly-once, so each event is written once.
-* ``interaction_totals_stream`` adds the deduplicated records' values into
-  running (user, name) totals held in the state store.  Each micro-batch
-  emits the changed totals, which ``write_totals_batch`` stores under the
-  batch id; rewriting a batch on replay overwrites the same folder, so
-  replays never double count.  ``read_totals`` takes the latest total per
-  key, which is the upserted table.
+The log table is these batches merged: one row per event, from its earliest
+load over all batches.  No event is ever too late, because nothing is forgotten
+and no state is kept besides the stored rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from engagekit.functions.columns import MICRO, engagement_value
-from engagekit.operators.dedupe import LOG_COLUMNS
-
-EVENT_TIME = "_event_time"
+from engagekit.operators.dedupe import dedupe_play_log
+from engagekit.operators.prepare import clean_interactions
 
 
 def read_log_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1
@@ -36,55 +27,20 @@ def read_log_stream(spark: SparkSession, landing: str, schema, files_per_trigger
             .parquet(landing))
 
 
-def dedupe_stream(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """One row per ``event_id``: the first arrival, which in loaded_at order is the earliest."""
-    return (log_stream.withColumn(EVENT_TIME, F.col("loaded_at").cast("timestamp"))
-            .withWatermark(EVENT_TIME, lateness)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .select(*LOG_COLUMNS))
-
-
-def start_dedupe(log_stream: DataFrame, table: str, checkpoint: str,
-                 lateness: str = "30 days") -> StreamingQuery:
-    """Append each new event once to the parquet table at ``table``."""
-    return (dedupe_stream(log_stream, lateness).writeStream
-            .format("parquet").outputMode("append")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .start())
-
-
-def interaction_totals_stream(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Running hours played per (userid, name), in micro-hours summed exactly."""
-    deduped = (log_stream.withColumn(EVENT_TIME, F.col("loaded_at").cast("timestamp"))
-               .withWatermark(EVENT_TIME, lateness)
-               .dropDuplicatesWithinWatermark(["event_id"]))
-    value = engagement_value(F.col("purchase_play"), F.col("hours"))
-    return (deduped.select("userid", "name", value.alias("_value"))
-            .where(F.col("_value").isNotNull() & F.col("name").isNotNull())
-            .groupBy("userid", "name")
-            .agg(F.sum(F.round(F.col("_value") * F.lit(MICRO)).cast("bigint")).alias("_micro")))
-
-
-def write_totals_batch(table: str):
-    """A foreachBatch writer storing one micro-batch's changed totals by batch id."""
+def start_dedupe(log_stream: DataFrame, batches: str, checkpoint: str) -> StreamingQuery:
+    """Store each micro-batch's earliest row per event under ``batches``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("userid", "name",
-                      (F.col("_micro").cast("double") / F.lit(MICRO)).alias("hours_played"))
-         .write.mode("overwrite").parquet(f"{table}/batch={batch_id}"))
-    return write
+        dedupe_play_log(batch).write.mode("overwrite").parquet(f"{batches}/batch={batch_id}")
+
+    return (log_stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).start())
 
 
-def start_interaction_totals(log_stream: DataFrame, table: str, checkpoint: str,
-                             lateness: str = "30 days") -> StreamingQuery:
-    return (interaction_totals_stream(log_stream, lateness).writeStream
-            .outputMode("update")
-            .foreachBatch(write_totals_batch(table))
-            .option("checkpointLocation", checkpoint)
-            .start())
+def read_log(spark: SparkSession, batches: str) -> DataFrame:
+    """The log so far: one row per event, from its earliest load."""
+    return dedupe_play_log(spark.read.parquet(batches))
 
 
-def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The current totals: for each (userid, name) its latest emitted value."""
-    changes = spark.read.parquet(table)
-    return (changes.groupBy("userid", "name")
-            .agg(F.max_by("hours_played", "batch").alias("hours_played")))
+def read_totals(spark: SparkSession, batches: str) -> DataFrame:
+    """Hours played per (userid, name) over the log so far."""
+    return clean_interactions(read_log(spark, batches))

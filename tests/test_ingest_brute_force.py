@@ -91,7 +91,7 @@ def expected_log(root):
         ok = (f is not None and len(f) == 5 and _int_ok(f[0], 63) and _int_ok(f[4], 31)
               and bool(DECIMAL.match(f[3])))
         if ok:
-            good[key] = (int(f[0]), f[1] or None, f[2] or None, float(f[3]), int(f[4]))
+            good[key] = (int(f[0]), f[1], f[2], float(f[3]), int(f[4]))
         else:
             bad.add(key)
     return good, bad

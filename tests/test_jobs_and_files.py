@@ -65,7 +65,7 @@ def test_log_append_loads_each_file_once(spark):
     files = lines.select("file_name").distinct().count()
     assert jobs.append_log_deliveries(spark, lines, f"{out}/log", f"{out}/quarantine") == files
     assert jobs.append_log_deliveries(spark, lines, f"{out}/log", f"{out}/quarantine") == 0
-    table = sorted(map(tuple, spark.read.parquet(f"{out}/log").collect()))
+    table = sorted(map(tuple, jobs.read_loads(spark, f"{out}/log", f"{out}/log").collect()))
     assert table == sorted(map(tuple, q.ingest_log_deliveries(spark, root).collect()))
 
 
@@ -75,7 +75,7 @@ def test_model_outputs_score_like_the_job(spark):
     jobs.write_model_outputs(spark, root, out)
     combined = spark.read.parquet(f"{out}/combined")
     assert combined.count() == q.combine(spark, root).count()
-    labels = spark.read.parquet(f"{out}/split_labels")
+    labels = spark.read.parquet(f"{out}/split_labels").select("userid", "appid", "split")
     validation = combined.join(labels.where("split = 'validation'"), ["userid", "appid"])
     scored = jobs.read_model_predictions(spark, out, validation.select(
         "userid", "appid", "name", "hours_played"))

@@ -117,16 +117,19 @@ def test_factorisation_beats_the_mean(spark):
     train = combined.where("appid % 5 != 0")
     test = combined.where("appid % 5 = 0").join(train.select("userid"), "userid", "left_semi") \
                    .join(train.select("name"), "name", "left_semi").distinct()
-    out = factorisation.factorise_and_predict(train, test, rank=10, seed=1, lam=1.0)
+    out = factorisation.factorise_and_predict(train, test, rank=10, seed=1)
     first = sorted(map(tuple, out.collect()))
     again = sorted(map(tuple, factorisation.factorise_and_predict(
-        train, test, rank=10, seed=1, lam=1.0).collect()))
+        train, test, rank=10, seed=1).collect()))
     assert first == again
     assert all(r[3] is not None for r in first)
     err = models.rmse(out, "hours_played").collect()[0]["rmse"]
     mu = models.mean_of(train, "hours_played")
     base = models.score_constant(test, "hours_played", mu).collect()[0]["rmse"]
     assert err <= base
+    item_user = models.fit(train, "hours_played", ["name", "userid"])
+    bias = models.rmse(item_user.transform(test, cold_start="zero"), "hours_played").collect()[0]["rmse"]
+    assert err < 0.8 * bias        # hours are a product of user and game, which effects can't add up to
 
 
 def test_approximations_stay_within_their_bounds(spark):

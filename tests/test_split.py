@@ -25,11 +25,11 @@ def test_quartiles_interpolate_linearly(spark):
 def test_bucketed_quantiles_equal_exact(spark):
     ys = [((i * 37) % 101) / 10 for i in range(3000)] + [0.0] * 500
     df = _df(spark, ys)
-    exact = value_summary(df, "hours_played", [0.1, 0.25, 0.5, 0.75, 0.99])
-    bucketed = value_summary(df, "hours_played", [0.1, 0.25, 0.5, 0.75, 0.99],
-                             ranges=16, exact_limit=0)
-    assert exact[0] == bucketed[0] and exact[1] == bucketed[1]
-    assert bucketed[2] == pytest.approx(exact[2], rel=1e-12)
+    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
+    n, lowest, bucketed = value_summary(df, "hours_played", probs, ranges=16)
+    exact = df.selectExpr(f"percentile(hours_played, array({', '.join(map(str, probs))}))").first()[0]
+    assert (n, lowest) == (3500, 0.0)
+    assert bucketed == pytest.approx(exact, rel=1e-12)
 
 
 def test_empty_column_gives_none(spark):
