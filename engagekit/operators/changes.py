@@ -26,6 +26,14 @@ def touched_names(catalogue_before: DataFrame, catalogue_after: DataFrame) -> Da
     return names_before.unionByName(names_after).where(F.col("name").isNotNull()).distinct()
 
 
+def changed_pairs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(userid, name) pairs whose hours were added, changed or removed."""
+    old = before.select("userid", "name", F.struct("hours_played").alias("_before"))
+    new = after.select("userid", "name", F.struct("hours_played").alias("_after"))
+    return old.join(new, ["userid", "name"], "full") \
+        .where(~F.col("_before").eqNullSafe(F.col("_after"))).select("userid", "name")
+
+
 def refresh_combined(current: DataFrame, catalogue_before: DataFrame,
                      catalogue_after: DataFrame, interactions: DataFrame,
                      touched_pairs: DataFrame | None = None) -> DataFrame:

@@ -17,9 +17,10 @@ sort-merge joined with hot keys split across tasks.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -107,10 +108,12 @@ def fit(train: DataFrame, target: str, keys: list[str], lam: float = 0.0,
 
 def rmse(df: DataFrame, target: str, prediction: str = "prediction") -> DataFrame:
     """One row, ``rmse``: null when any prediction or target is null."""
-    err = F.col(target) - F.col(prediction)
-    return df.agg(
-        F.when(F.count_if(err.isNull()) > 0, F.lit(None).cast("double"))
-         .otherwise(F.sqrt(F.avg(err * err))).alias("rmse"))
+    return df.agg(_root_mean_square(F.col(target) - F.col(prediction)).alias("rmse"))
+
+
+def _root_mean_square(err: Column) -> Column:
+    return F.when(F.count_if(err.isNull()) > 0, F.lit(None).cast("double")) \
+            .otherwise(F.sqrt(F.avg(err * err)))
 
 
 def score(model: AdditiveModel, evaluation: DataFrame, cold_start: str = "null") -> DataFrame:
@@ -119,6 +122,55 @@ def score(model: AdditiveModel, evaluation: DataFrame, cold_start: str = "null")
     return rmse(model.transform(evaluation.select(*cols), cold_start), model.target)
 
 
+def score_together(candidates: dict[str, tuple[AdditiveModel, str]], evaluation: DataFrame) -> DataFrame:
+    """RMSE of several models (``method``, ``rmse``) in one pass over the evaluation rows.
+
+    ``candidates`` maps a method's label to its model and ``cold_start``.  Models
+    that share an effect table share its lookup.
+    """
+    target = next(iter(candidates.values()))[0].target
+    keys = dict.fromkeys(key for model, _ in candidates.values() for key in model.keys)
+    rows = evaluation.select(target, *keys)
+    columns: dict[int, str] = {}
+    scores = []
+    for method, (model, cold_start) in candidates.items():
+        prediction = F.lit(model.mu)
+        for key, table in zip(model.keys, model.effects):
+            if id(table) not in columns:
+                columns[id(table)] = f"_b{len(columns)}"
+                rows = _lookup(rows, table, key, columns[id(table)])
+            effect = F.col(columns[id(table)])
+            prediction = prediction + (F.coalesce(effect, F.lit(0.0)) if cold_start == "zero" else effect)
+        scores.append(F.struct(F.lit(method).alias("method"),
+                               _root_mean_square(F.col(target) - prediction).alias("rmse")))
+    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
+def with_token_effects(model: AdditiveModel, train: DataFrame, evaluation: DataFrame, column: str,
+                       sep: str = ";") -> AdditiveModel:
+    """``model`` with one more effect: the mean effect of the tokens in ``column``.
+
+    A token's effect is the mean residual of the train rows that have it; null
+    text is one null token.  Residuals are summed per whole text before the
+    texts are split, and the result is an effect per text of the evaluation
+    rows, null if one of its tokens occurs in no train row.
+    """
+    text = F.col(column)
+    tokens = F.explode(F.coalesce(F.array_distinct(F.split(text, re.escape(sep))),
+                                  F.array(F.lit(None).cast("string"))))
+    residual = F.col(model.target) - F.col("prediction")
+    per_token = (model.transform(train.select(*dict.fromkeys([*model.keys, column, model.target])))
+                 .groupBy(column).agg(F.sum(residual).alias("total"), F.count(F.lit(1)).alias("n"))
+                 .select(tokens.alias("token"), "total", "n")
+                 .groupBy(F.col("token").alias("known"))
+                 .agg((F.sum("total") / F.sum("n")).alias("token_effect")))
+    texts = evaluation.select(column).distinct().select(column, tokens.alias("token"))
+    per_text = (texts.join(per_token, F.col("token").eqNullSafe(F.col("known")), "left")
+                .groupBy(column)
+                .agg(F.when(F.count("token_effect") == F.count(F.lit(1)), F.avg("token_effect")).alias("effect")))
+    return AdditiveModel(model.target, [*model.keys, column], model.lam, model.mu, [*model.effects, per_text])
+
+
 def score_constant(evaluation: DataFrame, target: str, value: float) -> DataFrame:
     """RMSE of predicting one constant for every row."""
     return rmse(evaluation.select(target).withColumn("prediction", F.lit(value)), target)

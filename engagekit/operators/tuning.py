@@ -19,6 +19,8 @@ that to one row per task and penalty before the shuffle.  Grids longer than
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def sweep(fit_rows: DataFrame, scored_rows: DataFrame, lambdas=None, target: str
           chunk: int = 72, materialize=None) -> DataFrame:
     """RMSE of the regularised item-then-user model for every penalty.
 
-    Returns one row per penalty: ``lambda`` (int when the grid is whole
-    numbers, else double) and ``rmse``.
+    Returns one row per penalty: ``lambda`` (int or long when the grid is
+    whole numbers, else double) and ``rmse``.
     """
     keep = materialize or _identity
     grid = list(DEFAULT_GRID if lambdas is None else lambdas)
@@ -64,7 +66,8 @@ def sweep(fit_rows: DataFrame, scored_rows: DataFrame, lambdas=None, target: str
     scored = (scored_rows.select(user, item, target)
               .join(items, scored_rows[item].eqNullSafe(items[item]), "left")
               .select(user, target, "_S", "_n"))
-    lam_type = "int" if all(float(x).is_integer() for x in grid) else "double"
+    whole = all(float(x).is_integer() for x in grid)
+    lam_type = ("int" if max(grid) < 1 << 31 else "long") if whole else "double"
     results = []
     for part in _chunks(grid, chunk):
         user_aggs = [F.count(F.lit(1)).alias("_c"), F.sum("_r").alias("_R")]
@@ -101,6 +104,32 @@ def best_lambda(curve: DataFrame) -> DataFrame:
             .orderBy(F.col("rmse").asc(), F.col("lambda").asc()).limit(1))
 
 
+def widening_search(fit_rows: DataFrame, scored_rows: DataFrame, target: str = "hours_played",
+                    first: DataFrame | None = None, materialize=None) -> DataFrame:
+    """Sweep grids, each ten times wider, until the best penalty isn't the last one.
+
+    Returns (round, lambda, rmse, chosen) for every penalty tried; ``chosen``
+    marks the best of the last round.  A penalty above the number of fit rows
+    leaves next to nothing of any effect, so the search ends there.  ``first``
+    is the curve of the default grid, if it is known already.
+    """
+    keep = materialize or _identity
+    fit_count = fit_rows.count()
+    rounds: list[DataFrame] = []
+    while True:
+        grid = [penalty * 10 ** len(rounds) for penalty in DEFAULT_GRID]
+        curve = first if first is not None and not rounds else \
+            keep(sweep(fit_rows, scored_rows, grid, target, materialize=materialize), "wider_curve")
+        rounds.append(curve.select(F.lit(len(rounds) + 1).alias("round"),
+                                   F.col("lambda").cast("long").alias("lambda"), "rmse"))
+        best = best_lambda(curve).collect()
+        chosen = best[0]["lambda"] if best else grid[0]
+        if chosen < grid[-1] or chosen > fit_count:
+            break
+    is_best = (F.col("round") == len(rounds)) & (F.col("lambda") == chosen)
+    return reduce(DataFrame.unionByName, rounds).withColumn("chosen", is_best)
+
+
 def fit_regularised(fit_rows: DataFrame, lam: float, target: str = "hours_played",
                     item: str = "name", user: str = "userid", mu: float | None = None,
                     materialize=None) -> AdditiveModel:

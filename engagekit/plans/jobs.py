@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from engagekit.operators import changes, prepare
 from engagekit.plans import queries as q
 from engagekit.plans.pipeline import pipeline, reset_pipelines
 from engagekit.session import materialize
@@ -88,6 +89,46 @@ def build_modelling_tables(spark: SparkSession, root: str, out: str) -> None:
     _write(p.split(), f"{out}/split_labels")
 
 
+def refresh_combined_table(spark: SparkSession, root: str, out: str) -> bool:
+    """Merge new log records and catalogue exports into the combined table.
+
+    Returns whether anything changed.  Each refresh writes a version of its own
+    and lists it last, so readers never see one that is half written, and a
+    refresh that failed is simply repeated.
+    """
+    reset_pipelines()
+    p = pipeline(spark, root)
+    catalogue = materialize(deliveries.ingest_catalogue_exports(p.catalogue(), p.catalogue_lines()), "merged_catalogue")
+    interactions = materialize(p.interactions(), "interactions")
+    number = 1
+    if _exists(spark, f"{out}/versions"):
+        latest = _latest_version(spark, out)
+        number = latest["number"] + 1
+        before = {name: spark.read.parquet(f"{out}/{name}/{latest['version']}")
+                  for name in ("combined", "catalogue", "interactions")}
+        pairs = materialize(changes.changed_pairs(before["interactions"], interactions), "changed_pairs")
+        if pairs.isEmpty() and changes.touched_names(before["catalogue"], catalogue).isEmpty():
+            return False
+        combined = changes.refresh_combined(before["combined"], before["catalogue"], catalogue, interactions, pairs)
+    else:
+        combined = prepare.combine(interactions, prepare.clean_catalogue(catalogue))
+    version = uuid.uuid4().hex
+    for name, table in (("combined", combined), ("catalogue", catalogue), ("interactions", interactions)):
+        table.write.parquet(f"{out}/{name}/{version}")
+    spark.createDataFrame([(number, version)], "number int, version string") \
+        .write.mode("append").parquet(f"{out}/versions")
+    return True
+
+
+def _latest_version(spark: SparkSession, out: str) -> Row:
+    return spark.read.parquet(f"{out}/versions").orderBy(F.desc("number"), "version").first()
+
+
+def read_combined(spark: SparkSession, out: str) -> DataFrame:
+    """The combined table as of the last complete refresh."""
+    return spark.read.parquet(f"{out}/combined/{_latest_version(spark, out)['version']}")
+
+
 def write_model_outputs(spark: SparkSession, root: str, out: str) -> None:
     """Write the leaderboard, the fitted regularised model, predictions and recommendations."""
     reset_pipelines()

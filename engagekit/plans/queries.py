@@ -181,6 +181,19 @@ model_user = _keyed_model("model_user")
 model_user_item = _keyed_model("model_user_item")
 
 
+def model_genre_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE with an effect per single genre, to compare with one per whole genre text."""
+    p = pipeline(spark, root)
+    model = models.with_token_effects(p.additive(("name", "userid")), p.train(), p.test(), "genres")
+    return _one_row(spark, models.score(model, p.test(), "null"), "Model 3 - added Genre token bias")
+
+
+def widening_lambda_search(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties tried on ever wider grids, until the best lies inside one."""
+    p = pipeline(spark, root)
+    return tuning.widening_search(p.train(), p.test(), TARGET, p.test_curve(), materialize)
+
+
 def lambda_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the regularised model for each penalty 0..70."""
     return pipeline(spark, root).test_curve()
@@ -212,18 +225,15 @@ def final_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Every model's error in one ordered table."""
-    parts = []
-    order = ["model_mean", "model_item", "model_item_user", "model_genre", "model_rating",
-             "model_price", "model_user", "model_user_item", "model_regularised",
-             "final_validation"]
-    for i, name in enumerate(order, start=1):
-        df = QUERY_FUNCTIONS[name](spark, root).select("method", "rmse")
-        parts.append(df.select(F.lit(i).cast("int").alias("ordinal"), "method", "rmse"))
-    out = parts[0]
-    for d in parts[1:]:
-        out = out.unionByName(d)
-    return out
+    """Every model's error in one ordered table; the test rows are read once for all models."""
+    p = pipeline(spark, root)
+    candidates = {METHODS["model_mean"]: (models.AdditiveModel(TARGET, [], 0.0, p.train_mean()), "null")}
+    candidates |= {METHODS[name]: (p.additive(keys), "null") for name, keys in MODEL_KEYS.items()}
+    candidates[METHODS["model_regularised"]] = (p.regularised(), "zero")
+    ordinal = F.array_position(F.array(*map(F.lit, METHODS.values())), F.col("method")).cast("int")
+    return (models.score_together(candidates, p.test())
+            .unionByName(final_validation(spark, root).select("method", "rmse"))
+            .select(ordinal.alias("ordinal"), "method", "rmse"))
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -425,11 +435,3 @@ def genre_counts(spark: SparkSession, root: str) -> DataFrame:
 def genre_token_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Rows, users, total and mean hours per single genre token."""
     return explore.genre_token_engagement(pipeline(spark, root).combined())
-
-
-QUERY_FUNCTIONS = {
-    "model_mean": model_mean, "model_item": model_item, "model_item_user": model_item_user,
-    "model_genre": model_genre, "model_rating": model_rating, "model_price": model_price,
-    "model_user": model_user, "model_user_item": model_user_item,
-    "model_regularised": model_regularised, "final_validation": final_validation,
-}
