@@ -71,9 +71,10 @@ def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min
                  .filter(F.col("n") >= min_constant * F.col("size"))
                  .select("leaf", "line", F.array_join("words.word", " ").alias("template")))
     instances = stored(found.drop("words").join(templates, ["leaf", "line"]), "template_lines")
-    recurring = (instances.groupBy("template", "mark").agg(F.min("row_key").alias("first"))
-                 .groupBy("template").agg(F.count("*").alias("docs"), F.min("first").alias("first"))
-                 .filter(F.col("docs") >= min_docs))
+    # Stored, so that the join below can split a template that very many lines have.
+    recurring = stored(instances.groupBy("template", "mark").agg(F.min("row_key").alias("first"))
+                       .groupBy("template").agg(F.count("*").alias("docs"), F.min("first").alias("first"))
+                       .filter(F.col("docs") >= min_docs), "recurring_templates")
     return instances.join(recurring, "template").select("row_key", "line_no", "template", "first")
 
 
