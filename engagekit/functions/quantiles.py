@@ -7,8 +7,7 @@ quartiles).
 
 Spark's exact ``percentile`` keeps every distinct value of the column in a
 single final buffer.  So the distinct values are first counted with a
-partial aggregate; ``percentile`` only runs over those counts when their
-number is checked to be small.  Otherwise the values are cut into ranges by
+partial aggregate.  Then the values are cut into ranges by
 approximate quantiles of the distinct values and counted per range, and
 only the few ranges holding a wanted position are ranked, each in its own
 task.  The Spark driver sees the per-range counts (bounded by ``ranges``) and
