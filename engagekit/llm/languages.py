@@ -1,10 +1,11 @@
 """Language of a text by nearest centroid.
 
 A text is a normalised TF-IDF vector of hashed n-grams of its UTF-8 bytes, with
-letters in lower case and other ASCII characters read as spaces.  Each language has several centroids, found by clustering a sample of
-its texts on the sphere, so that different kinds of text in one language don't
-blur into a single mean.  A centroid that mostly attracts texts of another
-language comes from wrong labels and is left out.  The language of the centroid with the largest cosine
+letters in lower case and other ASCII characters read as spaces.  Each language
+has several centroids, found by clustering a sample of its texts on the sphere,
+so that different kinds of text in one language don't blur into a single mean.
+A centroid that mostly attracts texts of another language comes from wrong
+labels and is left out.  The language of the centroid with the largest cosine
 wins.  A text farther from all centroids than any language should be, by
 ``min_similarity``, is rejected.
 
@@ -22,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.stages import stored, text_blocks
+from engagekit.llm.stages import sampled_texts, stored, text_blocks
 from engagekit.llm.words import LETTERS_AND_DIGITS, LOWER, utf8
 
 UNKNOWN = "und"
 PLAIN = np.where(LETTERS_AND_DIGITS & (np.arange(256) > 0x39), np.arange(256), 0x20).astype(np.uint8)
 DIMENSIONS = 4096
 GRAMS = (2, 3)
+# Texts whose vectors a task holds at a time.
+BLOCK_TEXTS = 1_000
 
 
 @dataclass
@@ -88,7 +91,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     """Number of texts, and of texts with each n-gram, over all of ``docs``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(DIMENSIONS + 1, np.int64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_rows=BLOCK_TEXTS):
             total[:-1] += (gram_counts(block.column("text")) > 0).sum(axis=0)
             total[-1] += len(block)
         yield pa.RecordBatch.from_pydict({"gram": pa.array(np.arange(DIMENSIONS + 1)),
@@ -103,7 +106,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 def nearest_centroids(sample: DataFrame, model: LanguageModel) -> pd.DataFrame:
     """How many texts of each language are nearest to each centroid."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_rows=BLOCK_TEXTS):
             nearest = (vectors(gram_counts(block.column("text")), model.idf) @ model.centroids.T).argmax(axis=1)
             yield pa.RecordBatch.from_pydict({"lang": block.column("lang"), "centroid": pa.array(nearest)})
     return sample.mapInArrow(emit, "lang string, centroid long").groupBy("lang", "centroid").count().toPandas()
@@ -114,8 +117,8 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     """Learn from ``docs`` (text, lang); rows that lack either are left out.
 
     N-gram statistics cover all of these texts.  The centroids of a language
-    are clustered from about ``sample`` of its texts, drawn by a hash of the
-    text; more would not move them.
+    are clustered from at most about ``sample`` of its texts, copies counted
+    once; more would not move them.
     """
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
     n, frequency = document_frequencies(known)
@@ -124,8 +127,7 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, min_similarity)
     share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, max(sample, 1) / size)])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    texts = stored(known.filter(drawn < share[F.col("lang")]), "language_sample")
+    texts = stored(sampled_texts(known, share[F.col("lang")]), "language_sample")
 
     def cluster(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("text")
@@ -158,7 +160,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         languages = np.array([*model.languages, UNKNOWN], object)
-        for block in text_blocks(batches, "_text"):
+        for block in text_blocks(batches, "_text", block_rows=BLOCK_TEXTS):
             best = np.full(len(block), len(model.languages))
             score = np.zeros(len(block))
             if model.languages:

@@ -106,7 +106,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
            .filter((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("tokens") > F.col("rest")))
            .select("a.*", "rest").drop("tokens"))
     ranked = (sizes.withColumn("span", span).alias("a").join(cut.alias("b"), same(*names, "span"))
-              .select("a.*", "before", "rest")
+              .groupBy(*(F.col(f"a.{c}") for c in (*names, "_order")), "before", "rest")
+              .agg(F.sum("a.tokens").alias("tokens"))
               .withColumn("sum", F.col("before")
                           + F.sum("tokens").over(Window.partitionBy(*names).orderBy("_order"))))
     stop = ranked.filter("sum > rest").groupBy(*names).agg(F.min("_order").alias("stop"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.llm.stages import text_blocks
+from engagekit.llm.stages import sampled_texts, text_blocks
 from engagekit.llm.words import BETWEEN_SPACES, split_words
 
 BITS = 18
@@ -90,15 +90,14 @@ def fit_ratings(rated: DataFrame, sample: int = 10_000, penalty: float = 1e-5,
                 passes: int = 150) -> RatingModel:
     """Learn from ``rated`` (text, grade int); rows that lack either are left out.
 
-    The model is fitted in one task on about ``sample`` rated texts, drawn by a
-    hash of the text.  With fewer than two grades every text gets the same.
+    The model is fitted in one task on at most about ``sample`` rated texts, copies
+    counted once.  With fewer than two grades every text gets the same.
     """
     rated = rated.filter("text is not null and grade is not null").select("text", "grade")
     sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().collect()}
     grades = sorted(sizes)
     if len(grades) < 2:
         return RatingModel(grades or [0], np.zeros(1 << BITS), np.zeros(0))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
 
     def fit(texts: pd.DataFrame) -> pd.DataFrame:
         texts = texts.sort_values(["text", "grade"])
@@ -107,7 +106,7 @@ def fit_ratings(rated: DataFrame, sample: int = 10_000, penalty: float = 1e-5,
             penalty, passes)
         return pd.DataFrame({"weights": [weights], "thresholds": [thresholds]})
 
-    model = rated.filter(drawn < sample / sum(sizes.values())).groupBy() \
+    model = sampled_texts(rated, sample / sum(sizes.values())).groupBy() \
         .applyInPandas(fit, "weights array<double>, thresholds array<double>").toPandas()
     if not len(model):
         return RatingModel(grades[:1], np.zeros(1 << BITS), np.zeros(0))

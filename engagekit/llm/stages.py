@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from engagekit.session import materialize
 
@@ -31,9 +32,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
-                block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``block_bytes`` of text."""
+def sampled_texts(texts: DataFrame, share: Column | float) -> DataFrame:
+    """About ``share`` of the distinct rows of ``texts``, drawn by a hash of ``text``.
+
+    Copies are drawn together and count once, so that a text with very many
+    copies can't fill the sample.
+    """
+    return texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share).distinct()
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text", block_bytes: int = BLOCK_BYTES,
+                block_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``block_bytes`` of text and at most ``block_rows`` rows."""
     for batch in batches:
         column = batch.column(text)
         if not len(column):
@@ -43,6 +53,6 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
                                                           lengths.offset + len(column) + 1]
         start = 0
         for row in range(1, len(column) + 1):
-            if row == len(column) or ends[row + 1] - ends[start] > block_bytes:
+            if row == len(column) or row - start == block_rows or ends[row + 1] - ends[start] > block_bytes:
                 yield batch.slice(start, row - start)
                 start = row

@@ -78,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees:
 
     ``blocked`` is the model's probability of a block.  The suffix statistics
     cover all urls; the trees are fitted on about ``sample`` urls, drawn by a
-    hash of the url.  If the rules block none or all of these, there is nothing
+    hash of the url; urls with equal features are one weighted row.  If the rules block none or all of these, there is nothing
     to learn, and urls without a rule are allowed.
     """
     url = F.col("url").cast("string")
@@ -92,13 +92,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees:
     featured = stored(featured.join(suffixes, "suffix"), "url_features")
     drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / float(1 << 30)
     labelled = stored(featured.filter(drawn < sample / max(1, featured.count()))
-                      .select(*FEATURES, "label").coalesce(4), "url_sample")
+                      .groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("urls")).coalesce(4),
+                      "url_sample")
     known = F.coalesce("verdict", F.lit("allow"))
     if labelled.select("label").distinct().count() < 2:
         return featured.select("page_id", "host", "path", "rule", known.alias("verdict"),
                                F.lit(None).cast("double").alias("blocked"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(assembler.transform(labelled))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="urls") \
+        .fit(assembler.transform(labelled))
     return (model.transform(assembler.transform(featured))
             .withColumn("blocked", vector_to_array("probability")[1])
             .select("page_id", "host", "path", "rule",

@@ -12,6 +12,7 @@ import xxhash
 
 from engagekit.llm.decontamination import build_index, contamination, find_passages
 from engagekit.llm.simhash import covering_masks, near_duplicates
+from engagekit.llm.stages import sampled_texts, text_blocks
 from engagekit.llm.substrings import remove_repeated_passages
 from engagekit.llm.text_rules import base_measures
 from engagekit.llm.urls import Rule, judge_urls
@@ -45,6 +46,18 @@ def test_words_are_cut_from_bytes_like_the_pattern():
     assert [cut[a:b] for a, b in zip(bounds, bounds[1:])] == [WORD.findall(t or "") for t in texts]
 
 
+def test_blocks_hold_few_rows_and_bytes():
+    texts = ["ab", None, "", "c" * 50, "d", "e", "f"]
+    blocks = text_blocks([pa.RecordBatch.from_pydict({"text": pa.array(texts)})], block_bytes=10, block_rows=2)
+    assert [b.column("text").to_pylist() for b in blocks] == [["ab", None], [""], ["c" * 50], ["d", "e"], ["f"]]
+
+
+def test_copies_count_once_in_a_sample(spark):
+    docs = table(spark, ["copied text"] * 500 + [f"text {i}" for i in range(1_000)]).select("text")
+    assert sampled_texts(docs, 1.0).count() == 1_001
+    assert 300 < sampled_texts(docs, 0.4).count() < 500
+
+
 def test_contamination_equals_a_scan_of_all_windows(spark):
     texts, items = invented_texts(), ["Ab cd É f7 g", "h", "", None, *invented_texts(5, 12, seed=4)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

@@ -85,6 +85,14 @@ def test_shortages_go_to_siblings_before_other_branches(spark):
     assert sorted(mixed.collect()) == sorted(again.collect())
 
 
+def test_rows_without_id_stay_or_go_together(spark):
+    docs = spark.createDataFrame([(None, "w " * 10)] * 30 + [(i, "w " * 10) for i in range(30)],
+                                 "doc_id long, text string")
+    mixed = mix(docs, {"all": F.lit("all")}, {}, total_tokens=310)
+    assert mixed.filter("doc_id is null").count() in (0, 30)
+    assert 0 < mixed.count() <= 31
+
+
 def test_unusual_words_lower_the_likelihood(spark):
     draw = random.Random(4)
     rows = [(i, invented_prose("en", draw, 80)) for i in range(40)]
