@@ -27,16 +27,31 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or for a row without one a hash of its text."""
+    of_text = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), of_text))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    Of rows that repeat its id and text, one stays.
+    """
+    keyed = with_key(docs)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = stored(groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count(), "group_firsts")
+    once = keyed.join(first.filter("count = 1"), "_key", "left_semi")
+    repeated = keyed.join(first.filter("count > 1"), "_key", "left_semi").dropDuplicates(["_key", "text"])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = contamination(docs, table(spark, folder, "benchmark")).filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
