@@ -45,6 +45,22 @@ def recommend_unowned(combined: DataFrame, model: AdditiveModel, k: int = 10,
     return top_unowned(owned, items, users, model.mu, k, user, item, materialize)
 
 
+def rank_unplayed(combined: DataFrame, model: AdditiveModel, user: str = "userid", item: str = "name",
+                  target: str = "hours_played") -> DataFrame:
+    """``userid, name, predicted, rank`` for every game a user has but never played.
+
+    ``model`` is fitted on the item, then the user; an effect it lacks counts
+    0.  A user's games are ranked by item effect, rounded so that the order in
+    which its sum was taken can't decide, then by name.
+    """
+    unplayed = combined.where(F.col(target) == 0).select(user, item).distinct()
+    effects = model.effects[0].select(item, F.round("effect", 6).alias("_effect"))
+    order = Window.partitionBy(user).orderBy(F.coalesce("_effect", F.lit(0.0)).desc(), item)
+    return (model.transform(unplayed, cold_start="zero", output="predicted").join(effects, item, "left")
+            .withColumn("rank", F.row_number().over(order).cast("int"))
+            .select(user, item, "predicted", "rank"))
+
+
 def top_unowned(owned: DataFrame, items: DataFrame, users: DataFrame, mu: float,
                 k: int = 10, user: str = "userid", item: str = "name",
                 materialize=None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import exact_hours_sum
 from engagekit.operators import dedupe, explore, models, profile, split, tuning
 from engagekit.operators import recommend as rec
-from engagekit.operators import factorisation
+from engagekit.operators import factorisation, unmatched
 from engagekit.plans.pipeline import TARGET, pipeline
 from engagekit.session import materialize
 from engagekit.sources import deliveries
@@ -100,6 +100,12 @@ def combine(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).combined()
 
 
+def match_log_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names in the log that the catalogue join loses, and the catalogue names they probably mean."""
+    p = pipeline(spark, root)
+    return unmatched.unmatched_names(p.interactions(), p.catalogue())
+
+
 def refresh_combined(spark: SparkSession, root: str) -> DataFrame:
     """The combined table rebuilt from the deduplicated log and merged catalogue."""
     from engagekit.operators import changes
@@ -293,6 +299,14 @@ def recommend_unowned_items(spark: SparkSession, root: str) -> DataFrame:
     return rec.recommend_unowned(p.combined(), p.full_model(), k=10, materialize=materialize)
 
 
+def predict_unplayed_games(spark: SparkSession, root: str) -> DataFrame:
+    """How long each user would play the games they have but never played, learned from played ones."""
+    p = pipeline(spark, root)
+    played = p.combined().where(F.col(TARGET) > 0)
+    model = tuning.fit_regularised(played, p.best_validation_lambda(), materialize=materialize)
+    return rec.rank_unplayed(p.combined(), model)
+
+
 def matrix_factorisation(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
     return factorisation.factorise_and_predict(p.train(), p.test(), rank=10, seed=1)
