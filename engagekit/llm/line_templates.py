@@ -6,7 +6,8 @@ a leaf that enough documents share, a word stays constant if enough lines have
 it in that place, and is a variable field otherwise.  The constants of a line,
 with their places, are its template.  A template of mostly constants that
 occurs in enough documents is boilerplate: its first document keeps it, and
-the others lose the line.
+the others lose the line.  A short line is a template only of itself: all of its
+words are constants, digits too.  Blank lines are left alone.
 
 Copies of one document would make all of their lines recur.  So documents are
 counted by their mark, the leading words of their longest line, which copies
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from engagekit.llm.stages import stored
 
 FIELD = "<*>"
+WHITE = " \t\x0b\f\r"
 WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
@@ -38,25 +40,27 @@ def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min
     """(row_key, line_no, template, first): lines of recurring templates.
 
     ``docs`` has (row_key, text); ``first`` is the least key of the template.
-    Lines of fewer than ``min_words`` words are too short to tell a template
-    from chance and are left alone.
+    Lines of fewer than ``min_words`` words are too short to tell fields from
+    constants, so only equal ones are instances of one template.
     """
+    head = with_fields(F.substring_index("line", " ", depth))
+    gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    short = gaps < min_words - 1
     lines = F.split("text", "\n")
     longest = F.array_max(F.transform(lines, lambda line: F.named_struct(
         F.lit("n"), F.octet_length(line), F.lit("line"), line)))["line"]
-    head = with_fields(F.substring_index("line", " ", depth))
-    gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     numbered = (docs.filter("text is not null").withColumn("line", F.btrim(longest))
                 .withColumn("mark", F.xxhash64(head))
                 .select("row_key", "mark", F.posexplode(lines).alias("line_no", "line"))
-                .withColumn("line", F.btrim("line"))
-                .withColumn("leaf", F.xxhash64(gaps, head)))
+                .withColumn("line", F.btrim("line")).filter("line != ''")
+                .withColumn("leaf", F.xxhash64(gaps, F.when(short, F.col("line")).otherwise(head))))
     common = stored(numbered.select("leaf", "mark").distinct().groupBy("leaf").count()
                     .filter(F.col("count") >= min_docs).select("leaf"), "leaves")
-    found = stored(numbered.join(common, "leaf")
+    found = stored(numbered.join(common, "leaf").filter(F.btrim("line", F.lit(WHITE)) != "")
                    .select("row_key", "line_no", "mark", "leaf",
-                           F.split(with_fields(F.col("line")), " ").alias("words"))
-                   .withColumn("line", F.xxhash64("words")), "leaf_lines").filter(F.size("words") >= min_words)
+                           F.split(F.when(short, F.col("line")).otherwise(with_fields(F.col("line"))), " ")
+                           .alias("words"))
+                   .withColumn("line", F.xxhash64("words")), "leaf_lines")
     distinct = found.groupBy("leaf", "line").agg(F.count("*").alias("lines"), F.first("words").alias("words"))
     places = stored(distinct.select("leaf", "line", "lines", F.posexplode("words").alias("place", "word")), "places")
     constants = places.groupBy("leaf", "place", "word").agg(F.sum("lines").alias("n")) \

@@ -62,6 +62,16 @@ def test_lines_of_a_recurring_template_stay_in_the_first_document(spark):
     assert all(got[i]["text"] == copy for i in range(20, 40))
 
 
+def test_short_lines_recur_only_as_they_are(spark):
+    draw = random.Random(7)
+    rows = [(i, f"{invented_prose('en', draw)}\n\nAll rights reserved.\nPage {i}\n{invented_prose('fr', draw)}")
+            for i in range(12)]
+    got = {r["doc_id"]: r for r in drop_template_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i]["n_dropped"] for i in range(12)] == [0] + [1] * 11
+    assert got[3]["text"] == rows[3][1].replace("All rights reserved.\n", "")
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = {"a/LICENSE": "Released under the MIT License.", "a/x.txt": "text", "a/b/c/y.txt": "more",
              "a/b/LICENSE": "Licensed under the Apache License, Version 2.0.", "ab/z.txt": "text",
