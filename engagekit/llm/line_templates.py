@@ -10,8 +10,11 @@ the others lose the line.  A short line is a template only of itself: all of its
 words are constants, digits too.  Blank lines are left alone.
 
 Copies of one document would make all of their lines recur.  So documents are
-counted by their mark, the leading words of their longest line, which copies
-and near copies share and unrelated documents don't.  They are left to
+counted by a mark that copies and near copies share and unrelated documents
+don't: the leading words of the longest line besides the counted one, or the
+whole text if there is no other line.  Where many documents have the same two
+longest lines but differ in others, as short posts above several long notices
+do, the mark comes from the lines in which they differ most.  Copies are left to
 near-duplicate removal.
 
 Null and empty texts have no lines to drop and are returned as they are.  Rows
@@ -35,6 +38,34 @@ def with_fields(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, WITH_DIGIT, FIELD)).otherwise(line)
 
 
+def line_heads(lines: Column, depth: int) -> Column:
+    """Hashes of the different leading words of lines, from the longest line to the shortest."""
+    by_length = F.sort_array(F.transform(F.filter(F.transform(lines, lambda line: F.btrim(line)), lambda line: line != ""),
+                                         lambda line: F.struct(
+                                             F.octet_length(line).alias("n"),
+                                             F.xxhash64(with_fields(F.substring_index(line, " ", depth))).alias("head"))),
+                             asc=False)
+    return F.array_distinct(by_length["head"])
+
+
+def marked(docs: DataFrame, depth: int, min_docs: int) -> DataFrame:
+    """``docs`` (row_key, text) with ``mark`` and ``other``, the mark for lines that begin like the mark."""
+    headed = docs.withColumn("heads", line_heads(F.split("text", "\n"), depth)) \
+        .withColumns({"mark": F.coalesce(F.get("heads", F.lit(0)), F.lit(0).cast("long")),
+                      "other": F.coalesce(F.get("heads", F.lit(1)), F.xxhash64("text"))})
+    pair = ["mark", "other"]
+    heads = stored(headed.filter(F.size("heads") > 2).select(*pair, "heads"), "line_heads")
+    alike = stored(heads.groupBy(*pair).count().filter(F.col("count") >= min_docs).select(*pair), "alike")
+    differing = stored(heads.join(alike, pair).select(*pair, F.posexplode("heads").alias("place", "head"))
+                       .distinct().groupBy(*pair, "place").count().filter(F.col("count") >= min_docs)
+                       .groupBy(*pair).agg(F.max_by("place", F.struct("count", -F.col("place"))).alias("place")),
+                       "differing_lines")
+    own = F.get("heads", F.col("place"))
+    return headed.join(differing, pair, "left") \
+        .select("row_key", "text", F.coalesce(own, "mark").alias("mark"),
+                F.when(own.isNull(), F.col("other")).otherwise(F.col("mark")).alias("other"))
+
+
 def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min_docs: int = 10,
                         min_constant: float = 0.5) -> DataFrame:
     """(row_key, line_no, template, first): lines of recurring templates.
@@ -46,14 +77,11 @@ def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min
     head = with_fields(F.substring_index("line", " ", depth))
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     short = gaps < min_words - 1
-    lines = F.split("text", "\n")
-    longest = F.array_max(F.transform(lines, lambda line: F.named_struct(
-        F.lit("n"), F.octet_length(line), F.lit("line"), line)))["line"]
-    numbered = (docs.filter("text is not null").withColumn("line", F.btrim(longest))
-                .withColumn("mark", F.xxhash64(head))
-                .select("row_key", "mark", F.posexplode(lines).alias("line_no", "line"))
-                .withColumn("line", F.btrim("line")).filter("line != ''")
-                .withColumn("leaf", F.xxhash64(gaps, F.when(short, F.col("line")).otherwise(head))))
+    numbered = (marked(docs.filter("text is not null"), depth, min_docs)
+                .select("row_key", "mark", "other", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+                .withColumn("line", F.btrim("line")).filter("line != ''").withColumn("head", head)
+                .withColumn("mark", F.when(F.xxhash64("head") == F.col("mark"), F.col("other")).otherwise(F.col("mark")))
+                .withColumn("leaf", F.xxhash64(gaps, F.when(short, F.col("line")).otherwise(F.col("head")))))
     common = stored(numbered.select("leaf", "mark").distinct().groupBy("leaf").count()
                     .filter(F.col("count") >= min_docs).select("leaf"), "leaves")
     found = stored(numbered.join(common, "leaf").filter(F.btrim("line", F.lit(WHITE)) != "")

@@ -72,6 +72,17 @@ def test_short_lines_recur_only_as_they_are(spark):
     assert got[3]["text"] == rows[3][1].replace("All rights reserved.\n", "")
 
 
+def test_notices_longer_than_the_posts_are_dropped(spark):
+    draw = random.Random(8)
+    notices = [invented_prose("de", draw, 60), invented_prose("de", draw, 50), invented_prose("de", draw, 40)]
+    for n in (1, 2, 3):
+        rows = [(i, "\n".join([invented_prose("en", draw, 8), *notices[:n]])) for i in range(12)]
+        got = {r["doc_id"]: r for r in drop_template_lines(
+            spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert [got[i]["n_dropped"] for i in range(12)] == [0] + [n] * 11
+        assert got[5]["text"] == rows[5][1].split("\n")[0]
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = {"a/LICENSE": "Released under the MIT License.", "a/x.txt": "text", "a/b/c/y.txt": "more",
              "a/b/LICENSE": "Licensed under the Apache License, Version 2.0.", "ab/z.txt": "text",
