@@ -4,8 +4,17 @@ A line is compared with the notice of each known licence by the cosine of their
 TF-IDF vectors, with one entry for each distinct word.  The words of the
 notices are weighed by how many texts of the corpus have them; all other words
 weigh as much as the rarest of these.  A file has the licence of its most
-similar line.  A file without one takes the licence of the nearest directory
-above it that has a licence file, found by joining paths.
+similar line.
+
+Licence texts and the usual headers run over many lines.  They are known by
+sentences that every copy has word for word, however lines are broken and
+whatever comment marks stand between the words.  Titles of licences count only
+in licence files, as other files mention them too.  The first of these
+sentences decides, before any line.
+
+A file without a licence takes that of the nearest directory above it that has a
+licence file, found by joining paths.  If that file's licence isn't known, the
+licence of the files below isn't either.
 
 Null and empty texts have no notice.  A file without a path inherits nothing.
 Rows with equal path and text get equal results.
@@ -36,6 +45,35 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
+# Sentences of licence texts and headers.
+GNU = "GNU {} as published by the Free Software Foundation"
+GNU_LICENCES = [("GPL", "General Public License", ["2", "3"]), ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+                ("LGPL", "Library General Public License", ["2"]), ("AGPL", "Affero General Public License", ["3"])]
+SENTENCES = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted", "Permission to use, copy, modify, and distribute this software for any purpose with or "
+            "without fee is hereby granted"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+} | {f"{short}-{v if '.' in v else v + '.0'}": [
+    f"{GNU.format(name)}{either} version {v} of the License" for either in ("", ", either")]
+    + [f"GNU {name} version {v} as published by the Free Software Foundation",
+       f"GNU {name}, version {v}, as published by the Free Software Foundation"]
+    for short, name, versions in GNU_LICENCES for v in versions}
+TITLES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "Apache-2.0": ["Apache License Version 2.0"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International"],
+} | {f"{short}-{v if '.' in v else v + '.0'}": [f"GNU {name} Version {v}"]
+     for short, name, versions in GNU_LICENCES for v in versions}
+# The clause that BSD-3-Clause adds to BSD-2-Clause.
+ENDORSEMENT = "endorse or promote products derived from this software without specific prior written permission"
+# Each sentence and title has one of these.
+STEMS = ["licen", "permission", "redistribution", "commons"]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
 
 
@@ -108,20 +146,59 @@ def notices_of_files(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
         .agg(F.max(F.struct("cosine", "licence")).alias("best")).select("file", "best.licence", "best.cosine")
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-case words with one space around each; dots stay inside of numbers."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![0-9]))+", " "), F.lit(" "))
+
+
+def stated_licences(files: DataFrame) -> DataFrame:
+    """(file, licence): the licence whose text or header each file has, if any.
+
+    ``files`` has (file, path, text).
+    """
+    spark = files.sparkSession
+    phrases = spark.createDataFrame(
+        [(k, text, title) for title, known in ((False, SENTENCES), (True, TITLES)) for k, all_of in known.items()
+         for text in all_of] + [("", ENDORSEMENT, False)], "licence string, text string, title boolean") \
+        .select("licence", "title", F.concat(F.lit(" "), F.btrim(plain_words(F.col("text"))), F.lit(" "))
+                .alias("phrase")).collect()
+    endorsement = next(r["phrase"] for r in phrases if not r["licence"])
+    in_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+
+    def place(phrase: str, title: bool) -> Column:
+        at = F.instr("words", F.lit(phrase))
+        return F.when((at > 0) & in_licence_file if title else at > 0, at)
+
+    found = F.array_min(F.array_compact(F.array(*[
+        F.when(place(r["phrase"], r["title"]).isNotNull(),
+               F.struct(place(r["phrase"], r["title"]).alias("place"), F.lit(r["licence"]).alias("licence")))
+        for r in phrases if r["licence"]])))["licence"]
+    stems = reduce(or_, (F.contains(F.lower("text"), F.lit(stem)) for stem in STEMS))
+    return (files.filter(stems).select("file", "path", plain_words(F.col("text")).alias("words"))
+            .select("file", F.when((found == "BSD-2-Clause") & F.contains("words", F.lit(endorsement)), "BSD-3-Clause")
+                    .otherwise(found).alias("licence"))
+            .filter("licence is not null").distinct())
+
+
 def scan_licences(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
     """Every row of ``files`` (doc_id, path, text) with its licence.
 
-    Returns doc_id, path, licence, cosine (null if inherited) and found_in:
+    Returns doc_id, path, licence, cosine (1 for a licence text or header, null
+    if inherited) and found_in:
     the path of the file that states the licence.
     """
     files = files.select("doc_id", "path", F.col("text").cast("string").alias("text")) \
         .withColumn("file", F.xxhash64("path", "text"))
-    own = stored(notices_of_files(files.select("file", "text"), min_cosine), "notices")
+    stated = stated_licences(files).withColumn("cosine", F.lit(1.0))
+    own = stored(notices_of_files(files.select("file", "text"), min_cosine).withColumn("stated", F.lit(False))
+                 .unionByName(stated.withColumn("stated", F.lit(True)))
+                 .groupBy("file").agg(F.max(F.struct("stated", "cosine", "licence")).alias("best"))
+                 .select("file", "best.licence", "best.cosine"), "notices")
     known = stored(files.drop("text").join(own, "file", "left"), "own_licences")
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    licensed = (known.filter(F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull())
-                .groupBy(directory.alias("directory"))
-                .agg(F.min(F.struct("path", "licence")).alias("nearest")))
+    licensed = stored(known.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("directory"))
+                      .agg(F.min(F.struct(F.col("licence").isNull().alias("unknown"), "path", "licence"))
+                           .alias("nearest")), "licence_files")
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     inherited = (known.filter("licence is null and path is not null").select(directory.alias("directory")).distinct()
@@ -131,5 +208,5 @@ def scan_licences(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
     return (known.withColumn("below", F.when(F.col("licence").isNull(), directory))
             .join(inherited, "below", "left")
             .select("doc_id", "path", F.coalesce("licence", "nearest.licence").alias("licence"), "cosine",
-                    F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("nearest.path"))
-                    .alias("found_in")))
+                    F.when(F.col("licence").isNotNull(), F.col("path"))
+                    .when(F.col("nearest.licence").isNotNull(), F.col("nearest.path")).alias("found_in")))

@@ -95,6 +95,32 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
         "ab/z.txt": None, "a/own.txt": "GPL-3.0", "a/talk.txt": "MIT", "top.txt": None}
 
 
+def licences_of(spark, files):
+    got = scan_licences(spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(files.items())],
+                                              "doc_id long, path string, text string"))
+    return {r["path"]: r["licence"] for r in got.collect()}
+
+
+def test_licence_texts_and_wrapped_headers_are_known(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+           "that the following conditions are met:\n\n1. Redistributions of source code must retain the notice.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or "
+             "promote products derived from\nthis software without specific prior written permission.\n")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+           "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, "
+           "or\n# (at your option) any later version.\nprint()")
+    files = {"p/LICENSE": "Released under the MIT License.", "p/a/LICENSE": bsd + third, "p/a/x.txt": "text",
+             "p/b/LICENSE": bsd, "p/c/LICENSE": "Ask the author before any use.", "p/c/d/x.txt": "text", "p/c/g.py": gpl,
+             "p/e/COPYING": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nthe GNU General Public "
+                            "License, version 3 of", "p/f/x.txt": "the GNU General Public License version 2 is old",
+             "p/h/LICENSE": "Copyright 2020 A\n\nPermission is hereby granted, free of charge, to any person obtaining "
+                            "a copy\nof this software and associated documentation files"}
+    assert licences_of(spark, files) == {
+        "p/LICENSE": "MIT", "p/a/LICENSE": "BSD-3-Clause", "p/a/x.txt": "BSD-3-Clause", "p/b/LICENSE": "BSD-2-Clause",
+        "p/c/LICENSE": None, "p/c/d/x.txt": None, "p/c/g.py": "GPL-3.0", "p/e/COPYING": "LGPL-3.0", "p/f/x.txt": "MIT",
+        "p/h/LICENSE": "MIT"}
+
+
 def test_shortages_go_to_siblings_before_other_branches(spark):
     rows = [(i, "w " * 10, *group) for i, group in enumerate(
         [("a", "x")] * 1 + [("a", "y")] * 40 + [("b", "z")] * 40)]
