@@ -199,14 +199,18 @@ def scan_licences(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
     licensed = stored(known.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("directory"))
                       .agg(F.min(F.struct(F.col("licence").isNull().alias("unknown"), "path", "licence"))
                            .alias("nearest")), "licence_files")
+    # All directories are below the root, so its one row is not joined by path.
+    root = licensed.filter("directory = ''").agg(F.first("nearest").alias("root"))
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     inherited = (known.filter("licence is null and path is not null").select(directory.alias("directory")).distinct()
                  .select(F.col("directory").alias("below"), F.explode(above).alias("directory"))
+                 .filter("directory != ''")
                  .join(licensed, "directory")
                  .groupBy("below").agg(F.max_by("nearest", F.length("directory")).alias("nearest")))
     return (known.withColumn("below", F.when(F.col("licence").isNull(), directory))
-            .join(inherited, "below", "left")
+            .join(inherited, "below", "left").crossJoin(F.broadcast(root))
+            .withColumn("nearest", F.coalesce("nearest", F.when(F.col("below").isNotNull(), F.col("root"))))
             .select("doc_id", "path", F.coalesce("licence", "nearest.licence").alias("licence"), "cosine",
                     F.when(F.col("licence").isNotNull(), F.col("path"))
                     .when(F.col("nearest.licence").isNotNull(), F.col("nearest.path")).alias("found_in")))

@@ -121,6 +121,11 @@ def test_licence_texts_and_wrapped_headers_are_known(spark):
         "p/h/LICENSE": "MIT"}
 
 
+def test_the_root_licence_reaches_all_directories(spark):
+    files = {"LICENSE": "Released under the MIT License.", "src/a/x.txt": "text", "y.txt": "text", None: "text"}
+    assert licences_of(spark, files) == {"LICENSE": "MIT", "src/a/x.txt": "MIT", "y.txt": "MIT", None: None}
+
+
 def test_shortages_go_to_siblings_before_other_branches(spark):
     rows = [(i, "w " * 10, *group) for i, group in enumerate(
         [("a", "x")] * 1 + [("a", "y")] * 40 + [("b", "z")] * 40)]
