@@ -1,10 +1,11 @@
 """Allow or block urls by host and path rules, and by a model for the rest.
 
-The rules label the urls: blocked by a rule, or not.  Gradient-boosted trees
-learn from these labels which lexical features blocked urls have, and judge the
-urls that no rule fits.  The features are length, depth, share of digits,
+The rules label the urls that they fit: blocked or allowed.  Gradient-boosted
+trees learn from these labels alone which lexical features blocked urls have,
+and judge the urls that no rule fits.  The features are length, depth, share of digits,
 entropy of the characters, number of parameters, how common the host's suffix
-is, and how often a rule blocks it.
+is, and which share of its urls with a rule is blocked; for a suffix without
+such urls, it is the share among all urls with a rule.
 
 Null urls and urls without ``://`` have an empty host and path; no rule fits
 them.  Rows are judged one by one, so repeated rows get equal results.
@@ -76,22 +77,25 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees:
                depth: int = 3) -> DataFrame:
     """Every row of ``pages`` (page_id, url) with host, path, rule, verdict and blocked.
 
-    ``blocked`` is the model's probability of a block.  The suffix statistics
-    cover all urls; the trees are fitted on about ``sample`` urls, drawn by a
-    hash of the url; urls with equal features are one weighted row.  If the rules block none or all of these, there is nothing
-    to learn, and urls without a rule are allowed.
+    ``blocked`` is the model's probability of a block.  The suffix
+    counts cover all urls; the trees are fitted on about ``sample`` urls that a
+    rule fits, drawn by a hash of the url; urls with equal features are one
+    weighted row.  If the rules block none or all of these, there is nothing to
+    learn, and urls without a rule are allowed.
     """
     url = F.col("url").cast("string")
     host, path = url_parts(url)
     ruled = (pages.select("page_id", url.alias("url")).withColumns({"host": host, "path": path})
              .withColumn("fit", fitting_rule(rules)).select("page_id", "url", "host", "path", "fit.*")
-             .withColumn("label", F.coalesce((F.col("verdict") == "block").cast("double"), F.lit(0.0))))
+             .withColumn("label", (F.col("verdict") == "block").cast("double")))
     featured = lexical_features(ruled)
     suffixes = featured.groupBy("suffix").agg(F.log1p(F.count("*")).alias("suffix_urls"),
                                               F.avg("label").alias("suffix_blocked"))
-    featured = stored(featured.join(suffixes, "suffix"), "url_features")
+    overall = featured.agg(F.avg("label")).first()[0] or 0.0
+    featured = stored(featured.join(suffixes.fillna(overall, "suffix_blocked"), "suffix"), "url_features")
     drawn = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / float(1 << 30)
-    labelled = stored(featured.filter(drawn < sample / max(1, featured.count()))
+    ruled = featured.filter("label is not null")
+    labelled = stored(ruled.filter(drawn < sample / max(1, ruled.count()))
                       .groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("urls")).coalesce(4),
                       "url_sample")
     known = F.coalesce("verdict", F.lit("allow"))

@@ -158,3 +158,15 @@ def test_url_rules_fit_hosts_subdomains_and_paths(spark):
     assert [got[k]["verdict"] for k in range(3)] == ["block", "allow", "block"]
     assert all(r["verdict"] in ("allow", "block") for r in got.values())
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_urls_without_a_rule_are_judged_like_those_with_one(spark):
+    # Paths are random, so that only the suffix tells blocked urls from others.
+    draw = random.Random(5)
+    rules = [Rule("site.com", "/", "block"), Rule("site.org", "/", "allow")]
+    urls = [f"http://{host}.{suffix}/{''.join(draw.choices('abcdefgh', k=draw.randrange(5, 30)))}"
+            for host, n in (("site", 100), ("page", 500)) for _ in range(n) for suffix in ("com", "org")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, rules).groupBy("host", "verdict").count().collect()
+    assert {(r["host"], r["verdict"]) for r in got} == {("site.com", "block"), ("site.org", "allow"),
+                                                        ("page.com", "block"), ("page.org", "allow")}
