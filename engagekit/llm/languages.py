@@ -4,8 +4,8 @@ A text is a normalised TF-IDF vector of hashed n-grams of its UTF-8 bytes, with
 letters in lower case and other ASCII characters read as spaces.  Each language
 has several centroids, found by clustering a sample of its texts on the sphere,
 so that different kinds of text in one language don't blur into a single mean.
-A centroid that mostly attracts texts of another language comes from wrong
-labels and is left out.  The language of the centroid with the largest cosine
+A centroid that attracts a larger share of another language's texts than of its
+own comes from wrong labels and is left out, but each language keeps its best.  The language of the centroid with the largest cosine
 wins.  A text farther from all centroids than any language should be, by
 ``min_similarity``, is rejected.
 
@@ -142,10 +142,13 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
                           np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS),
                           idf, min_similarity)
     near = nearest_centroids(texts, model)
-    near["texts"] = near["count"] * near["lang"].map(lambda lang: max(1.0, sizes[lang] / sample))
-    most = near["texts"] > near.groupby("centroid")["texts"].transform("sum") / 2
-    own = near["lang"] == near["centroid"].map(lambda k: model.languages[k])
-    kept = sorted(near.loc[most & own, "centroid"])
+    near["share"] = near["count"] / near.groupby("lang")["count"].transform("sum")
+    most = near["share"] > near.groupby("centroid")["share"].transform("sum") / 2
+    own = near[near["lang"] == near["centroid"].map(lambda k: model.languages[k])]
+    best = own.sort_values(["share", "centroid"], ascending=[False, True]).drop_duplicates("lang")["centroid"]
+    # A language whose texts are all nearest to others' centroids keeps its first.
+    first = {lang: k for k, lang in reversed(list(enumerate(model.languages))) if lang not in set(own["lang"])}
+    kept = sorted({*own.loc[most[own.index], "centroid"], *best, *first.values()})
     return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, min_similarity)
 
 

@@ -37,6 +37,14 @@ def test_languages_of_unseen_texts(spark):
     assert predict_languages(other.limit(1), model).first()["rejected"]
 
 
+def test_a_rare_language_outlives_stray_labels(spark):
+    draw = random.Random(9)
+    rows = [(invented_prose("en", draw), "en") for _ in range(1_000)]
+    rows += [(invented_prose("de", draw), lang) for lang in ["de"] * 20 + ["en"] * 4]     # a few labels are wrong
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert set(model.languages) == {"de", "en"}
+
+
 def test_ratings_rank_unseen_texts(spark):
     draw = random.Random(2)
     grades = {0: "awful junk", 1: "plain dull", 2: "fine clear"}
