@@ -123,7 +123,8 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
     n, frequency = document_frequencies(known)
     idf = np.log((1 + n) / (1 + frequency)).astype(np.float32) + 1
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    hashes = known.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, min_similarity)
     share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, max(sample, 1) / size)])

@@ -45,6 +45,13 @@ def test_a_rare_language_outlives_stray_labels(spark):
     assert set(model.languages) == {"de", "en"}
 
 
+def test_copies_do_not_shrink_the_sample_of_a_language(spark):
+    draw = random.Random(10)
+    rows = [(invented_prose("de", draw), "de") for _ in range(10)] + [("une eau que", "de")] * 20_000
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample=11)
+    assert len(model.languages) > 1
+
+
 def test_ratings_rank_unseen_texts(spark):
     draw = random.Random(2)
     grades = {0: "awful junk", 1: "plain dull", 2: "fine clear"}
