@@ -79,7 +79,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
     ``levels`` names each level's grouping expression, from the top down.  A
     document with ``copies`` 2 is used twice.  ``total_tokens`` is the size of
     the mix in words; by default, that of the corpus.  A leaf's last epoch ends
-    before the document that would exceed its budget.
+    before or after the document that crosses its budget, whichever is nearer;
+    rows with equal order keys that cross it together are left out.
     """
     names = [f"_level{k}" for k in range(len(levels))]
     tokens = F.size(word_array(F.col("text"))).cast("long")
@@ -107,12 +108,16 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
            .select("a.*", "rest").drop("tokens"))
     ranked = (sizes.withColumn("span", span).alias("a").join(cut.alias("b"), same(*names, "span"))
               .groupBy(*(F.col(f"a.{c}") for c in (*names, "_order")), "before", "rest")
-              .agg(F.sum("a.tokens").alias("tokens"))
+              .agg(F.sum("a.tokens").alias("tokens"), F.count("*").alias("rows"))
               .withColumn("sum", F.col("before")
                           + F.sum("tokens").over(Window.partitionBy(*names).orderBy("_order"))))
-    stop = ranked.filter("sum > rest").groupBy(*names).agg(F.min("_order").alias("stop"))
+    nearer_after = F.col("sum") - F.col("rest") < F.col("rest") - (F.col("sum") - F.col("tokens"))
+    stop = (ranked.filter("sum > rest").groupBy(*names)
+            .agg(F.min(F.struct("_order", (nearer_after & (F.col("rows") == 1)).alias("included"))).alias("stop")))
     plan = stored(budgets.alias("a").join(stop.alias("b"), same(*names), "left").select("a.*", "stop"), "mix_plan")
-    in_last = F.coalesce(F.col("_order") < F.col("stop"), F.lit(False)).cast("long")
+    in_last = F.coalesce((F.col("_order") < F.col("stop._order"))
+                         | ((F.col("_order") == F.col("stop._order")) & F.col("stop.included")),
+                         F.lit(False)).cast("long")
     return (keyed.alias("a").join(plan.alias("b"), same(*names))
             .select("a.*", (F.col("whole") + in_last).cast("int").alias("copies"))
             .filter("copies > 0").drop(*names, "_order"))

@@ -152,6 +152,11 @@ def test_shortages_go_to_siblings_before_other_branches(spark):
     assert sorted(mixed.collect()) == sorted(again.collect())
 
 
+def test_the_last_epoch_ends_nearest_to_the_budget(spark):
+    docs = spark.createDataFrame([(i, "w " * 100) for i in range(3)], "doc_id long, text string")
+    assert [mix(docs, {"all": F.lit("all")}, {}, total_tokens=n).count() for n in (40, 60, 140, 180)] == [0, 1, 1, 2]
+
+
 def test_rows_without_id_stay_or_go_together(spark):
     docs = spark.createDataFrame([(None, "w " * 10)] * 30 + [(i, "w " * 10) for i in range(30)],
                                  "doc_id long, text string")
