@@ -9,11 +9,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     from engagekit.session import build_session

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from compare import diff, duck_rows
-from conftest import data_root
+from compare import data_root, diff, duck_rows
 from engagekit.plans import queries as q
 from engagekit.plans import sql
 

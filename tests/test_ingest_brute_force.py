@@ -9,7 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from engagekit.plans import queries as q
 from engagekit.sources.tables import CATALOGUE_COLUMNS
 

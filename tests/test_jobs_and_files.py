@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from engagekit.plans import jobs
 from engagekit.plans import queries as q
 from engagekit.sources import csv_files

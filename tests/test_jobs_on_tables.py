@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from engagekit.plans import queries as q
 from engagekit.plans.pipeline import pipeline
 

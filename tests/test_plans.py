@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from engagekit.plans import queries as q
 
 JOBS = sorted(name for name, fn in vars(q).items()

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from engagekit.operators import recommend, tuning, unmatched
 from engagekit.plans import queries as q
 
