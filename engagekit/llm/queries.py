@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.decontamination import contamination
 from engagekit.llm.languages import fit_languages, predict_languages
+from engagekit.llm.lexical_search import search
 from engagekit.llm.line_templates import drop_template_lines
 from engagekit.llm.mixing import mix
 from engagekit.llm.ratings import fit_ratings, predict_ratings
@@ -102,3 +103,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, likelihood ratio and verdict of each document; good, clean labels are trusted."""
     trusted = table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
     return judge_texts(table(spark, folder, "documents"), trusted)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

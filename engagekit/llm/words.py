@@ -26,6 +26,9 @@ LETTERS_AND_DIGITS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
+# Bytes that are hashed at a time.
+PIECE = 1 << 17
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (a bijection)."""
@@ -66,7 +69,23 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        return range_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
+        """A 64-bit hash of each word: its bytes, mixed with their places, added up.
+
+        The bytes are taken in pieces, so a very long text needs little memory beside its own.
+        """
+        total = np.zeros(len(self.starts), np.uint64)
+        for begin in range(0, len(self.data), PIECE):
+            words = slice(np.searchsorted(self.ends, begin, "right"), np.searchsorted(self.starts, begin + PIECE))
+            starts = self.starts[words]
+            if not len(starts):
+                continue
+            first = np.maximum(starts, begin)
+            lengths = np.minimum(self.ends[words], begin + PIECE) - first
+            at = np.cumsum(lengths) - lengths
+            place = np.arange(at[-1] + lengths[-1]) + np.repeat(first - starts - at, lengths)
+            values = (place + 1 << 8) + self.data[place + np.repeat(starts, lengths)]
+            total[words] += np.add.reduceat(mix(values.view(np.uint64)), at)
+        return mix(total)
 
     def windows(self, size: int) -> np.ndarray:
         """First word of each run of ``size`` words that lies in one text."""
