@@ -14,6 +14,7 @@ from engagekit.llm.languages import fit_languages, predict_languages
 from engagekit.llm.lexical_search import search
 from engagekit.llm.line_templates import drop_template_lines
 from engagekit.llm.mixing import mix
+from engagekit.llm.personal_data import KINDS, find_personal_data
 from engagekit.llm.ratings import fit_ratings, predict_ratings
 from engagekit.llm.simhash import near_duplicates
 from engagekit.llm.substrings import remove_repeated_passages
@@ -108,3 +109,17 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each benchmark item."""
     return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in each document; those of the fixed rules are counted and hashed."""
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"),
+                                                                     s["end"].cast("string"))), ",")
+
+    found = find_personal_data(table(spark, folder, "documents")) \
+        .withColumn("certain", F.filter("spans", lambda s: s["rule"]))
+    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(F.col("certain")), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
