@@ -117,9 +117,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"),
                                                                      s["end"].cast("string"))), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(table(spark, folder, "documents")) \
         .withColumn("certain", F.filter("spans", lambda s: s["rule"]))
-    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(places(F.col("certain")), 256).alias("base_sha256"),
+    return found.select("doc_id", *[count(kind) for kind in KINDS], F.sha2(places(F.col("certain")), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
