@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import threading
 import uuid
+import weakref
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 _counter = itertools.count()
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -73,4 +75,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     app = spark.sparkContext.applicationId
     path = f"{root}/engagekit/{app}/{label}-{n}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    _folders[out] = path
+    return out
+
+
+def discard(stage: DataFrame) -> None:
+    """Give back the disk of a table that ``materialize`` wrote and nothing reads any more.
+
+    Only the folder that this call of ``materialize`` made is deleted.
+    """
+    path = _folders.pop(stage, None)
+    if path is None:
+        stage.unpersist()
+        return
+    spark = stage.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
