@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored, text_blocks
 from engagekit.llm.words import LETTERS_AND_DIGITS, split_words
+from engagekit.session import discard
 
 # Unused positions between two texts of a segment, so that no match spans both.
 GAP = 64
@@ -180,10 +181,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     isn't listed.
     """
     index = build_index(docs)
+    rows = stored(index.select("segment", F.posexplode("rows").alias("row", "doc"))
+                  .select("segment", "row", "doc.doc_id", F.col("doc.n_words").cast("long").alias("n_words")), "text_rows")
     items = stored(benchmark.select(F.xxhash64("item_id", "text").alias("query"),
                                     F.col("item_id").cast("string").alias("item_id"),
                                     F.coalesce("text", F.lit("")).alias("text")).distinct(), "benchmark")
     matches = stored(find_passages(index, items.select("query", "text").distinct(), size), "passages")
+    discard(index)
     end = F.col("first") + F.col("n_words")
     earlier = Window.partitionBy("segment", "row").orderBy("first", "n_words")
     covered = (matches.select("segment", "row", "first", "n_words").distinct()
@@ -194,9 +198,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     listed = (matches.select("segment", "row", "query").distinct()
               .join(items.select("query", "item_id"), "query")
               .groupBy("segment", "row").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    rows = index.select("segment", F.posexplode("rows").alias("row", "doc"))
     return (rows.join(covered, ["segment", "row"], "left").join(listed, ["segment", "row"], "left")
-            .select("doc.doc_id", F.col("doc.n_words").cast("long").alias("n_words"),
-                    F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))
             .withColumn("n_items", F.size("items").cast("long")))
