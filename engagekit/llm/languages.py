@@ -5,11 +5,13 @@ letters in lower case and other ASCII characters read as spaces.  Each language
 has several centroids, found by clustering a sample of its texts on the sphere,
 so that different kinds of text in one language don't blur into a single mean.
 A centroid that attracts a larger share of another language's texts than of its
-own comes from wrong labels and is left out, but each language keeps its best.  The language of the centroid with the largest cosine
-wins.  A text farther from all centroids than any language should be, by
-``min_similarity``, is rejected.
+own comes from wrong labels and is left out, but each language keeps its best.  The
+language of the centroid with the largest cosine wins.  A text is rejected if it is much farther from that centroid than nearly all
+texts that the centroid stands for: each centroid has a limit of its own, learned
+from its sample, and none is below ``min_similarity``.
 
 Null texts and texts without a letter are ``und``, with score 0, and rejected.
+Repeated rows get equal results, and count once where the model is learned.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ class LanguageModel:
     languages: list[str]       # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    min_similarity: float
+    limits: np.ndarray         # least cosine that each centroid accepts
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
@@ -104,21 +106,24 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def nearest_centroids(sample: DataFrame, model: LanguageModel) -> pd.DataFrame:
-    """How many texts of each language are nearest to each centroid."""
+    """How many texts of each language are nearest to each centroid, and the cosine that all but 1 % reach."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_rows=BLOCK_TEXTS):
-            nearest = (vectors(gram_counts(block.column("text")), model.idf) @ model.centroids.T).argmax(axis=1)
-            yield pa.RecordBatch.from_pydict({"lang": block.column("lang"), "centroid": pa.array(nearest)})
-    return sample.mapInArrow(emit, "lang string, centroid long").groupBy("lang", "centroid").count().toPandas()
+            cosines = vectors(gram_counts(block.column("text")), model.idf) @ model.centroids.T
+            yield pa.RecordBatch.from_pydict({"lang": block.column("lang"), "centroid": pa.array(cosines.argmax(axis=1)),
+                                              "cosine": pa.array(cosines.max(axis=1).astype(float))})
+    return sample.mapInArrow(emit, "lang string, centroid long, cosine double").groupBy("lang", "centroid") \
+        .agg(F.count("*").alias("count"), F.percentile_approx("cosine", 0.01, 10_000).alias("least")).toPandas()
 
 
 def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
-                  min_similarity: float = 0.06) -> LanguageModel:
+                  min_similarity: float = 0.06, slack: float = 0.7) -> LanguageModel:
     """Learn from ``docs`` (text, lang); rows that lack either are left out.
 
     N-gram statistics cover all of these texts.  The centroids of a language
     are clustered from at most about ``sample`` of its texts, copies counted
-    once; more would not move them.
+    once; more would not move them.  A centroid accepts texts down to ``slack``
+    times the cosine that 99 % of its own sampled texts reach.
     """
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
     n, frequency = document_frequencies(known)
@@ -126,7 +131,7 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     hashes = known.select("lang", F.xxhash64("text").alias("text")).distinct()
     sizes = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, min_similarity)
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(0))
     share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, max(sample, 1) / size)])
     texts = stored(sampled_texts(known, share[F.col("lang")]), "language_sample")
 
@@ -141,7 +146,7 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
         .sort_values("lang", kind="stable")
     model = LanguageModel(found["lang"].tolist(),
                           np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS),
-                          idf, min_similarity)
+                          idf, np.full(len(found), min_similarity))
     near = nearest_centroids(texts, model)
     near["share"] = near["count"] / near.groupby("lang")["count"].transform("sum")
     most = near["share"] > near.groupby("centroid")["share"].transform("sum") / 2
@@ -150,7 +155,8 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     # A language whose texts are all nearest to others' centroids keeps its first.
     first = {lang: k for k, lang in reversed(list(enumerate(model.languages))) if lang not in set(own["lang"])}
     kept = sorted({*own.loc[most[own.index], "centroid"], *best, *first.values()})
-    return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, min_similarity)
+    model.limits[own["centroid"]] = np.maximum(min_similarity, slack * own["least"])
+    return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, model.limits[kept])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,15 +172,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages = np.array([*model.languages, UNKNOWN], object)
         for block in text_blocks(batches, "_text", block_rows=BLOCK_TEXTS):
             best = np.full(len(block), len(model.languages))
-            score = np.zeros(len(block))
+            score, limit = np.zeros(len(block)), np.ones(len(block))
             if model.languages:
                 cosines = vectors(gram_counts(block.column("_text")), model.idf) @ model.centroids.T
                 lettered = block.column("_lettered").to_numpy(zero_copy_only=False)
                 best = np.where(lettered, cosines.argmax(axis=1), best)
                 score = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0.0)
+                limit = np.where(lettered, model.limits[cosines.argmax(axis=1)], 1.0)
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in columns), pa.array(languages[best], pa.string()),
-                 pa.array(score.astype(float)), pa.array(score < model.min_similarity)],
+                 pa.array(score.astype(float)), pa.array(score < limit)],
                 names=[*columns, "lang_pred", "score", "rejected"])
 
     schema = docs.schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")

@@ -3,8 +3,9 @@
 A fixed-depth tree sorts lines by their number of words, which spaces separate,
 and then by their leading words; words with a digit are variable fields and read as ``<*>``.  In
 a leaf that enough documents share, a word stays constant if enough lines have
-it in that place, and is a variable field otherwise.  The constants of a line,
-with their places, are its template.  A template of mostly constants that
+it in that place, unless the place takes several words in lines that agree in all
+others: such a place is a variable field, however often each of its words occurs.
+The constants of a line, with their places, are its template.  A template of mostly constants that
 occurs in enough documents is boilerplate: its first document keeps it, and
 the others lose the line.  A short line is a template only of itself: all of its
 words are constants, digits too.  Blank lines are left alone.
@@ -67,12 +68,13 @@ def marked(docs: DataFrame, depth: int, min_docs: int) -> DataFrame:
 
 
 def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min_docs: int = 10,
-                        min_constant: float = 0.5) -> DataFrame:
+                        min_constant: float = 0.5, min_values: int = 3) -> DataFrame:
     """(row_key, line_no, template, first): lines of recurring templates.
 
     ``docs`` has (row_key, text); ``first`` is the least key of the template.
     Lines of fewer than ``min_words`` words are too short to tell fields from
-    constants, so only equal ones are instances of one template.
+    constants, so only equal ones are instances of one template.  In longer ones,
+    a place that takes ``min_values`` different words is variable.
     """
     head = with_fields(F.substring_index("line", " ", depth))
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
@@ -90,11 +92,20 @@ def find_template_lines(docs: DataFrame, depth: int = 3, min_words: int = 5, min
                            .alias("words"))
                    .withColumn("line", F.xxhash64("words")), "leaf_lines")
     distinct = found.groupBy("leaf", "line").agg(F.count("*").alias("lines"), F.first("words").alias("words"))
-    places = stored(distinct.select("leaf", "line", "lines", F.posexplode("words").alias("place", "word")), "places")
+    # Hashes of all words and their places; without one of them, a hash of the others.
+    whole = F.aggregate(F.transform("words", lambda word, place: F.xxhash64(place, word)), F.lit(0).cast("long"),
+                        lambda total, h: total.bitwiseXOR(h))
+    places = stored(distinct.select("leaf", "line", "lines", (F.size("words") >= min_words).alias("long"),
+                                    whole.alias("whole"), F.posexplode("words").alias("place", "word"))
+                    .withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("place", "word"))).drop("whole"), "places")
+    fields = stored(places.filter("long").groupBy("leaf", "place", "others").agg(F.count("*").alias("values"))
+                    .filter(F.col("values") >= min_values).drop("values"), "variable_places")
     constants = places.groupBy("leaf", "place", "word").agg(F.sum("lines").alias("n")) \
         .filter((F.col("n") >= min_docs) & (F.col("word") != FIELD)).drop("n")
     size = F.count("*")
-    templates = (places.join(constants.withColumn("constant", F.lit(1)), ["leaf", "place", "word"], "left")
+    templates = (places.join(constants.withColumn("common", F.lit(1)), ["leaf", "place", "word"], "left")
+                 .join(fields.withColumn("field", F.lit(True)), ["leaf", "place", "others"], "left")
+                 .withColumn("constant", F.when(F.col("field").isNull() | ~F.col("long"), F.col("common")))
                  .groupBy("leaf", "line")
                  .agg(F.count("constant").alias("n"), size.alias("size"),
                       F.array_sort(F.collect_list(F.struct(

@@ -77,7 +77,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
     """The rows of ``docs`` (doc_id, text, ...) that the mix takes, with ``copies``.
 
     ``levels`` names each level's grouping expression, from the top down.  A
-    document with ``copies`` 2 is used twice.  ``total_tokens`` is the size of
+    document with ``copies`` 2 is used twice; a column of that name is replaced.  ``total_tokens`` is the size of
     the mix in words; by default, that of the corpus.  A leaf's last epoch ends
     before or after the document that crosses its budget, whichever is nearer;
     rows with equal order keys that cross it together are left out.
@@ -85,7 +85,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
     names = [f"_level{k}" for k in range(len(levels))]
     tokens = F.size(word_array(F.col("text"))).cast("long")
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
-    keyed = docs.withColumns({**{n: c.cast("string") for n, c in zip(names, levels.values())}, "_order": order})
+    keyed = docs.drop("copies").withColumns({**{n: c.cast("string") for n, c in zip(names, levels.values())}, "_order": order})
     sizes = stored(keyed.select(*names, "_order", tokens.alias("tokens")), "mix_sizes")
     span = F.shiftright("_order", 64 - RANGES.bit_length() + 1).alias("span")
     ranges = stored(sizes.groupBy(*names, span).agg(F.sum("tokens").alias("tokens")), "mix_ranges")
@@ -115,9 +115,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | No
     stop = (ranked.filter("sum > rest").groupBy(*names)
             .agg(F.min(F.struct("_order", (nearer_after & (F.col("rows") == 1)).alias("included"))).alias("stop")))
     plan = stored(budgets.alias("a").join(stop.alias("b"), same(*names), "left").select("a.*", "stop"), "mix_plan")
-    in_last = F.coalesce((F.col("_order") < F.col("stop._order"))
-                         | ((F.col("_order") == F.col("stop._order")) & F.col("stop.included")),
+    in_last = F.coalesce((F.col("a._order") < F.col("b.stop._order"))
+                         | ((F.col("a._order") == F.col("b.stop._order")) & F.col("b.stop.included")),
                          F.lit(False)).cast("long")
     return (keyed.alias("a").join(plan.alias("b"), same(*names))
-            .select("a.*", (F.col("whole") + in_last).cast("int").alias("copies"))
+            .select("a.*", (F.col("b.whole") + in_last).cast("int").alias("copies"))
             .filter("copies > 0").drop(*names, "_order"))

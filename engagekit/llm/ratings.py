@@ -94,7 +94,8 @@ def fit_ratings(rated: DataFrame, sample: int = 10_000, penalty: float = 1e-5,
     counted once.  With fewer than two grades every text gets the same.
     """
     rated = rated.filter("text is not null and grade is not null").select("text", "grade")
-    sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().collect()}
+    different = rated.select("grade", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["grade"]: r["count"] for r in different.groupBy("grade").count().collect()}
     grades = sorted(sizes)
     if len(grades) < 2:
         return RatingModel(grades or [0], np.zeros(1 << BITS), np.zeros(0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from engagekit.llm.decontamination import contamination
@@ -52,6 +53,33 @@ def test_copies_do_not_shrink_the_sample_of_a_language(spark):
     assert len(model.languages) > 1
 
 
+def test_texts_far_from_all_learned_languages_are_rejected(spark):
+    draw = random.Random(13)
+    rows = [(i, invented_prose(lang, draw), lang) for i in range(200) for lang in SYLLABLES]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs.filter("doc_id < 150"))
+    # Invented prose of other syllables, some of which the learned languages have as well.
+    other = [(" ".join("".join(draw.choices("ska wy the ou ką zki ro pja".split(), k=2)) for _ in range(30)),) for _ in range(50)]
+    assert predict_languages(spark.createDataFrame(other, "text string"), model).filter("rejected").count() >= 45
+    assert predict_languages(docs.filter("doc_id >= 150"), model).filter("rejected").count() == 0
+
+
+def test_copies_do_not_shrink_the_sample_of_ratings(spark):
+    draw = random.Random(14)
+    rows = [(f"{word} {invented_prose('en', draw, 5)}", grade) for word, grade in (("awful", 0), ("fine", 1)) for _ in range(100)]
+    rated = spark.createDataFrame(rows + [("often copied", 1)] * 20_000, "text string, grade int")
+    unseen = spark.createDataFrame([(0, "awful"), (1, "fine")], "doc_id long, text string")
+    got = {r["doc_id"]: r["expected_grade"] for r in predict_ratings(unseen, fit_ratings(rated, sample=300), 1).collect()}
+    assert got[0] < 0.3 and got[1] > 0.7
+
+
+def test_a_mix_can_be_mixed_again(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, 1, 2, 3) for i in range(9)],
+                                 "doc_id long, text string, whole int, stop int, rest int")
+    mixed = mix(docs, {"all": F.lit("all")}, {})
+    assert mix(mixed, {"all": F.lit("all")}, {}).columns == mixed.columns == [*docs.columns, "copies"]
+
+
 def test_ratings_rank_unseen_texts(spark):
     draw = random.Random(2)
     grades = {0: "awful junk", 1: "plain dull", 2: "fine clear"}
@@ -77,6 +105,16 @@ def test_lines_of_a_recurring_template_stay_in_the_first_document(spark):
     assert all(got[i]["text"] == copy for i in range(20, 40))
 
 
+@pytest.mark.parametrize("n", [60, 200, 5_000])
+def test_a_field_of_a_few_values_stays_a_field_in_any_corpus(spark, n):
+    draw = random.Random(12)
+    names = "Ann Bob Cleo Dan Eve".split()
+    rows = [(i, f"{invented_prose('en', draw)}\nThis page was written by {names[i % 5]} for all our readers\n"
+                f"{invented_prose('de', draw, 6)}") for i in range(n)]
+    got = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(map(tuple, got.groupBy("n_dropped").count().collect())) == {0: 1, 1: n - 1}
+
+
 def test_short_lines_recur_only_as_they_are(spark):
     draw = random.Random(7)
     rows = [(i, f"{invented_prose('en', draw)}\n\nAll rights reserved.\nPage {i}\n{invented_prose('fr', draw)}")
