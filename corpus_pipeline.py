@@ -15,13 +15,19 @@ from engagekit.llm.stages import stored
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus has labels for."""
+    """Documents in a language that the corpus has labels for.
+
+    Null and empty texts and those without a letter go; repeated rows stay.
+    """
     found = predict_languages(docs, fit_languages(docs))
     return found.filter("not rejected").select(docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without recurring lines; one that has no other lines goes."""
+    """Documents without recurring lines; one that has no other lines goes.
+
+    Null and empty texts stay as they are; repeated rows lose the same lines.
+    """
     found = drop_template_lines(docs)
     return found.filter("n_dropped = 0 or trim(text) != ''") \
         .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -40,22 +46,31 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     """
     keyed = with_key(docs)
     groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    first = stored(groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count(), "group_firsts")
-    once = keyed.join(first.filter("count = 1"), "_key", "left_semi")
-    repeated = keyed.join(first.filter("count > 1"), "_key", "left_semi").dropDuplicates(["_key", "text"])
-    return once.unionByName(repeated).select(docs.columns)
+    firsts = F.count_if(F.col("doc_id") == F.col("component_id"))
+    # Those that go and those that repeat are few, so texts are joined with small tables.
+    others = stored(groups.groupBy(F.col("doc_id").alias("_key")).agg(firsts.alias("firsts")).filter("firsts != 1"),
+                    "group_others")
+    once = keyed.join(others, "_key", "left_anti")
+    repeated = others.filter("firsts > 1")
+    if repeated.isEmpty():
+        return once.select(docs.columns)
+    return once.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key", "text"])).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage.
+
+    Null and empty texts stay; rows that repeat an id go if one of them holds a passage.
+    """
     keyed = with_key(docs)
     found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct()
+    # Stored, so that the planner knows how few they are and needn't shuffle the texts.
+    leaks = stored(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct(), "leaks")
     return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of the mix, with how often each is used."""
+    """Documents of the mix, with how often each is used.  Texts without words are never used."""
     return mix(docs, mix_levels(), MIX_WEIGHTS)
 
 
