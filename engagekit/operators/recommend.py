@@ -61,6 +61,34 @@ def rank_unplayed(combined: DataFrame, model: AdditiveModel, user: str = "userid
             .select(user, item, "predicted", "rank"))
 
 
+def list_hits(owned: DataFrame, wanted: DataFrame, scores: DataFrame, k: int = 10, user: str = "userid",
+              item: str = "name", materialize=None) -> DataFrame:
+    """How many ``wanted`` (user, item) pairs are among each user's first ``k`` items not in ``owned``.
+
+    ``scores`` has (item, score) for all items that can be listed; items are in the
+    order of score, descending, then item.  One row: users, wanted, listed, hits,
+    precision and recall.  No lists are built: an item's place on a user's list is
+    its place in the common order less the user's own items before it.  All of
+    ``owned`` must have a score, and each wanted pair's user must own something.
+    """
+    keep = materialize or (lambda df, _label: df)
+    ranked = keep(rank_by_score(scores.select(item, F.col("score").cast("double").alias("score")), "score", item, "_place"),
+                  "ranked_items").select(item, "_place")
+    wanted = keep(wanted.select(user, item).distinct(), "wanted_items")
+    placed = (owned.select(user, item).distinct().join(wanted.select(user).distinct(), user, "left_semi")
+              .withColumn("_own", F.lit(1)).unionAll(wanted.withColumn("_own", F.lit(0))).join(ranked, item))
+    own_before = F.sum("_own").over(Window.partitionBy(user).orderBy("_place"))
+    per_user = (placed.withColumn("_hit", (F.col("_own") == 0) & (F.col("_place") - own_before <= k))
+                .groupBy(user).agg(F.count_if("_hit").alias("hits"), F.sum("_own").alias("_owned")))
+    totals = per_user.crossJoin(F.broadcast(ranked.agg(F.count(F.lit(1)).alias("_items")))).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.coalesce(F.sum(F.least(F.lit(k), F.col("_items") - F.col("_owned"))), F.lit(0)).alias("listed"),
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"))
+    return (totals.crossJoin(F.broadcast(wanted.agg(F.count(F.lit(1)).alias("wanted"))))
+            .select("users", "wanted", "listed", "hits", F.try_divide("hits", "listed").alias("precision"),
+                    F.try_divide("hits", "wanted").alias("recall")))
+
+
 def top_unowned(owned: DataFrame, items: DataFrame, users: DataFrame, mu: float,
                 k: int = 10, user: str = "userid", item: str = "name",
                 materialize=None) -> DataFrame:

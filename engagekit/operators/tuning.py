@@ -11,17 +11,17 @@ with a missing effect counting 0.  ``S``, ``n`` and ``mu`` do not depend on
 are computed in a single grouped aggregate with one sum column per penalty:
 it keeps Spark's map-side partial aggregation (a heavy user is reduced in
 every task before the shuffle) and shuffles one row per user and task, not
-one per user and penalty.  Scoring pairs every scored row with every
-penalty and sums squared errors per penalty; the partial aggregate reduces
-that to one row per task and penalty before the shuffle.  Grids longer than
-``chunk`` penalties are processed in chunks to keep generated code small.
+one per user and penalty.  Scoring works the same way, with one sum of squared
+errors per penalty, so every scored row is read once and each task hands on one
+row.  Grids longer than ``chunk`` penalties are processed in chunks to keep
+generated code small.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.operators.models import AdditiveModel, mean_of
@@ -38,64 +38,57 @@ def _chunks(seq, size):
         yield seq[i:i + size]
 
 
-def item_sums(fit_rows: DataFrame, target: str, item: str, mu: float) -> DataFrame:
-    """Per item: S = sum(y - mu) and n = rows."""
-    return (fit_rows.groupBy(item)
-            .agg(F.sum(F.col(target) - F.lit(mu)).alias("_S"),
-                 F.count(F.lit(1)).alias("_n")))
-
-
 def sweep(fit_rows: DataFrame, scored_rows: DataFrame, lambdas=None, target: str = "hours_played",
           item: str = "name", user: str = "userid", mu: float | None = None,
-          chunk: int = 72, materialize=None) -> DataFrame:
+          chunk: int = 72, materialize=None, within: str | None = None) -> DataFrame:
     """RMSE of the regularised item-then-user model for every penalty.
 
     Returns one row per penalty: ``lambda`` (int or long when the grid is
-    whole numbers, else double) and ``rmse``.
+    whole numbers, else double) and ``rmse``.  With ``within``, each value of that
+    column has a model and a curve of its own, all around the same ``mu``.
     """
     keep = materialize or _identity
+    groups = [within] if within else []
     grid = list(DEFAULT_GRID if lambdas is None else lambdas)
     mu_value = mean_of(fit_rows, target) if mu is None else float(mu)
-    items = keep(item_sums(fit_rows, target, item, mu_value), "sweep_items")
-    fit_j = (fit_rows.select(user, item, target)
-             .join(items, fit_rows[item].eqNullSafe(items[item]), "inner")
-             .select(F.col(user), (F.col(target) - F.lit(mu_value)).alias("_r"), "_S", "_n"))
+    own_target = F.col(target) - F.lit(mu_value)
+    items = keep(fit_rows.groupBy(*groups, F.col(item).alias("_item"))
+                 .agg(F.sum(own_target).alias("_S"), F.count(F.lit(1)).alias("_n")), "sweep_items")
+
+    def with_item(rows: DataFrame, how: str) -> DataFrame:
+        same = F.col(f"a.{item}").eqNullSafe(F.col("b._item"))
+        for c in groups:
+            same = same & (F.col(f"a.{c}") == F.col(f"b.{c}"))
+        return rows.alias("a").join(items.alias("b"), same, how).select(
+            *[f"a.{c}" for c in (*groups, user)], own_target.alias("_r"), "_S", "_n")
+
     # Only users that are scored need a user effect.
-    scored_users = scored_rows.select(user).distinct()
-    fit_j = fit_j.join(scored_users, user, "left_semi")
-    scored = (scored_rows.select(user, item, target)
-              .join(items, scored_rows[item].eqNullSafe(items[item]), "left")
-              .select(user, target, "_S", "_n"))
+    fitted = with_item(fit_rows.select(*groups, user, item, target), "inner") \
+        .join(scored_rows.select(*groups, user).distinct(), [*groups, user], "left_semi")
+    scored = with_item(scored_rows.select(*groups, user, item, target), "left")
     whole = all(float(x).is_integer() for x in grid)
     lam_type = ("int" if max(grid) < 1 << 31 else "long") if whole else "double"
+
+    def item_effect(lam: float) -> Column:
+        return F.col("_S") / (F.col("_n") + F.lit(float(lam)))
+
     results = []
     for part in _chunks(grid, chunk):
-        user_aggs = [F.count(F.lit(1)).alias("_c"), F.sum("_r").alias("_R")]
-        user_aggs += [F.sum(F.col("_S") / (F.col("_n") + F.lit(float(lam)))).alias(f"_t{k}")
-                      for k, lam in enumerate(part)]
-        per_user = fit_j.groupBy(user).agg(*user_aggs)
-        per_user = per_user.select(user, F.array(*[
-            ((F.col("_R") - F.col(f"_t{k}")) / (F.col("_c") + F.lit(float(lam))))
-            for k, lam in enumerate(part)]).alias("_bu"))
-        per_user = keep(per_user, "sweep_users")
-        # One row per scored row and penalty, summed per penalty inside each
-        # task before the shuffle, so only a row per task and penalty moves.
-        grid_arr = F.array(*[F.lit(float(lam)) for lam in part])
-        exploded = (scored.join(per_user, user, "left")
-                    .select(target, "_S", "_n", "_bu",
-                            F.posexplode(grid_arr).alias("_k", "_lam")))
-        bi = F.coalesce(F.col("_S") / (F.col("_n") + F.col("_lam")), F.lit(0.0))
-        bu = F.coalesce(F.get(F.col("_bu"), F.col("_k")), F.lit(0.0))
-        err = F.col(target) - (F.lit(mu_value) + bi + bu)
-        curve = (exploded.groupBy("_k", "_lam")
-                 .agg(F.sum(err * err).alias("_e"), F.count(F.lit(1)).alias("_m"))
-                 .select(F.col("_lam").cast(lam_type).alias("lambda"),
-                         F.sqrt(F.col("_e") / F.col("_m")).alias("rmse")))
-        results.append(curve)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        sums = fitted.groupBy(*groups, user).agg(
+            F.count(F.lit(1)).alias("_c"), F.sum("_r").alias("_R"),
+            *[F.sum(item_effect(lam)).alias(f"_t{k}") for k, lam in enumerate(part)])
+        per_user = keep(sums.select(*groups, user, *[
+            ((F.col("_R") - F.col(f"_t{k}")) / (F.col("_c") + F.lit(float(lam)))).alias(f"_bu{k}")
+            for k, lam in enumerate(part)]), "sweep_users")
+        errors = [F.col("_r") - F.coalesce(item_effect(lam), F.lit(0.0)) - F.coalesce(f"_bu{k}", F.lit(0.0))
+                  for k, lam in enumerate(part)]
+        squares = (scored.join(per_user, [*groups, user], "left").groupBy(*groups)
+                   .agg(F.count(F.lit(1)).alias("_m"), *[F.sum(e * e).alias(f"_e{k}") for k, e in enumerate(errors)])
+                   .where("_m > 0"))
+        results.append(squares.select(*groups, F.inline(F.array(*[
+            F.struct(F.lit(lam).cast(lam_type).alias("lambda"), F.sqrt(F.col(f"_e{k}") / F.col("_m")).alias("rmse"))
+            for k, lam in enumerate(part)]))))
+    return reduce(DataFrame.unionByName, results)
 
 
 def best_lambda(curve: DataFrame) -> DataFrame:

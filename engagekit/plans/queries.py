@@ -9,11 +9,11 @@ many jobs in one application computes each stage once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import exact_hours_sum
-from engagekit.operators import dedupe, explore, models, profile, split, tuning
+from engagekit.operators import crossval, dedupe, explore, models, profile, similar, split, tuning
 from engagekit.operators import recommend as rec
 from engagekit.operators import factorisation, unmatched
 from engagekit.plans.pipeline import TARGET, pipeline
@@ -161,6 +161,11 @@ def _one_row(spark: SparkSession, rmse_df: DataFrame, method: str) -> DataFrame:
     return rmse_df.select(F.lit(method).alias("method"), F.col("rmse").cast("double"))
 
 
+def _ordinal() -> Column:
+    """Place of a method in the leaderboard."""
+    return F.array_position(F.array(*map(F.lit, METHODS.values())), F.col("method")).cast("int")
+
+
 def model_mean(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root)
     return _one_row(spark, models.score_constant(p.test(), TARGET, p.train_mean()),
@@ -236,10 +241,17 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     candidates = {METHODS["model_mean"]: (models.AdditiveModel(TARGET, [], 0.0, p.train_mean()), "null")}
     candidates |= {METHODS[name]: (p.additive(keys), "null") for name, keys in MODEL_KEYS.items()}
     candidates[METHODS["model_regularised"]] = (p.regularised(), "zero")
-    ordinal = F.array_position(F.array(*map(F.lit, METHODS.values())), F.col("method")).cast("int")
     return (models.score_together(candidates, p.test())
             .unionByName(final_validation(spark, root).select("method", "rmse"))
-            .select(ordinal.alias("ordinal"), "method", "rmse"))
+            .select(_ordinal().alias("ordinal"), "method", "rmse"))
+
+
+def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of every model's error over ten folds of the rows not held out for validation."""
+    rows = pipeline(spark, root).model_rows().withColumn("fold", crossval.fold_number())
+    chains = {METHODS["model_mean"]: ()} | {METHODS[name]: keys for name, keys in MODEL_KEYS.items()}
+    scores = crossval.cross_validate(rows, chains, METHODS["model_regularised"], TARGET, materialize=materialize)
+    return scores.select(_ordinal().alias("ordinal"), "method", "lambda", "mean_rmse", "sd_rmse")
 
 
 def best_model(spark: SparkSession, root: str) -> DataFrame:
@@ -299,6 +311,27 @@ def recommend_unowned_items(spark: SparkSession, root: str) -> DataFrame:
     return rec.recommend_unowned(p.combined(), p.full_model(), k=10, materialize=materialize)
 
 
+def similar_games(spark: SparkSession, root: str) -> DataFrame:
+    """The ten games that share most players with each game."""
+    played = pipeline(spark, root).combined().where(F.col(TARGET) > 0)
+    return similar.similar_items(played, k=10, materialize=materialize)
+
+
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """How many held-out games that users played are on their lists of ten, by two orders of games."""
+    p = pipeline(spark, root)
+    known = p.model_rows()
+    owned = materialize(known.select("userid", "name").distinct(), "known_pairs")
+    wanted = (p.validation().where(F.col(TARGET) > 0).select("userid", "name").distinct()
+              .join(owned.select("userid").distinct(), "userid", "left_semi").join(owned, ["userid", "name"], "left_anti"))
+    effects = models.fit(known, TARGET, ["name"], lam=p.best_test_lambda(), materialize=materialize).effects[0]
+    orders = {"Predicted hours": effects.select("name", F.round("effect", 6).alias("score")),
+              "Most users": owned.groupBy("name").agg(F.count(F.lit(1)).alias("score"))}
+    first, second = (rec.list_hits(owned, wanted, scores, materialize=materialize)
+                     .select(F.lit(method).alias("method"), "*") for method, scores in orders.items())
+    return first.unionByName(second)
+
+
 def predict_unplayed_games(spark: SparkSession, root: str) -> DataFrame:
     """How long each user would play the games they have but never played, learned from played ones."""
     p = pipeline(spark, root)
