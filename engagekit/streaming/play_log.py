@@ -1,22 +1,37 @@
-"""Deduplicated log and interaction totals over arriving log loads.
+"""The log as a table with one row per event, and hours per player and game, kept current from a stream.
 
-Deliveries land as parquet files in a folder, in any order and any number of
-times.  Each micro-batch is reduced to the earliest load of its events and
-stored under its batch id.  A replayed batch writes the same folder again, so a
-job that was stopped neither loses nor repeats rows.
+Deliveries land as parquet files in a folder, in any order and any number of times.
+The table is dealt into buckets by event.  A micro-batch changes only events that are
+new or that it brings from an earlier load than the table has:
 
-The log table is these batches merged: one row per event, from its earliest
-load over all batches.  No event is ever too late, because nothing is forgotten
-and no state is kept besides the stored rows.
+* ``events/batch=<n>/bucket=<b>``: the buckets with changed events, written anew.  Of
+  each bucket, the last listed version counts, and it holds each event once.
+* ``totals/batch=<n>``: the new totals of the (userid, name) pairs that changed events
+  belong to, from their old totals and the difference that the changes make.
+* ``listed/batch=<n>``: which buckets the batch wrote.  This is written last.
+
+Readers see listed batches only.  A job that was stopped repeats its last batch under
+the same number, from the state before it, and so neither loses nor repeats rows.  No
+event is ever too late.  Consecutive event ids share a bucket, so a usual load touches
+few.  Older versions of buckets stay until a retention job removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+from engagekit.functions.columns import engagement_value
+from engagekit.operators.dedupe import LOG_COLUMNS, dedupe_play_log
+from engagekit.session import discard, materialize
+from engagekit.sources.tables import PLAY_LOG_SCHEMA
 
-from engagekit.operators.dedupe import dedupe_play_log
-from engagekit.operators.prepare import clean_interactions
+# Consecutive event ids that share a bucket.
+EVENT_BLOCK = 10_000
+TOTALS = "userid long, name string, total decimal(38,18), numbers long, records long, batch long"
 
 
 def read_log_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1
@@ -27,20 +42,99 @@ def read_log_stream(spark: SparkSession, landing: str, schema, files_per_trigger
             .parquet(landing))
 
 
-def start_dedupe(log_stream: DataFrame, batches: str, checkpoint: str) -> StreamingQuery:
-    """Store each micro-batch's earliest row per event under ``batches``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        dedupe_play_log(batch).write.mode("overwrite").parquet(f"{batches}/batch={batch_id}")
-
-    return (log_stream.writeStream.foreachBatch(write)
+def start_dedupe(log_stream: DataFrame, table: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
+    """Keep the log and the totals under ``table`` current; ``buckets`` stays the same for its whole life."""
+    return (log_stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, number, table, buckets))
             .option("checkpointLocation", checkpoint).start())
 
 
-def read_log(spark: SparkSession, batches: str) -> DataFrame:
+def apply_batch(batch: DataFrame, number: int, table: str, buckets: int = 64) -> None:
+    """Merge log rows into the table as batch ``number``, on top of the batches before it."""
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(F.floor(F.col("event_id") / EVENT_BLOCK)), F.lit(buckets)).cast("int")
+    new = materialize(dedupe_play_log(batch).withColumn("bucket", bucket), "batch_events")
+    before = _versions(spark, table, number)
+    present = _read_buckets(spark, table, before, [r["bucket"] for r in new.select("bucket").distinct().collect()])
+    old = present.select("event_id", F.struct(*[c for c in LOG_COLUMNS if c != "event_id"]).alias("_old"))
+    changes = materialize(new.join(old, "event_id", "left")
+                          .where(F.col("_old").isNull() | (F.col("loaded_at") < F.col("_old.loaded_at"))), "changed_events")
+    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+    if touched:
+        merged = (_read_buckets(spark, table, before, touched).join(changes.select("event_id"), "event_id", "left_anti")
+                  .select(*LOG_COLUMNS, "bucket").unionByName(changes.drop("_old")))
+        # One task writes a bucket, so that it has one file.
+        merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(f"{table}/events/batch={number}")
+        _changed_totals(changes, _read_totals(spark, table, number)).write.mode("overwrite") \
+            .parquet(f"{table}/totals/batch={number}")
+        spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{table}/listed/batch={number}")
+    discard(changes)
+    discard(new)
+
+
+def read_log(spark: SparkSession, table: str) -> DataFrame:
     """The log so far: one row per event, from its earliest load."""
-    return dedupe_play_log(spark.read.parquet(batches))
+    versions = _versions(spark, table)
+    return _read_buckets(spark, table, versions, list(versions)).select(*LOG_COLUMNS)
 
 
-def read_totals(spark: SparkSession, batches: str) -> DataFrame:
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """Hours played per (userid, name) over the log so far."""
-    return clean_interactions(read_log(spark, batches))
+    return (_read_totals(spark, table).where("records > 0")
+            .select("userid", "name", F.when(F.col("numbers") > 0, F.col("total").cast("double")).alias("hours_played")))
+
+
+def _listed(spark: SparkSession, table: str, before: int | None) -> DataFrame:
+    """(bucket, batch) of the listed batches, all or those before a number."""
+    try:
+        listed = spark.read.schema("bucket int, batch long").parquet(f"{table}/listed")
+    except AnalysisException:                                   # nothing has been listed yet
+        return spark.createDataFrame([], "bucket int, batch long")
+    return listed if before is None else listed.where(F.col("batch") < before)
+
+
+def _versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """The last listed batch of each bucket."""
+    return {r["bucket"]: r["batch"] for r in _listed(spark, table, before).groupBy("bucket")
+            .agg(F.max("batch").alias("batch")).collect()}
+
+
+def _read_buckets(spark: SparkSession, table: str, versions: dict[int, int], buckets: list[int]) -> DataFrame:
+    schema = StructType([*PLAY_LOG_SCHEMA.fields, StructField("bucket", IntegerType())])
+    paths = [f"{table}/events/batch={versions[b]}/bucket={b}" for b in buckets if b in versions]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{table}/events").parquet(*paths)
+
+
+def _read_totals(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The last totals of each pair: userid, name, total, numbers (hours that are numbers) and records."""
+    listed = _listed(spark, table, before).select("batch").distinct()
+    try:
+        totals = spark.read.schema(TOTALS).parquet(f"{table}/totals")
+    except AnalysisException:
+        totals = spark.createDataFrame([], TOTALS)
+    return (totals.join(F.broadcast(listed), "batch", "left_semi").groupBy("userid", "name")
+            .agg(F.max_by(F.struct("total", "numbers", "records"), "batch").alias("_last")).select("userid", "name", "_last.*"))
+
+
+def _changed_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """New totals of the pairs that changed events belong to, or belonged to before."""
+    def part(sign: int, prefix: str) -> Column:
+        value = engagement_value(F.col(f"{prefix}purchase_play"), F.col(f"{prefix}hours"))
+        return F.struct(F.col(f"{prefix}userid").alias("userid"), F.col(f"{prefix}name").alias("name"),
+                        F.lit(sign).cast("long").alias("sign"), value.isNotNull().alias("counts"),
+                        value.try_cast("decimal(38,18)").alias("hours"))
+
+    zero = F.lit(0).cast("decimal(38,18)")
+    differences = (changes.select(F.explode(F.array(part(1, ""), part(-1, "_old."))).alias("e")).select("e.*")
+                   .where("counts and name is not null and userid is not null").groupBy("userid", "name")
+                   .agg(F.coalesce(F.sum(F.when(F.col("sign") > 0, F.col("hours")).otherwise(-F.col("hours"))), zero)
+                        .alias("more"),
+                        F.sum(F.when(F.col("hours").isNotNull(), F.col("sign")).otherwise(0)).alias("more_numbers"),
+                        F.sum("sign").alias("more_records")))
+    return (differences.join(totals, ["userid", "name"], "left").select(
+        "userid", "name", (F.coalesce("total", zero) + F.col("more")).cast("decimal(38,18)").alias("total"),
+        (F.coalesce("numbers", F.lit(0)) + F.col("more_numbers")).alias("numbers"),
+        (F.coalesce("records", F.lit(0)) + F.col("more_records")).alias("records")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import tempfile
 
 import pytest
@@ -77,3 +78,29 @@ def test_streamed_loads_may_arrive_in_any_order(spark):
     assert log == {1: 0, 2: 5, 3: 45}
     totals = play_log.read_totals(spark, f"{out}/batches").collect()
     assert sorted((r["name"], r["hours_played"]) for r in totals) == [("game 1", 1.0), ("game 2", 1.0), ("game 3", 1.0)]
+
+
+def test_each_event_is_stored_once_and_totals_follow_changes(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    start = dt.datetime(2026, 1, 1)
+
+    def apply(number, *rows):
+        """Rows are (event, day of load, user, name, action, hours), made up for the test."""
+        play_log.apply_batch(spark.createDataFrame(
+            [(user, event, name, action, hours, 0, f"f{day}", start + dt.timedelta(day)) for event, day, user, name, action, hours
+             in rows], tables.PLAY_LOG_SCHEMA), number, out, buckets=4)
+        log = play_log.read_log(spark, out)
+        assert log.count() == log.select("event_id").distinct().count()
+        totals = sorted(map(tuple, play_log.read_totals(spark, out).collect()))
+        assert totals == sorted(map(tuple, clean_interactions(log).select("userid", "name", "hours_played").collect()))
+        return totals
+
+    late = (1, 9, 1, "a", "play", 2.5), (30_000, 9, 1, "b", "purchase", 1.0), (2, 9, 2, None, "play", 4.0)
+    assert apply(0, *late) == [(1, "a", 2.5), (1, "b", 0.0)]
+    assert apply(1, *late, late[0]) == [(1, "a", 2.5), (1, "b", 0.0)]
+    assert not os.path.exists(f"{out}/events/batch=1")                         # nothing changed, nothing written
+    earlier = (1, 3, 1, "c", "play", 0.1), (3, 3, 1, "b", "play", 0.2), (4, 3, 5, "b", "play", math.nan)
+    for _ in range(2):                                                         # a stopped job repeats its last batch
+        assert apply(2, *earlier) == [(1, "b", 0.2), (1, "c", 0.1)]
+    assert spark.read.parquet(f"{out}/totals/batch=2").count() == 3            # the pairs of changed events alone
+    assert sorted(b for b in os.listdir(f"{out}/events/batch=2") if b.startswith("bucket")) != []
