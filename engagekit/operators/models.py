@@ -122,18 +122,18 @@ def score(model: AdditiveModel, evaluation: DataFrame, cold_start: str = "null")
     return rmse(model.transform(evaluation.select(*cols), cold_start), model.target)
 
 
-def score_together(candidates: dict[str, tuple[AdditiveModel, str]], evaluation: DataFrame) -> DataFrame:
-    """RMSE of several models (``method``, ``rmse``) in one pass over the evaluation rows.
+def errors_together(candidates: dict[str, tuple[AdditiveModel, str]], evaluation: DataFrame, *others: str) -> DataFrame:
+    """``errors``, one for each of several models, for every evaluation row, and the columns ``others``.
 
     ``candidates`` maps a method's label to its model and ``cold_start``.  Models
     that share an effect table share its lookup.
     """
     target = next(iter(candidates.values()))[0].target
-    keys = dict.fromkeys(key for model, _ in candidates.values() for key in model.keys)
+    keys = dict.fromkeys([*others, *(key for model, _ in candidates.values() for key in model.keys)])
     rows = evaluation.select(target, *keys)
     columns: dict[int, str] = {}
-    scores = []
-    for method, (model, cold_start) in candidates.items():
+    errors = []
+    for model, cold_start in candidates.values():
         prediction = F.lit(model.mu)
         for key, table in zip(model.keys, model.effects):
             if id(table) not in columns:
@@ -141,9 +141,15 @@ def score_together(candidates: dict[str, tuple[AdditiveModel, str]], evaluation:
                 rows = _lookup(rows, table, key, columns[id(table)])
             effect = F.col(columns[id(table)])
             prediction = prediction + (F.coalesce(effect, F.lit(0.0)) if cold_start == "zero" else effect)
-        scores.append(F.struct(F.lit(method).alias("method"),
-                               _root_mean_square(F.col(target) - prediction).alias("rmse")))
-    return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+        errors.append(F.col(target) - prediction)
+    return rows.select(*others, F.array(*errors).alias("errors"))
+
+
+def score_together(candidates: dict[str, tuple[AdditiveModel, str]], evaluation: DataFrame) -> DataFrame:
+    """RMSE of several models (``method``, ``rmse``) in one pass over the evaluation rows."""
+    scores = [F.struct(F.lit(method).alias("method"), _root_mean_square(F.col("errors")[k]).alias("rmse"))
+              for k, method in enumerate(candidates)]
+    return errors_together(candidates, evaluation).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 def with_token_effects(model: AdditiveModel, train: DataFrame, evaluation: DataFrame, column: str,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from engagekit.operators import changes, prepare
+from engagekit.operators import changes, growing, prepare
 from engagekit.plans import queries as q
 from engagekit.plans.pipeline import pipeline, reset_pipelines
 from engagekit.session import materialize
@@ -78,6 +78,16 @@ def read_loads(spark: SparkSession, table: str, log_table: str) -> DataFrame:
     return spark.read.parquet(table).join(F.broadcast(loads), "load", "left_semi").drop("load")
 
 
+def extend_log_profile(rows: DataFrame, load: str, out: str) -> None:
+    """Add the log rows of one load to the profile in ``out``; a repeated load replaces itself."""
+    growing.daily_records(rows).write.mode("overwrite").parquet(f"{out}/load={load}")
+
+
+def read_log_profile(spark: SparkSession, out: str) -> DataFrame:
+    """The profile of all loads so far, up to each day."""
+    return growing.profile_by_day(spark.read.parquet(out))
+
+
 def build_modelling_tables(spark: SparkSession, root: str, out: str) -> None:
     """Write the deduplicated log, cleaned tables, and combined rows with split labels."""
     reset_pipelines()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import exact_hours_sum
 from engagekit.operators import crossval, dedupe, explore, models, profile, similar, split, tuning
 from engagekit.operators import recommend as rec
-from engagekit.operators import factorisation, unmatched
+from engagekit.operators import error_ranges, factorisation, growing, unmatched
 from engagekit.plans.pipeline import TARGET, pipeline
 from engagekit.session import materialize
 from engagekit.sources import deliveries
@@ -106,6 +106,14 @@ def match_log_names(spark: SparkSession, root: str) -> DataFrame:
     return unmatched.unmatched_names(p.interactions(), p.catalogue())
 
 
+def misspelt_log_names(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue names spelt nearly like the log names that the catalogue join loses."""
+    p = pipeline(spark, root)
+    catalogue = p.catalogue().select("name")
+    lost = p.interactions().select("name").distinct().join(catalogue.where("name is not null"), "name", "left_anti")
+    return unmatched.near_names(lost, catalogue, materialize)
+
+
 def refresh_combined(spark: SparkSession, root: str) -> DataFrame:
     """The combined table rebuilt from the deduplicated log and merged catalogue."""
     from engagekit.operators import changes
@@ -235,17 +243,33 @@ def final_validation(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(lam).cast("int").alias("lambda"), F.col("rmse"))
 
 
-def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Every model's error in one ordered table; the test rows are read once for all models."""
+def _test_candidates(spark: SparkSession, root: str) -> dict[str, tuple[models.AdditiveModel, str]]:
+    """The models that are scored on the test rows, by method, with how they treat missing effects."""
     p = pipeline(spark, root)
     candidates = {METHODS["model_mean"]: (models.AdditiveModel(TARGET, [], 0.0, p.train_mean()), "null")}
     candidates |= {METHODS[name]: (p.additive(keys), "null") for name, keys in MODEL_KEYS.items()}
-    candidates[METHODS["model_regularised"]] = (p.regularised(), "zero")
-    return (models.score_together(candidates, p.test())
+    return candidates | {METHODS["model_regularised"]: (p.regularised(), "zero")}
+
+
+def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every model's error in one ordered table; the test rows are read once for all models."""
+    return (models.score_together(_test_candidates(spark, root), pipeline(spark, root).test())
             .unionByName(final_validation(spark, root).select("method", "rmse"))
             .select(_ordinal().alias("ordinal"), "method", "rmse"))
 
 
+def leaderboard_error_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """How far chance could move each model's test error, and its distance to the best one."""
+    candidates, test = _test_candidates(spark, root), pipeline(spark, root).test()
+    scores = materialize(models.score_together(candidates, test), "test_scores")
+    best = scores.where("rmse is not null").orderBy("rmse", _ordinal()).first()
+    resampled = materialize(error_ranges.resampled_errors(
+        models.errors_together(candidates, test, "userid", "appid"), list(candidates)), "resampled_errors")
+    ranges = error_ranges.error_ranges(resampled, best["method"] if best else None)
+    known = [F.when(F.col("rmse").isNotNull(), F.col(c)).alias(c) for c in ("low", "high", "behind_low", "behind_high")]
+    return scores.join(ranges, "method", "left").select(_ordinal().alias("ordinal"), "method", "rmse", *known)
+
+
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of every model's error over ten folds of the rows not held out for validation."""
     rows = pipeline(spark, root).model_rows().withColumn("fold", crossval.fold_number())
@@ -420,6 +444,11 @@ def approx_target_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_quantiles(pipeline(spark, root).combined(), TARGET)
 
 
+def growing_log_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of the delivered log as of each day, merged from one record per day."""
+    return growing.profile_by_day(materialize(growing.daily_records(pipeline(spark, root).play_log()), "daily_records"))
+
+
 def catalogue_preview(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
     """The n catalogue rows with the smallest appid (a top-k, planned as one)."""
     return pipeline(spark, root).catalogue().orderBy("appid").limit(n).select(*CATALOGUE_COLUMNS)
