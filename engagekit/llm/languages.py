@@ -7,8 +7,11 @@ so that different kinds of text in one language don't blur into a single mean.
 A centroid that attracts a larger share of another language's texts than of its
 own comes from wrong labels and is left out, but each language keeps its best.  The
 language of the centroid with the largest cosine wins.  A text is rejected if it is much farther from that centroid than nearly all
-texts that the centroid stands for: each centroid has a limit of its own, learned
-from its sample, and none is below ``min_similarity``.
+texts that the centroid stands for.  Its limit is learned from its own sample, and is
+no stricter than that of its whole language: a centroid of very similar texts would
+else turn away all others.  Short texts have few n-grams and so a low cosine even in
+their own language; their limit falls with the root of the number of different
+n-grams.  No limit is below ``min_similarity``.
 
 Null texts and texts without a letter are ``und``, with score 0, and rejected.
 Repeated rows get equal results, and count once where the model is learned.
@@ -32,6 +35,8 @@ UNKNOWN = "und"
 PLAIN = np.where(LETTERS_AND_DIGITS & (np.arange(256) > 0x39), np.arange(256), 0x20).astype(np.uint8)
 DIMENSIONS = 4096
 GRAMS = (2, 3)
+# Different n-grams from which on a text is long enough for the full limit.
+ENOUGH_GRAMS = 200
 # Texts whose vectors a task holds at a time.
 BLOCK_TEXTS = 1_000
 
@@ -42,6 +47,7 @@ class LanguageModel:
     centroids: np.ndarray
     idf: np.ndarray
     limits: np.ndarray         # least cosine that each centroid accepts
+    min_similarity: float
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
@@ -106,13 +112,16 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def nearest_centroids(sample: DataFrame, model: LanguageModel) -> pd.DataFrame:
-    """How many texts of each language are nearest to each centroid, and the cosine that all but 1 % reach."""
+    """How many texts of each language are nearest to each centroid, and the cosine that all but 1 % reach.
+
+    Rows without a centroid stand for the whole language.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_rows=BLOCK_TEXTS):
             cosines = vectors(gram_counts(block.column("text")), model.idf) @ model.centroids.T
             yield pa.RecordBatch.from_pydict({"lang": block.column("lang"), "centroid": pa.array(cosines.argmax(axis=1)),
                                               "cosine": pa.array(cosines.max(axis=1).astype(float))})
-    return sample.mapInArrow(emit, "lang string, centroid long, cosine double").groupBy("lang", "centroid") \
+    return sample.mapInArrow(emit, "lang string, centroid long, cosine double").rollup("lang", "centroid") \
         .agg(F.count("*").alias("count"), F.percentile_approx("cosine", 0.01, 10_000).alias("least")).toPandas()
 
 
@@ -131,7 +140,7 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     hashes = known.select("lang", F.xxhash64("text").alias("text")).distinct()
     sizes = {r["lang"]: r["count"] for r in hashes.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(0))
+        return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), idf, np.zeros(0), min_similarity)
     share = F.create_map(*[F.lit(v) for lang, size in sizes.items() for v in (lang, max(sample, 1) / size)])
     texts = stored(sampled_texts(known, share[F.col("lang")]), "language_sample")
 
@@ -146,8 +155,10 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
         .sort_values("lang", kind="stable")
     model = LanguageModel(found["lang"].tolist(),
                           np.array(found["centroid"].tolist(), np.float32).reshape(-1, DIMENSIONS),
-                          idf, np.full(len(found), min_similarity))
-    near = nearest_centroids(texts, model)
+                          idf, np.full(len(found), min_similarity), min_similarity)
+    near = nearest_centroids(texts, model).dropna(subset="lang")
+    usual = near[near["centroid"].isna()].set_index("lang")["least"]
+    near = near.dropna(subset="centroid").astype({"centroid": int})
     near["share"] = near["count"] / near.groupby("lang")["count"].transform("sum")
     most = near["share"] > near.groupby("centroid")["share"].transform("sum") / 2
     own = near[near["lang"] == near["centroid"].map(lambda k: model.languages[k])]
@@ -155,8 +166,8 @@ def fit_languages(docs: DataFrame, sample: int = 1_500, clusters: int = 6,
     # A language whose texts are all nearest to others' centroids keeps its first.
     first = {lang: k for k, lang in reversed(list(enumerate(model.languages))) if lang not in set(own["lang"])}
     kept = sorted({*own.loc[most[own.index], "centroid"], *best, *first.values()})
-    model.limits[own["centroid"]] = np.maximum(min_similarity, slack * own["least"])
-    return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, model.limits[kept])
+    model.limits[own["centroid"]] = np.maximum(min_similarity, slack * np.minimum(own["least"], own["lang"].map(usual)))
+    return LanguageModel([model.languages[k] for k in kept], model.centroids[kept], idf, model.limits[kept], min_similarity)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -174,11 +185,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best = np.full(len(block), len(model.languages))
             score, limit = np.zeros(len(block)), np.ones(len(block))
             if model.languages:
-                cosines = vectors(gram_counts(block.column("_text")), model.idf) @ model.centroids.T
+                counts = gram_counts(block.column("_text"))
+                cosines = vectors(counts, model.idf) @ model.centroids.T
+                enough = np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / ENOUGH_GRAMS))
                 lettered = block.column("_lettered").to_numpy(zero_copy_only=False)
                 best = np.where(lettered, cosines.argmax(axis=1), best)
                 score = np.where(lettered, cosines.max(axis=1).clip(0, 1), 0.0)
-                limit = np.where(lettered, model.limits[cosines.argmax(axis=1)], 1.0)
+                limit = np.where(lettered, np.maximum(model.min_similarity, enough * model.limits[cosines.argmax(axis=1)]), 1.0)
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in columns), pa.array(languages[best], pa.string()),
                  pa.array(score.astype(float)), pa.array(score < limit)],
