@@ -13,9 +13,10 @@ A hold-out over rows with salt ``s`` works in four steps:
 Step 4 is an exact rank per stratum, which a plain window would compute in
 one task per stratum.  Instead rows are bucketed by the leading hex digits
 of h, which follow the sort order; the buckets are counted, running offsets
-over the small (stratum, bucket) table say which buckets are wholly in or
-out, and only the one bucket per stratum that straddles the cut is ranked.
-The result does not depend on row order or partitioning.
+over the small (stratum, bucket) table say which bucket holds the last row to
+take, and only that bucket's keys are ranked.  All rows are then labelled in
+one pass, by comparing them with their stratum's last row.  The result does not
+depend on row order or partitioning.
 """
 
 from __future__ import annotations
@@ -53,32 +54,29 @@ def strata(df: DataFrame, target: str) -> F.Column:
 def stratified_holdout(df: DataFrame, target: str = "hours_played", salt: str = "validation",
                        fraction: float = 0.1, seed: int | str = 1, user: str = "userid",
                        item: str = "appid", prefix_digits: int = 3) -> DataFrame:
-    """``df`` with ``stratum`` (int) and ``held_out`` (boolean) columns added."""
+    """``df`` with ``stratum`` (int) and ``held_out`` (boolean) columns added.
+
+    (``user``, ``item``) tells rows apart.
+    """
     h = hold_out_hash(salt, seed, user, item)
-    base = (df.withColumn("stratum", strata(df, target).cast("int"))
-              .withColumn("_h", h)
-              .withColumn("_bucket", F.conv(F.substring("_h", 1, prefix_digits), 16, 10)
-                          .cast("int")))
+    base = df.withColumn("stratum", strata(df, target).cast("int"))
+    keys = (base.select("stratum", h.alias("_h"), user, item)
+            .withColumn("_bucket", F.conv(F.substring("_h", 1, prefix_digits), 16, 10).cast("int")))
     # Small table: at most 4 * 16**prefix_digits rows.
-    counts = base.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    counts = keys.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     ordered = Window.partitionBy("stratum").orderBy("_bucket")
-    offsets = (counts
-               .withColumn("_before", F.sum("_bn").over(ordered) - F.col("_bn"))
-               .withColumn("_stratum_n", F.sum("_bn").over(Window.partitionBy("stratum")))
-               .withColumn("_take", F.ceil(F.col("_stratum_n").cast("double")
-                                           * F.lit(float(fraction))).cast("bigint"))
-               .select("stratum", "_bucket", "_bn", "_before", "_take"))
-    joined = base.join(F.broadcast(offsets), ["stratum", "_bucket"])
-    whole_in = F.col("_before") + F.col("_bn") <= F.col("_take")
-    whole_out = F.col("_before") >= F.col("_take")
-    settled = (joined.where(whole_in | whole_out)
-               .withColumn("held_out", whole_in))
-    straddle = joined.where(~(whole_in | whole_out))
+    take = F.ceil(F.sum("_bn").over(Window.partitionBy("stratum")).cast("double") * F.lit(float(fraction))).cast("bigint")
+    # The bucket that holds the last row to take, and that row's place in it.
+    last_buckets = (counts.withColumn("_before", F.sum("_bn").over(ordered) - F.col("_bn")).withColumn("_take", take)
+                    .where("_before < _take and _take <= _before + _bn")
+                    .select("stratum", "_bucket", (F.col("_take") - F.col("_before")).alias("_place")))
     in_bucket = Window.partitionBy("stratum", "_bucket").orderBy("_h", user, item)
-    ranked = straddle.withColumn(
-        "held_out", F.col("_before") + F.row_number().over(in_bucket) <= F.col("_take"))
-    drop = ["_h", "_bucket", "_bn", "_before", "_take"]
-    return settled.drop(*drop).unionByName(ranked.drop(*drop))
+    last_rows = (keys.join(F.broadcast(last_buckets), ["stratum", "_bucket"])
+                 .withColumn("_n", F.row_number().over(in_bucket)).where("_n = _place")
+                 .select("stratum", F.struct("_h", user, item).alias("_last")))
+    taken = F.struct(h.alias("_h"), F.col(user), F.col(item)) <= F.col("_last")
+    return (base.join(F.broadcast(last_rows), "stratum", "left")
+            .withColumn("held_out", F.coalesce(taken, F.lit(False))).drop("_last"))
 
 
 def train_test_validation_split(combined: DataFrame, target: str = "hours_played",
