@@ -57,8 +57,9 @@ def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = fit_ratings(docs.join(table(spark, folder, "labels").withColumn("grade", grade), "doc_id")
-                        .select("text", "grade"))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    model = fit_ratings(hashed.join(table(spark, folder, "labels").withColumn("grade", grade), "doc_id")
+                        .select("text", "text_hash", "grade"))
     return predict_ratings(docs, model, at_least=2).withColumn("selected", F.col("tail_probability") >= 0.5)
 
 

@@ -93,8 +93,11 @@ def fit_ratings(rated: DataFrame, sample: int = 10_000, penalty: float = 1e-5,
     The model is fitted in one task on at most about ``sample`` rated texts, copies
     counted once.  With fewer than two grades every text gets the same.
     """
-    rated = rated.filter("text is not null and grade is not null").select("text", "grade")
-    different = rated.select("grade", F.xxhash64("text").alias("text")).distinct()
+    rated = rated.filter("text is not null and grade is not null")
+    # Hashes taken before a join that made ``rated`` spare it the texts.
+    digest = F.col("text_hash") if "text_hash" in rated.columns else F.xxhash64("text")
+    different = rated.select("grade", digest.alias("text")).distinct()
+    rated = rated.select("text", "grade")
     sizes = {r["grade"]: r["count"] for r in different.groupBy("grade").count().collect()}
     grades = sorted(sizes)
     if len(grades) < 2:
