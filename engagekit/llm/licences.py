@@ -1,16 +1,22 @@
 """Licences of files, from their own notices or the nearest licensed directory.
 
-A line is compared with the notice of each known licence by the cosine of their
-TF-IDF vectors, with one entry for each distinct word.  The words of the
-notices are weighed by how many texts of the corpus have them; all other words
-weigh as much as the rarest of these.  A file has the licence of its most
-similar line.
-
-Licence texts and the usual headers run over many lines.  They are known by
-sentences that every copy has word for word, however lines are broken and
-whatever comment marks stand between the words.  Titles of licences count only
-in licence files, as other files mention them too.  The first of these
-sentences decides, before any line.
+Passages of a file are compared with templates of known licences by the cosine
+of their TF-IDF vectors, with one entry for each distinct word.  The words of the
+templates are weighed by how many texts of the corpus have them; all other words
+weigh as much as the rarest of these.  Of a file's passages that are similar
+enough to a template, the one that shares most weight with its template decides,
+so that a whole text counts before its opening words.  Passages and templates are of three levels, and a passage is
+compared with templates up to its own level:
+
+1. each line, with notices of one sentence;
+2. the comment lines at the top of a file joined, each paragraph of them, and
+   the whole file, also with licence texts and headers;
+3. licence files and each of their paragraphs, also with titles of licences.
+
+So a text that merely quotes a licence among other words doesn't have it.
+Comment marks and copyright lines are left out.  A passage that speaks of no
+licence, permission or redistribution is no notice.  Where a template names a
+version, the passage must name the same.
 
 A file without a licence takes that of the nearest directory above it that has a
 licence file, found by joining paths.  If that file's licence isn't known, the
@@ -26,7 +32,7 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.llm.stages import stored
@@ -45,155 +51,200 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
-# Sentences of licence texts and headers.
-GNU = "GNU {} as published by the Free Software Foundation"
-GNU_LICENCES = [("GPL", "General Public License", ["2", "3"]), ("LGPL", "Lesser General Public License", ["2.1", "3"]),
-                ("LGPL", "Library General Public License", ["2"]), ("AGPL", "Affero General Public License", ["3"])]
-SENTENCES = {
-    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted", "Permission to use, copy, modify, and distribute this software for any purpose with or "
-            "without fee is hereby granted"],
-    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-} | {f"{short}-{v if '.' in v else v + '.0'}": [
-    f"{GNU.format(name)}{either} version {v} of the License" for either in ("", ", either")]
-    + [f"GNU {name} version {v} as published by the Free Software Foundation",
-       f"GNU {name}, version {v}, as published by the Free Software Foundation"]
-    for short, name, versions in GNU_LICENCES for v in versions}
+
+# Standard licence texts and headers.
+AS_IS = ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+         "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+         "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+         "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+         "DEALINGS IN THE SOFTWARE.")
+MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+       'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+       "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+       "to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+MIT_NOTICE = ("The above copyright notice and this permission notice shall be included in all copies or substantial "
+              "portions of the Software.")
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+       "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+ISC_AS_IS = ('THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+             "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+             "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
+             "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
+             "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
+       "of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+       "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+       "provided with the distribution.")
+ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+               "promote products derived from this software without specific prior written permission.")
+BSD_AS_IS = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+             "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+             "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+             "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+             "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+             "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+             "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+             "POSSIBILITY OF SUCH DAMAGE.")
+APACHE = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+          "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+APACHE_AS_IS = ('Unless required by applicable law or agreed to in writing, software distributed under the License is '
+                'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+                "See the License for the specific language governing permissions and limitations under the License.")
+MPL = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+       "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.")
+GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+       "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+       "version.")
+GNU_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+            "version {} as published by the Free Software Foundation.")
+GNU_AS_IS = ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+             "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. "
+             "You should have received a copy of the GNU {0} along with this program. If not, see "
+             "http://www.gnu.org/licenses/.")
+GNU_LICENCES = {               # name, version and date
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+}
+TEXTS = {
+    "MIT": [MIT[:MIT.index(" (the")], MIT, f"{MIT} {MIT_NOTICE} {AS_IS}"],
+    "ISC": [ISC, f"{ISC} {ISC_AS_IS}"],
+    "BSD-2-Clause": [BSD[:BSD.index(":")], BSD, f"{BSD} {BSD_AS_IS}"],
+    "BSD-3-Clause": [ENDORSEMENT, f"{BSD} {ENDORSEMENT}", f"{BSD} {ENDORSEMENT} {BSD_AS_IS}"],
+    "Apache-2.0": [APACHE, f"{APACHE} {APACHE_AS_IS}"],
+    "MPL-2.0": [MPL],
+} | {key: [GNU.format(*of), GNU_ONLY.format(*of), f"{GNU.format(*of)} {GNU_AS_IS.format(of[0])}"]
+     for key, of in GNU_LICENCES.items()}
 TITLES = {
-    "MIT": ["MIT License"], "ISC": ["ISC License"], "Apache-2.0": ["Apache License Version 2.0"],
+    "MIT": ["MIT License"], "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License Version 2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International"],
-} | {f"{short}-{v if '.' in v else v + '.0'}": [f"GNU {name} Version {v}"]
-     for short, name, versions in GNU_LICENCES for v in versions}
-# The clause that BSD-3-Clause adds to BSD-2-Clause.
-ENDORSEMENT = "endorse or promote products derived from this software without specific prior written permission"
-# Each sentence and title has one of these.
-STEMS = ["licen", "permission", "redistribution", "commons"]
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+} | {key: [f"GNU {name} Version {version}", f"GNU {name} Version {version}, {date}"]
+     for key, (name, version, date) in GNU_LICENCES.items()}
+
+# Parts of words of which each template has one.
+STEMS = ["licen", "permission", "redistribut"]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
+COMMENT_MARK = r"^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)"
 
 
-def terms(line: Column) -> Column:
-    """Distinct lower-case words without the punctuation around them."""
-    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)", " ")
-    return F.array_distinct(word_array(plain))
+def terms(passage: Column) -> Column:
+    """Distinct lower-case words without the punctuation around them.
+
+    A version is one word with what it's a version of: ``version-2``,
+    ``by-sa-4``; a zero after its point doesn't count.
+    """
+    named = F.regexp_replace(F.lower(passage), r"\bv(?:ersion)?\.?\s*(?=[0-9])", "version ")
+    one = F.regexp_replace(named, r"\b(version|(?:by|attribution)(?:-[a-z]+)*)\s+([0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)?",
+                           "$1-$2")
+    return F.array_distinct(word_array(F.regexp_replace(one, r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)", " ")))
 
 
-def notice_vectors(files: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Unit vectors (licence, notice, term, weight), and the weight of each notice word.
+def template_vectors(files: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Unit vectors (licence, template, level, versions, term, weight), and the weight of each template word.
 
-    ``files`` (text) are all texts of the corpus.
+    ``files`` (text) are all texts of the corpus; ``versions`` is how many
+    terms of the template name a version.
     """
     spark = files.sparkSession
-    notices = spark.createDataFrame([(k, i, text) for k, all_of in NOTICES.items() for i, text in enumerate(all_of)],
-                                    "licence string, notice int, text string") \
-        .select("licence", "notice", F.explode(terms(F.col("text"))).alias("term"))
-    words = sorted({r["term"] for r in notices.collect()})
+    rows = [(licence, f"{level}.{n}", level, text) for level, known in enumerate((NOTICES, TEXTS, TITLES), 1)
+            for licence, all_of in known.items() for n, text in enumerate(all_of)]
+    templates = spark.createDataFrame(rows, "licence string, template string, level int, text string") \
+        .withColumn("terms", terms(F.col("text"))) \
+        .withColumn("versions", F.size(F.filter("terms", names_version))) \
+        .select("licence", "template", "level", "versions", F.explode("terms").alias("term"))
+    words = sorted({r["term"] for r in templates.collect()})
     inside = F.array_intersect(F.split(F.lower("text"), r"[\x00-\x2C\x3A-\x60\x7B-\x7F]+"), F.array(*map(F.lit, words)))
     counted = {r["term"]: r["count"] for r in files.select(F.explode(inside).alias("term"))
                .groupBy("term").count().collect()}
     total = max([1, *counted.values()])
     weights = {w: 1 + math.log((1 + total) / (1 + counted.get(w, 0))) for w in words}
-    table = notices.join(F.broadcast(spark.createDataFrame(list(weights.items()), "term string, idf double")), "term")
-    norms = table.groupBy("licence", "notice").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("norm"))
-    return table.join(F.broadcast(norms), ["licence", "notice"]) \
-        .select("licence", "notice", "term", (F.col("idf") / F.col("norm")).alias("weight")), weights
+    table = templates.join(F.broadcast(spark.createDataFrame(list(weights.items()), "term string, idf double")), "term")
+    norms = table.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("norm"))
+    return table.join(F.broadcast(norms), ["licence", "template"]) \
+        .select("licence", "template", "level", "versions", "term", (F.col("idf") / F.col("norm")).alias("weight")), weights
 
 
-def telling_words(vectors: DataFrame, min_cosine: float) -> list[str]:
-    """Words of which a line must have one to reach ``min_cosine`` with any notice.
+def names_version(term: Column) -> Column:
+    return term.rlike(r"^(version|by|attribution)(-[a-z]+)*-[0-9]")
 
-    The cosine is at most the length of the notice's part that the line has.
-    So a notice's heaviest words are taken until those left are too light.
-    """
-    heaviest = Window.partitionBy("licence", "notice").orderBy(F.desc("weight"), "term")
-    left = F.sum(F.col("weight") ** 2).over(heaviest.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    return [r["term"] for r in vectors.withColumn("left", left).filter(F.col("left") >= min_cosine ** 2)
-            .select("term").distinct().collect()]
 
+def top_comment(lines: Column) -> Column:
+    """The comment lines, and blank ones between them, with which a file begins."""
+    other = F.transform(lines, lambda line: ~line.rlike(COMMENT_MARK + r"|^\s*$"))
+    end = F.array_position(other, True)
+    return F.slice(lines, 1, F.when(end == 0, F.size(lines)).otherwise(end - 1).cast("int"))
 
-def notices_of_files(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
-    """(file, licence, cosine): the best notice of each file that has one.
 
-    ``files`` has (file, text).
-    """
-    vectors, weights = notice_vectors(files)
-    telling = telling_words(vectors, min_cosine)
+def passages(files: DataFrame) -> DataFrame:
+    """(file, level, passage): all passages of ``files`` (file, path, text) that may be notices."""
+    def speaks(text: str | Column) -> Column:
+        return reduce(or_, (F.contains(F.lower(text), F.lit(stem)) for stem in STEMS))
 
-    def tells(text: str) -> Column:
-        return reduce(or_, (F.contains(F.lower(text), F.lit(w)) for w in telling))
+    def bare(lines: Column) -> Column:
+        owned = F.filter(lines, lambda line: ~line.rlike(r"(?i)^\W*(copyright|\(c\)|©)\W*(\(c\)|©|[0-9]|$)"))
+        return F.array_join(F.transform(owned, lambda line: F.regexp_replace(line, COMMENT_MARK, "")), "\n")
 
-    known = F.array(*map(F.lit, weights))
-    idf = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
-    lines = stored(files.filter(tells("text")).select("file", F.explode(F.split("text", "\n")).alias("line"))
-                   .filter(tells("line")).select("file", terms(F.col("line")).alias("terms"))
-                   .withColumn("known", F.array_sort(F.array_intersect("terms", known))), "notice_lines")
-    inside = F.aggregate("known", F.lit(0.0), lambda total, t: total + idf[t] * idf[t])
-    others = (F.size("terms") - F.size("known")) * max(weights.values()) ** 2
-    likely = lines.select("file", "known", F.sqrt(inside + others).alias("norm"), F.sqrt(inside).alias("inside")) \
-        .filter(F.col("inside") >= min_cosine * F.col("norm")).select("file", "known", "norm").distinct()
-    cosines = (likely.select("known", "norm").distinct()
-               .select("known", "norm", F.explode("known").alias("term"))
-               .join(F.broadcast(vectors), "term")
-               .groupBy("known", "norm", "licence", "notice")
-               .agg((F.sum(F.col("weight") * idf[F.col("term")]) / F.first("norm")).alias("cosine"))
-               .filter(F.col("cosine") >= min_cosine))
-    return likely.join(cosines, ["known", "norm"]).groupBy("file") \
-        .agg(F.max(F.struct("cosine", "licence")).alias("best")).select("file", "best.licence", "best.cosine")
+    def parts(text: Column) -> Column:
+        return F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"))
 
+    likely = files.filter(speaks("text")).withColumn("lines", F.split("text", "\n")) \
+        .withColumn("level", F.when(F.col("path").rlike(LICENCE_FILE), 3).otherwise(2))
+    joined = F.when(F.col("level") == 3, parts(bare(F.col("lines")))) \
+        .otherwise(F.concat(F.array(bare(F.col("lines"))), parts(bare(top_comment(F.col("lines"))))))
 
-def plain_words(text: Column) -> Column:
-    """Lower-case words with one space around each; dots stay inside of numbers."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![0-9]))+", " "), F.lit(" "))
+    def leveled(level: Column, texts: Column) -> Column:
+        return F.transform(F.filter(texts, speaks), lambda text: F.struct(level.alias("level"), text.alias("passage")))
 
+    return likely.select("file", F.explode(F.concat(leveled(F.lit(1), F.col("lines")), leveled(F.col("level"), joined)))
+                         .alias("p")).select("file", "p.*")
 
-def stated_licences(files: DataFrame) -> DataFrame:
-    """(file, licence): the licence whose text or header each file has, if any.
+
+def notices_of_files(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
+    """(file, licence, cosine): the licence of each file that has a notice.
 
     ``files`` has (file, path, text).
     """
-    spark = files.sparkSession
-    phrases = spark.createDataFrame(
-        [(k, text, title) for title, known in ((False, SENTENCES), (True, TITLES)) for k, all_of in known.items()
-         for text in all_of] + [("", ENDORSEMENT, False)], "licence string, text string, title boolean") \
-        .select("licence", "title", F.concat(F.lit(" "), F.btrim(plain_words(F.col("text"))), F.lit(" "))
-                .alias("phrase")).collect()
-    endorsement = next(r["phrase"] for r in phrases if not r["licence"])
-    in_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-
-    def place(phrase: str, title: bool) -> Column:
-        at = F.instr("words", F.lit(phrase))
-        return F.when((at > 0) & in_licence_file if title else at > 0, at)
-
-    found = F.array_min(F.array_compact(F.array(*[
-        F.when(place(r["phrase"], r["title"]).isNotNull(),
-               F.struct(place(r["phrase"], r["title"]).alias("place"), F.lit(r["licence"]).alias("licence")))
-        for r in phrases if r["licence"]])))["licence"]
-    stems = reduce(or_, (F.contains(F.lower("text"), F.lit(stem)) for stem in STEMS))
-    return (files.filter(stems).select("file", "path", plain_words(F.col("text")).alias("words"))
-            .select("file", F.when((found == "BSD-2-Clause") & F.contains("words", F.lit(endorsement)), "BSD-3-Clause")
-                    .otherwise(found).alias("licence"))
-            .filter("licence is not null").distinct())
+    vectors, weights = template_vectors(files)
+    known = F.array(*map(F.lit, weights))
+    idf = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
+    found = stored(passages(files).select("file", "level", terms(F.col("passage")).alias("terms"))
+                   .select("file", "level", F.size("terms").alias("n_terms"),
+                           F.array_sort(F.array_intersect("terms", known)).alias("known")), "notice_passages")
+    inside = F.aggregate("known", F.lit(0.0), lambda total, t: total + idf[t] * idf[t])
+    others = (F.col("n_terms") - F.size("known")) * max(weights.values()) ** 2
+    likely = found.withColumn("inside", F.sqrt(inside)).withColumn("norm", F.sqrt(inside + others)) \
+        .filter(F.col("inside") >= min_cosine * F.col("norm")) \
+        .select("file", F.col("level").alias("up_to"), "known", "norm").distinct()
+    passage = ["up_to", "known", "norm"]
+    cosines = (likely.select(*passage).distinct().select(*passage, F.explode("known").alias("term"))
+               .join(F.broadcast(vectors), "term").filter("level <= up_to")
+               .groupBy(*passage, "licence", "template")
+               .agg((F.sum(F.col("weight") * idf[F.col("term")]) / F.first("norm")).alias("cosine"),
+                    (F.count_if(names_version(F.col("term"))) == F.first("versions")).alias("same_version"))
+               .filter(F.col("same_version") & (F.col("cosine") >= min_cosine))
+               .groupBy(*passage).agg(F.max(F.struct((F.col("cosine") * F.col("norm")).alias("shared"), "cosine", "licence"))
+                                      .alias("best")))
+    return likely.join(cosines, passage).groupBy("file").agg(F.max("best").alias("best")) \
+        .select("file", "best.licence", "best.cosine")
 
 
 def scan_licences(files: DataFrame, min_cosine: float = 0.8) -> DataFrame:
     """Every row of ``files`` (doc_id, path, text) with its licence.
 
-    Returns doc_id, path, licence, cosine (1 for a licence text or header, null
-    if inherited) and found_in:
-    the path of the file that states the licence.
+    Returns doc_id, path, licence, cosine (null if inherited) and found_in: the
+    path of the file that states the licence.
     """
     files = files.select("doc_id", "path", F.col("text").cast("string").alias("text")) \
         .withColumn("file", F.xxhash64("path", "text"))
-    stated = stated_licences(files).withColumn("cosine", F.lit(1.0))
-    own = stored(notices_of_files(files.select("file", "text"), min_cosine).withColumn("stated", F.lit(False))
-                 .unionByName(stated.withColumn("stated", F.lit(True)))
-                 .groupBy("file").agg(F.max(F.struct("stated", "cosine", "licence")).alias("best"))
-                 .select("file", "best.licence", "best.cosine"), "notices")
+    own = stored(notices_of_files(files.select("file", "path", "text"), min_cosine), "notices")
     known = stored(files.drop("text").join(own, "file", "left"), "own_licences")
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     licensed = stored(known.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(directory.alias("directory"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from engagekit.llm.decontamination import contamination
 from engagekit.llm.languages import fit_languages, predict_languages
-from engagekit.llm.licences import scan_licences
+from engagekit.llm.licences import AS_IS, BSD, BSD_AS_IS, MIT, MIT_NOTICE, scan_licences
 from engagekit.llm.line_templates import drop_template_lines
 from engagekit.llm.mixing import mix
 from engagekit.llm.ratings import fit_ratings, predict_ratings
@@ -174,6 +174,19 @@ def test_licence_texts_and_wrapped_headers_are_known(spark):
         "p/h/LICENSE": "MIT"}
 
 
+def test_changed_words_keep_a_licence_and_quotes_give_none(spark):
+    mit = f"{MIT}\n\n{MIT_NOTICE}\n\n{AS_IS}"
+    essay = " ".join(f"thought{i} about{i} sharing{i} code{i}" for i in range(40))
+    files = {"a/LICENSE": "Copyright (c) 2020 Some One\n\n" + mit.replace("this software", "the software"),
+             "b/LICENSE": f"{BSD}\n{BSD_AS_IS}".replace("with or without modification", "with or without changes"),
+             "c/essay.txt": f"{essay}\n{mit}\n{essay}", "d/notes.txt": f"{essay}\n\n{MIT}\n\n{essay}",
+             "e/x.c": "".join(f" * {line}\n" for line in mit.split(". ")) + f"int main() {{}}\n{essay}",
+             "f/x.txt": "Licensed under the Apache License, Version 1.1.", "g/x.txt": "Licensed under CC BY-SA 4.0."}
+    assert licences_of(spark, files) == {
+        "a/LICENSE": "MIT", "b/LICENSE": "BSD-2-Clause", "c/essay.txt": None, "d/notes.txt": None, "e/x.c": "MIT",
+        "f/x.txt": None, "g/x.txt": "CC-BY-SA-4.0"}
+
+
 def test_the_root_licence_reaches_all_directories(spark):
     files = {"LICENSE": "Released under the MIT License.", "src/a/x.txt": "text", "y.txt": "text", None: "text"}
     assert licences_of(spark, files) == {"LICENSE": "MIT", "src/a/x.txt": "MIT", "y.txt": "MIT", None: None}
