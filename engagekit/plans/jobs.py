@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from engagekit.operators import changes, growing, prepare
+from engagekit.operators.models import AdditiveModel
 from engagekit.plans import queries as q
-from engagekit.plans.pipeline import pipeline, reset_pipelines
+from engagekit.plans.pipeline import DeliveryPipeline, pipeline, reset_pipelines
 from engagekit.session import materialize
 from engagekit.sources import deliveries
 
@@ -144,13 +145,32 @@ def write_model_outputs(spark: SparkSession, root: str, out: str) -> None:
     reset_pipelines()
     p = pipeline(spark, root)
     _write(q.model_leaderboard(spark, root), f"{out}/model_leaderboard")
-    model = p.regularised()
-    _write(spark.createDataFrame([(float(model.mu), float(model.lam))], "mu double, lambda double"),
-           f"{out}/model/mean")
-    _write(model.effects[0].select("name", "rows", "effect"), f"{out}/model/item_effects")
-    _write(model.effects[1].select("userid", "rows", "effect"), f"{out}/model/user_effects")
+    _write_model(p.regularised(), f"{out}/model")
+    _write_model(q.joint_model(p), f"{out}/joint_model")
     _write(q.predict_hours(spark, root), f"{out}/predictions")
     _write(q.recommend_unowned_items(spark, root), f"{out}/recommendations")
+    _write(q.recommend_unowned_items_by_genre(spark, root), f"{out}/recommendations_by_genre")
+
+
+def _write_model(model: AdditiveModel, out: str) -> None:
+    spark = model.effects[0].sparkSession
+    _write(spark.createDataFrame([(float(model.mu), float(model.lam))], "mu double, lambda double"), f"{out}/mean")
+    _write(model.effects[0].select("name", "rows", "effect"), f"{out}/item_effects")
+    _write(model.effects[1].select("userid", "rows", "effect"), f"{out}/user_effects")
+
+
+def analyse_deliveries(spark: SparkSession, root: str, out: str) -> None:
+    """Run the whole analysis on delivered text files.
+
+    Writes rejected lines of both kinds, the combined table with its split
+    labels, and the error of every model.
+    """
+    reset_pipelines()
+    p = pipeline(spark, root, DeliveryPipeline)
+    _write(deliveries.log_delivery_rejects(p.log_lines()), f"{out}/log_quarantine")
+    _write(deliveries.catalogue_export_rejects(p.catalogue_lines()), f"{out}/catalogue_quarantine")
+    _write(p.split(), f"{out}/split_labels")
+    _write(q.analyse_delivered_files(spark, root), f"{out}/model_errors")
 
 
 def read_model_predictions(spark: SparkSession, out: str, rows: DataFrame) -> DataFrame:

@@ -21,20 +21,21 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import dedupe, models, prepare, split, tuning
 from engagekit.session import materialize
-from engagekit.sources import tables
+from engagekit.sources import deliveries, tables
 
 TARGET = "hours_played"
 
-_pipelines: dict[tuple[str, str], "StorePipeline"] = {}
+_pipelines: dict[tuple[str, str, type], "StorePipeline"] = {}
 _guard = threading.Lock()
 
 
-def pipeline(spark: SparkSession, root: str) -> "StorePipeline":
+def pipeline(spark: SparkSession, root: str, kind: type["StorePipeline"] | None = None) -> "StorePipeline":
     """The pipeline over the tables in ``root`` for this Spark application."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    kind = kind or StorePipeline
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind)
     with _guard:
         if key not in _pipelines:
-            _pipelines[key] = StorePipeline(spark, root)
+            _pipelines[key] = kind(spark, root)
         return _pipelines[key]
 
 
@@ -157,6 +158,20 @@ class StorePipeline:
             self.combined(), self.best_validation_lambda(), TARGET, materialize=materialize))
 
 
+class DeliveryPipeline(StorePipeline):
+    """The same stages over delivered text files: log lines, and the catalogue with its exports applied."""
+
+    def catalogue(self) -> DataFrame:
+        return self._once("catalogue", lambda: materialize(
+            deliveries.ingest_catalogue_exports(super(DeliveryPipeline, self).catalogue(), self.catalogue_lines()),
+            "delivered_catalogue"))
+
+    def deduped_log(self) -> DataFrame:
+        """Every valid line of the deliveries; each is an event of its own."""
+        return self._once("log", lambda: materialize(
+            deliveries.parse_log_deliveries(self.log_lines()), "delivered_log"))
+
+
 def _extend(prefix: models.AdditiveModel, train: DataFrame, key: str) -> models.AdditiveModel:
     """Add one more key to a fitted model, reusing its effect tables."""
     resid = prefix.transform(train.select(*prefix.keys, key, TARGET), cold_start="null",

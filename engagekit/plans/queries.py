@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import exact_hours_sum
 from engagekit.operators import crossval, dedupe, explore, models, profile, similar, split, tuning
 from engagekit.operators import recommend as rec
-from engagekit.operators import error_ranges, factorisation, growing, unmatched
-from engagekit.plans.pipeline import TARGET, pipeline
+from engagekit.operators import error_ranges, factorisation, growing, joint, unmatched
+from engagekit.operators.recommend_by_token import recommend_within_tokens
+from engagekit.plans.pipeline import TARGET, DeliveryPipeline, StorePipeline, pipeline
 from engagekit.session import materialize
 from engagekit.sources import deliveries
 from engagekit.sources.tables import CATALOGUE_COLUMNS
@@ -236,16 +237,18 @@ def final_validation(spark: SparkSession, root: str) -> DataFrame:
     The penalty is chosen on the same validation rows that are then scored,
     as the analysis this reproduces does, so the score is optimistic.
     """
-    p = pipeline(spark, root)
+    return _final_score(pipeline(spark, root))
+
+
+def _final_score(p: StorePipeline) -> DataFrame:
     lam = p.best_validation_lambda()
     scored = tuning.score_regularised(p.final_model(), p.validation())
     return scored.select(F.lit(METHODS["final_validation"]).alias("method"),
                          F.lit(lam).cast("int").alias("lambda"), F.col("rmse"))
 
 
-def _test_candidates(spark: SparkSession, root: str) -> dict[str, tuple[models.AdditiveModel, str]]:
+def _test_candidates(p: StorePipeline) -> dict[str, tuple[models.AdditiveModel, str]]:
     """The models that are scored on the test rows, by method, with how they treat missing effects."""
-    p = pipeline(spark, root)
     candidates = {METHODS["model_mean"]: (models.AdditiveModel(TARGET, [], 0.0, p.train_mean()), "null")}
     candidates |= {METHODS[name]: (p.additive(keys), "null") for name, keys in MODEL_KEYS.items()}
     return candidates | {METHODS["model_regularised"]: (p.regularised(), "zero")}
@@ -253,14 +256,24 @@ def _test_candidates(spark: SparkSession, root: str) -> dict[str, tuple[models.A
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Every model's error in one ordered table; the test rows are read once for all models."""
-    return (models.score_together(_test_candidates(spark, root), pipeline(spark, root).test())
-            .unionByName(final_validation(spark, root).select("method", "rmse"))
+    return _leaderboard(pipeline(spark, root))
+
+
+def _leaderboard(p: StorePipeline) -> DataFrame:
+    return (models.score_together(_test_candidates(p), p.test())
+            .unionByName(_final_score(p).select("method", "rmse"))
             .select(_ordinal().alias("ordinal"), "method", "rmse"))
 
 
+def analyse_delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """The model comparison from delivered text files alone: read, clean, join, split, fit and score."""
+    return _leaderboard(pipeline(spark, root, DeliveryPipeline))
+
+
 def leaderboard_error_ranges(spark: SparkSession, root: str) -> DataFrame:
     """How far chance could move each model's test error, and its distance to the best one."""
-    candidates, test = _test_candidates(spark, root), pipeline(spark, root).test()
+    p = pipeline(spark, root)
+    candidates, test = _test_candidates(p), p.test()
     scores = materialize(models.score_together(candidates, test), "test_scores")
     best = scores.where("rmse is not null").orderBy("rmse", _ordinal()).first()
     resampled = materialize(error_ranges.resampled_errors(
@@ -298,7 +311,19 @@ def item_effects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regularised_effects(spark: SparkSession, root: str) -> DataFrame:
-    model = pipeline(spark, root).regularised()
+    return _both_effects(pipeline(spark, root).regularised())
+
+
+def joint_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Item and user effects fitted together at the best test penalty, or 1 if that is 0."""
+    return _both_effects(joint_model(pipeline(spark, root)))
+
+
+def joint_model(p: StorePipeline) -> models.AdditiveModel:
+    return joint.fit_jointly(p.train(), TARGET, p.train_mean(), p.best_test_lambda() or 1)
+
+
+def _both_effects(model: models.AdditiveModel) -> DataFrame:
     items, users = model.effects
     return (items.select(F.lit("item").alias("kind"), F.col("name").alias("level"),
                          "rows", "effect")
@@ -335,6 +360,12 @@ def recommend_unowned_items(spark: SparkSession, root: str) -> DataFrame:
     return rec.recommend_unowned(p.combined(), p.full_model(), k=10, materialize=materialize)
 
 
+def recommend_unowned_items_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """For every genre that a user plays, the ten unowned games with the highest predicted hours."""
+    p = pipeline(spark, root)
+    return recommend_within_tokens(p.combined(), p.full_model(), "genres", "genre", k=10)
+
+
 def similar_games(spark: SparkSession, root: str) -> DataFrame:
     """The ten games that share most players with each game."""
     played = pipeline(spark, root).combined().where(F.col(TARGET) > 0)
