@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.llm.stages import stored, text_blocks
+from engagekit.llm.stages import LARGE_ROWS, stored, text_blocks
 from engagekit.llm.words import LETTERS_AND_DIGITS, split_words
 from engagekit.session import discard
 
@@ -70,7 +70,7 @@ def build_index(docs: DataFrame, label: str = "postings") -> DataFrame:
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.col("text").cast("string").alias("text"))
-    return stored(narrow.mapInArrow(segments, INDEX), label)
+    return stored(narrow.mapInArrow(segments, INDEX), label, **LARGE_ROWS)
 
 
 def query_windows(texts: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as parquet
 import pytest
 import xxhash
 
@@ -74,6 +76,15 @@ def test_contamination_equals_a_scan_of_all_windows(spark):
         assert (got[doc]["n_words"], got[doc]["n_hit"], got[doc]["items"]) == (len(words), len(hit), sorted(found))
 
 
+def test_postings_of_large_texts_are_read_in_small_parts(spark):
+    # Invented texts of 400,000 words each.
+    texts = spark.range(12, numPartitions=1).selectExpr("id as doc_id", "repeat('one two three four ', 100000) as text")
+    index = build_index(texts)
+    files = [parquet.ParquetFile(unquote(urlparse(file).path)).metadata for file in index.inputFiles()]
+    groups = [file.row_group(k).num_rows for file in files for k in range(file.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= 8
+
+
 def test_near_passages_may_have_moved_words(spark):
     index = build_index(table(spark, ["zero one two extra three four", "one two", "three four"]))
     query = spark.createDataFrame([(1, "one two three four")], "query long, text string")
