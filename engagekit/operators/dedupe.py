@@ -15,8 +15,8 @@ from engagekit.sources.tables import PLAY_LOG_SCHEMA
 LOG_COLUMNS = [f.name for f in PLAY_LOG_SCHEMA.fields]
 
 
-def dedupe_play_log(log: DataFrame) -> DataFrame:
-    """One row per ``event_id``, taken from its earliest ``loaded_at``.
+def dedupe_play_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``event_id``, taken from its earliest ``loaded_at``, with all columns or only ``columns``.
 
     Rows with equal (event_id, loaded_at) are copies, so the earliest load
     determines the row.  ``min_by`` is an aggregate with a map-side partial
@@ -24,12 +24,12 @@ def dedupe_play_log(log: DataFrame) -> DataFrame:
     redelivered file costs one shuffled row per event and task at most.
     Null names and odd actions are kept; cleaning decides about them later.
     """
-    rest = [c for c in LOG_COLUMNS if c != "event_id"]
+    columns = columns or ["userid", "event_id", *[c for c in LOG_COLUMNS if c not in ("userid", "event_id")]]
+    rest = [c for c in columns if c != "event_id"]
     best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col("loaded_at"))
     return (log.groupBy("event_id")
                .agg(best.alias("_row"))
-               .select(F.col("_row.userid").alias("userid"), "event_id",
-                       *[F.col(f"_row.{c}").alias(c) for c in rest if c != "userid"]))
+               .select(*[F.col(c if c == "event_id" else f"_row.{c}").alias(c) for c in columns]))
 
 
 def delivery_audit(log: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Stages that several jobs build on are computed once per Spark application
 and written to the checkpoint folder (see ``engagekit.session.materialize``):
 
-    play_log ──dedupe──> log ──clean──> interactions ─┐
-    game_catalogue ──clean──> catalogue_clean ────────┴─join─> combined
+    play_log ──dedupe──> events ──clean──> interactions ─┐
+    game_catalogue ──clean──> catalogue_clean ───────────┴─join─> combined
     combined ──hold-out twice──> split  (combined rows + split label)
     split ──fit──> effect tables, sweeps, chosen penalties
 
@@ -79,8 +79,20 @@ class StorePipeline:
     def catalogue_clean(self) -> DataFrame:
         return prepare.clean_catalogue(self.catalogue())
 
+    def actions(self) -> DataFrame:
+        """What each event of the log says about a user and a game.
+
+        Rows are dealt by event before copies are removed: sorting them where they
+        are read would spill whole files.  The copies of one event meet in one task,
+        which sorts them on disk if there are very many.
+        """
+        columns = ["userid", "name", "purchase_play", "hours"]
+        dealt = self.play_log().select("event_id", "loaded_at", *columns).repartition("event_id")
+        return dedupe.dedupe_play_log(dealt, columns)
+
     def interactions(self) -> DataFrame:
-        return prepare.clean_interactions(self.deduped_log())
+        return self._once("interactions", lambda: materialize(
+            prepare.clean_interactions(self.actions()), "interactions"))
 
     def combined(self) -> DataFrame:
         return self._once("combined", lambda: materialize(
@@ -171,6 +183,9 @@ class DeliveryPipeline(StorePipeline):
         return self._once("log", lambda: materialize(
             deliveries.parse_log_deliveries(self.log_lines()), "delivered_log"))
 
+    def actions(self) -> DataFrame:
+        return self.deduped_log()
+
 
 def _extend(prefix: models.AdditiveModel, train: DataFrame, key: str) -> models.AdditiveModel:
     """Add one more key to a fitted model, reusing its effect tables."""

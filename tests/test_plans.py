@@ -65,3 +65,12 @@ def test_delivery_line_dedupe_and_audit_use_hash_aggregates(spark):
                dedupe.delivery_audit(spark.createDataFrame([], PLAY_LOG_SCHEMA))):
         plan = _plan(df)
         assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_modelling_deals_narrow_log_rows_by_event_before_sorting_them(spark, tmp_path):
+    from engagekit.plans.pipeline import StorePipeline
+    from engagekit.sources.tables import PLAY_LOG_SCHEMA
+    spark.createDataFrame([], PLAY_LOG_SCHEMA).write.parquet(str(tmp_path / "play_log.parquet"))
+    plan = _plan(StorePipeline(spark, str(tmp_path)).actions())
+    assert "file_name" not in plan and plan.count("Exchange") == 1
+    assert max(plan.rfind("Sort ["), plan.rfind("partial_min_by")) < plan.index("Exchange")
