@@ -121,25 +121,23 @@ def with_features(spans: DataFrame) -> DataFrame:
         "digit_after": F.col("after").rlike("[0-9]").cast("double")})
 
 
-def selected_spans(wide: DataFrame, sample: int = 40_000, trees: int = 10, depth: int = 4) -> DataFrame:
+def selected_spans(wide: DataFrame, trees: int = 10, depth: int = 4) -> DataFrame:
     """Those of the proposed spans (row, kind, start, end, match, before, after) that are personal data.
 
-    Trees and thresholds come from about ``sample`` different spans, drawn by a hash.
+    Trees and thresholds come from all different spans.  Those of equal form and
+    context are one weighted row, so there are far fewer rows than spans.
     """
     rule = F.lit(False)
     for kind in KINDS:
         rule = F.when(F.col("kind") == kind, F.col("match").rlike(f"^(?:{RULES[kind]})$")).otherwise(rule)
     spans = stored(with_features(wide.withColumn(
         "label", (rule & confirmed(F.col("kind"), F.col("match"))).cast("double"))), "proposed_spans")
-    draw = F.pmod(F.xxhash64("match"), F.lit(1 << 30)) / float(1 << 30)
-    different = spans.agg(F.approx_count_distinct("match")).first()[0]
-    drawn = stored(spans.filter(draw < sample / max(1, different)).select("kind_name", "match", "label", *FEATURES)
-                   .dropDuplicates(["kind_name", "match"])
-                   .withColumn("held_out", F.pmod(F.xxhash64("match", F.lit(1)), F.lit(2)) == 1)
-                   .groupBy("held_out", "kind_name", "label", *FEATURES).agg(F.count("*").cast("double").alias("n")).coalesce(4),
-                   "span_sample")
+    different = spans.select("kind_name", "match", "label", *FEATURES).distinct()
+    forms = stored(different.withColumn("held_out", F.pmod(F.xxhash64("match", F.lit(1)), F.lit(2)) == 1)
+                   .groupBy("held_out", "kind_name", "label", *FEATURES).agg(F.count("*").cast("double").alias("n")),
+                   "span_forms")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learned = drawn.filter("not held_out")
+    learned = forms.filter("not held_out")
     if learned.select("label").distinct().count() < 2:
         return spans.limit(0).select("row", F.col("kind_name").alias("kind"), "start", "end")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="n").fit(assembler.transform(learned))
@@ -147,7 +145,7 @@ def selected_spans(wide: DataFrame, sample: int = 40_000, trees: int = 10, depth
     def scored(rows: DataFrame) -> DataFrame:
         return model.transform(assembler.transform(rows)).withColumn("score", vector_to_array("probability")[1])
 
-    checked = stored(scored(drawn.filter("held_out")).select("kind_name", "score", "label", "n"), "span_scores")
+    checked = stored(scored(forms.filter("held_out")).select("kind_name", "score", "label", "n"), "span_scores")
     chosen = F.lit(False)
     for kind in KINDS:
         threshold = least_score(checked.filter(F.col("kind_name") == kind))

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from engagekit.llm.personal_data import KINDS, find_personal_data, redact
+from engagekit.llm.personal_data import KINDS, find_personal_data, redact, selected_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,6 +60,15 @@ def test_rules_equal_the_plain_patterns_and_near_ones_are_added(spark):
     assert all(s["end"] - s["start"] > 4 for spans in found.values() for s in spans)
 
 
+def test_few_addresses_among_very_many_numbers_are_learned(spark):
+    # Invented numbers and addresses.
+    numbers = spark.range(200_000).selectExpr("id", "'card' as kind", "cast(4000000000000000 + id * 7919 as string) as match")
+    addresses = spark.range(1, 3).selectExpr("id", "'email' as kind", "concat('name', id, '@example.com') as match")
+    spans = numbers.unionAll(addresses).selectExpr(
+        "id as row", "kind", "0 as start", "length(match) as end", "match", "' ' as before", "' ' as after")
+    assert selected_spans(spans).filter("kind = 'email'").count() == 2
+
+
 def test_odd_tables_and_redaction(spark, odd_docs, no_docs):
     assert find_personal_data(no_docs).count() == 0
     found = find_personal_data(odd_docs).collect()
