@@ -7,21 +7,22 @@ For every penalty ``lam`` on a grid::
     rmse    = sqrt(mean((y - mu - b_i - b_u)^2)) over the scored rows
 
 with a missing effect counting 0.  ``S``, ``n`` and ``mu`` do not depend on
-``lam``, so they are computed once.  The per-user sums for all penalties
-are computed in a single grouped aggregate with one sum column per penalty:
-it keeps Spark's map-side partial aggregation (a heavy user is reduced in
-every task before the shuffle) and shuffles one row per user and task, not
-one per user and penalty.  Scoring works the same way, with one sum of squared
-errors per penalty, so every scored row is read once and each task hands on one
-row.  Grids longer than ``chunk`` penalties are processed in chunks to keep
-generated code small.
+``lam``, so they are computed once.  Fit rows and scored rows are dealt by user
+together, each with the sums of its item.  The task that has a user's rows adds up
+the user's effect for every penalty and takes it from the scored ones at once.  So
+only narrow rows are shuffled, and the numbers per user and penalty are never stored.
+Grids longer than ``chunk`` penalties are processed in chunks to bound memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.operators.models import AdditiveModel, mean_of
@@ -55,42 +56,83 @@ def sweep(fit_rows: DataFrame, scored_rows: DataFrame, lambdas=None, target: str
     items = keep(fit_rows.groupBy(*groups, F.col(item).alias("_item"))
                  .agg(F.sum(own_target).alias("_S"), F.count(F.lit(1)).alias("_n")), "sweep_items")
 
-    def with_item(rows: DataFrame, how: str) -> DataFrame:
+    def with_item(rows: DataFrame, how: str, fitted: bool) -> DataFrame:
         same = F.col(f"a.{item}").eqNullSafe(F.col("b._item"))
         for c in groups:
             same = same & (F.col(f"a.{c}") == F.col(f"b.{c}"))
-        return rows.alias("a").join(items.alias("b"), same, how).select(
-            *[f"a.{c}" for c in (*groups, user)], own_target.alias("_r"), "_S", "_n")
+        return rows.select(*groups, user, item, target).alias("a").join(items.alias("b"), same, how).select(
+            *[f"a.{c}" for c in (*groups, user)], own_target.alias("_r"), "_S", "_n", F.lit(fitted).alias("_fitted"))
 
-    # Only users that are scored need a user effect.
-    fitted = with_item(fit_rows.select(*groups, user, item, target), "inner") \
-        .join(scored_rows.select(*groups, user).distinct(), [*groups, user], "left_semi")
-    scored = with_item(scored_rows.select(*groups, user, item, target), "left")
+    rows = with_item(fit_rows.where(F.col(user).isNotNull()), "inner", True).unionAll(with_item(scored_rows, "left", False))
+    dealt = rows.repartition(*groups, user).sortWithinPartitions(*groups, user)
+    key_type = rows.schema[within].dataType.simpleString() if within else "int"
     whole = all(float(x).is_integer() for x in grid)
     lam_type = ("int" if max(grid) < 1 << 31 else "long") if whole else "double"
 
-    def item_effect(lam: float) -> Column:
-        return F.col("_S") / (F.col("_n") + F.lit(float(lam)))
-
     results = []
     for part in _chunks(grid, chunk):
-        sums = fitted.groupBy(*groups, user).agg(
-            F.count(F.lit(1)).alias("_c"), F.sum("_r").alias("_R"),
-            *[F.sum(item_effect(lam)).alias(f"_t{k}") for k, lam in enumerate(part)])
-        per_user = keep(sums.select(*groups, user, *[
-            ((F.col("_R") - F.col(f"_t{k}")) / (F.col("_c") + F.lit(float(lam)))).alias(f"_bu{k}")
-            for k, lam in enumerate(part)]), "sweep_users")
-        errors = [F.col("_r") - F.coalesce(item_effect(lam), F.lit(0.0)) - F.coalesce(f"_bu{k}", F.lit(0.0))
-                  for k, lam in enumerate(part)]
-        squares = (scored.join(per_user, [*groups, user], "left").groupBy(*groups)
-                   .agg(F.count(F.lit(1)).alias("_m"), *[F.sum(e * e).alias(f"_e{k}") for k, e in enumerate(errors)])
-                   .where("_m > 0"))
-        results.append(squares.select(*groups, F.inline(F.array(*[
-            F.struct(F.lit(lam).cast(lam_type).alias("lambda"), F.sqrt(F.col(f"_e{k}") / F.col("_m")).alias("rmse"))
-            for k, lam in enumerate(part)]))))
+        squares = dealt.mapInArrow(_squared_errors([*groups, user], within, part),
+                                   f"_within {key_type}, _m long, _e array<double>")
+        summed = (squares.select("_within", "_m", F.posexplode("_e").alias("_k", "_e")).groupBy("_within", "_k")
+                  .agg(F.sqrt(F.sum("_e") / F.sum("_m")).alias("rmse")))
+        penalties = F.array(*[F.lit(lam).cast(lam_type) for lam in part])
+        results.append(summed.select(*[F.col("_within").alias(c) for c in groups],
+                                     F.get(penalties, F.col("_k")).alias("lambda"), "rmse"))
     return reduce(DataFrame.unionByName, results)
 
 
+def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows cut where ``keys`` change, and where each run of equal keys starts.  Each null is a run."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        before = pa.Table.from_batches([*[b.slice(b.num_rows - 1) for b in held[-1:]], batch]).select(keys)
+        changed = np.zeros(before.num_rows - 1, bool)
+        for column in before.columns:
+            changed |= pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy()
+        ends = np.flatnonzero(changed) + (1 if not held else 0)
+        if len(ends):
+            rows = pa.Table.from_batches([*held, batch.slice(0, ends[-1])])
+            first = rows.num_rows - ends[-1]
+            yield rows, np.concatenate([[0], first + ends[:-1]])
+            held, batch = [], batch.slice(ends[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held), np.zeros(1, int)
+
+
+def _squared_errors(keys: list[str], within: str | None, lambdas: list[float]):
+    """Function from rows sorted by ``keys`` to the scored ones' number and squared errors for each penalty."""
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_runs(batches, keys):
+            r, total, n = (pc.fill_null(rows[c].cast(pa.float64()), 0.0).to_numpy() for c in ("_r", "_S", "_n"))
+            fitted, has_item = rows["_fitted"].to_numpy(), n > 0
+            run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(r))))
+            count = np.add.reduceat(fitted.astype(float), starts)
+            scored = np.flatnonzero(~fitted)
+            if not len(scored):
+                continue
+            has_target = rows["_r"].is_valid().to_numpy()[scored]
+            group = np.zeros(len(scored), int)
+            values = pa.array([None], pa.int32())
+            if within:
+                codes = rows[within].combine_chunks().dictionary_encode()
+                group, values = codes.indices.to_numpy()[scored], codes.dictionary
+            sums = []
+            for penalty in map(float, lambdas):
+                left = r - np.divide(total, n + penalty, out=np.zeros(len(r)), where=has_item)
+                effect = np.add.reduceat(np.where(fitted, left, 0.0), starts)
+                effect = np.divide(effect, count + penalty, out=np.zeros(len(starts)), where=count > 0)
+                error = np.where(has_target, left[scored] - effect[run[scored]], 0.0)
+                sums.append(np.bincount(group, error * error, len(values)))
+            yield pa.RecordBatch.from_pydict({
+                "_within": values, "_m": pa.array(np.bincount(group, minlength=len(values))),
+                "_e": pa.array(list(np.array(sums).T))})
+
+    return errors
+
+
 def best_lambda(curve: DataFrame) -> DataFrame:
     """The penalty with the least rmse; the smallest penalty wins a tie."""
     return (curve.where(F.col("rmse").isNotNull() & ~F.isnan("rmse"))

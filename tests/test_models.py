@@ -76,6 +76,26 @@ def test_sweep_equals_separate_fits(spark):
         assert curve[lam] == pytest.approx(_rmse(tuning.score_regularised(model, ev)), rel=1e-12)
 
 
+def test_sweep_of_users_with_more_rows_than_a_batch_equals_separate_fits(spark):
+    train = spark.range(60).selectExpr("id % 7 as userid", "concat('g', id % 5) as name", "double(id % 11) as hours_played")
+    ev = spark.range(20).selectExpr("id % 9 as userid", "concat('g', id % 6) as name", "double(id % 4) as hours_played")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "2")
+    try:
+        curve = {r["lambda"]: r["rmse"] for r in tuning.sweep(train, ev, [0, 3]).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    for lam in (0, 3):
+        model = tuning.fit_regularised(train, lam)
+        assert curve[lam] == pytest.approx(_rmse(tuning.score_regularised(model, ev)), rel=1e-12)
+
+
+def test_sweep_shuffles_no_sums_per_user_and_penalty(spark):
+    plan = tuning.sweep(*_frames(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_sum") < 10
+
+
 def test_sweep_in_chunks_matches_one_pass(spark):
     train, ev = _frames(spark)
     grid = list(range(0, 10))
