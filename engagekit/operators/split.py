@@ -53,11 +53,14 @@ def strata(df: DataFrame, target: str) -> F.Column:
 
 def stratified_holdout(df: DataFrame, target: str = "hours_played", salt: str = "validation",
                        fraction: float = 0.1, seed: int | str = 1, user: str = "userid",
-                       item: str = "appid", prefix_digits: int = 3) -> DataFrame:
+                       item: str = "appid", prefix_digits: int = 3, materialize=None) -> DataFrame:
     """``df`` with ``stratum`` (int) and ``held_out`` (boolean) columns added.
 
-    (``user``, ``item``) tells rows apart.
+    (``user``, ``item``) tells rows apart.  ``materialize`` (a function of a
+    DataFrame and a label) stores the last row of each stratum, which decides about
+    all others.
     """
+    keep = materialize or (lambda d, _label: d)
     h = hold_out_hash(salt, seed, user, item)
     base = df.withColumn("stratum", strata(df, target).cast("int"))
     keys = (base.select("stratum", h.alias("_h"), user, item)
@@ -71,9 +74,9 @@ def stratified_holdout(df: DataFrame, target: str = "hours_played", salt: str =
                     .where("_before < _take and _take <= _before + _bn")
                     .select("stratum", "_bucket", (F.col("_take") - F.col("_before")).alias("_place")))
     in_bucket = Window.partitionBy("stratum", "_bucket").orderBy("_h", user, item)
-    last_rows = (keys.join(F.broadcast(last_buckets), ["stratum", "_bucket"])
+    last_rows = keep(keys.join(F.broadcast(last_buckets), ["stratum", "_bucket"])
                  .withColumn("_n", F.row_number().over(in_bucket)).where("_n = _place")
-                 .select("stratum", F.struct("_h", user, item).alias("_last")))
+                 .select("stratum", F.struct("_h", user, item).alias("_last")), f"last_{salt}_rows")
     taken = F.struct(h.alias("_h"), F.col(user), F.col(item)) <= F.col("_last")
     return (base.join(F.broadcast(last_rows), "stratum", "left")
             .withColumn("held_out", F.coalesce(taken, F.lit(False))).drop("_last"))
@@ -91,18 +94,14 @@ def train_test_validation_split(combined: DataFrame, target: str = "hours_played
     whose item name or user occurs in no train row is ``test_cold``.  Only
     test loses its cold rows; validation keeps its own.
 
-    ``materialize`` (a function of a DataFrame and a label) cuts the lineage
-    after each hold-out.  The second one's quartiles and counts then read the
-    first from files, and train, test and the two warm-key tables read the
-    second from files instead of each recomputing its hashes and ranks.
+    ``materialize`` (a function of a DataFrame and a label) stores the last row of
+    each hold-out's strata.  Later steps compare rows with it as they read them, so
+    neither hold-out is ranked twice and no copy of the whole table is written.
     """
-    keep = materialize or (lambda d, _label: d)
-    first = keep(stratified_holdout(combined, target, "validation", fraction, seed, user, item),
-                 "holdout_validation")
+    first = stratified_holdout(combined, target, "validation", fraction, seed, user, item, materialize=materialize)
     validation = first.where("held_out").drop("stratum", "held_out")
     rest = first.where(~F.col("held_out")).drop("stratum", "held_out")
-    second = keep(stratified_holdout(rest, target, "test", fraction, seed, user, item),
-                  "holdout_test")
+    second = stratified_holdout(rest, target, "test", fraction, seed, user, item, materialize=materialize)
     train = second.where(~F.col("held_out")).drop("stratum", "held_out")
     test = second.where("held_out").drop("stratum", "held_out")
     train_items = train.select(item_name).distinct().withColumn("_warm_item", F.lit(True))

@@ -110,3 +110,17 @@ def test_warm_filter_uses_each_key_separately(spark):
     test = spark.createDataFrame([(1, "b"), (3, "a"), (2, "c")], "userid long, name string")
     kept = {tuple(r) for r in split.warm_start_filter(test, train).collect()}
     assert kept == {(1, "b")}
+
+
+def test_split_stores_only_the_last_rows_of_strata(spark):
+    rows = spark.range(500).selectExpr("id as userid", "id % 20 as appid", "concat('g', id % 20) as name",
+                                       "double(id % 13) as hours_played")
+    stored = []
+
+    def keep(df, _label):
+        stored.append(df.count())
+        return df
+
+    labels = split.train_test_validation_split(rows, materialize=keep)
+    assert labels.count() == 500
+    assert len(stored) == 2 and max(stored) <= 4
