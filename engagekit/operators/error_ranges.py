@@ -1,13 +1,15 @@
 """How far chance could move the errors of models that are scored on the same rows.
 
 The rows are drawn again and again by hashed Poisson weights (mean 1), which need no
-state: any task gives a row the same weight.  All resamples are added up in one
-aggregate, with a row per task and resample before the shuffle.
+state: any task gives a row the same weight.  A row is hashed once for each resample.
+All resamples are added up in one aggregate, with a row per task and resample before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Chances that a Poisson number with mean 1 is at most 0, 1, ..., 6.
@@ -17,11 +19,18 @@ POISSON = (0.367879, 0.735759, 0.919699, 0.981012, 0.996340, 0.999406, 0.999917)
 def resampled_errors(errors: DataFrame, methods: list[str], resamples: int = 200, seed: int | str = 1,
                      keys: tuple[str, ...] = ("userid", "appid")) -> DataFrame:
     """(resample, method, rmse) from ``errors``: the keys, and ``errors`` with one error per method."""
-    text = F.concat_ws("|", F.lit(str(seed)), F.col("resample").cast("string"), *[F.col(k).cast("string") for k in keys])
-    u = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(16 ** 8))
-    weight = sum((F.when(u >= chance, 1).otherwise(0) for chance in POISSON), F.lit(0))
-    drawn = (errors.select(*keys, "errors", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
-             .select("resample", "errors", weight.alias("weight")).where("weight > 0"))
+    def digits(resample: Column) -> Column:
+        text = F.concat_ws("|", F.lit(str(seed)), resample.cast("string"), *[F.col(k).cast("string") for k in keys])
+        return F.substring(F.md5(text), 1, 8)
+
+    # Hex digits of one length sort like their numbers.
+    weight = sum((F.when(F.col("digits") >= f"{math.ceil(chance * 16 ** 8):08x}", 1).otherwise(0) for chance in POISSON),
+                 F.lit(0))
+    # Each row makes much work, so even a small file is dealt to all tasks.
+    tasks = int(errors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = (errors.repartition(tasks, *keys)
+             .select("errors", F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(resamples)), digits)).alias("place", "digits"))
+             .select((F.col("place") + 1).alias("resample"), "errors", weight.alias("weight")).where("weight > 0"))
     squares = [F.sum(F.col("weight") * F.col("errors")[k] * F.col("errors")[k]) for k in range(len(methods))]
     return drawn.groupBy("resample").agg(F.array(*[
         F.struct(F.lit(method).alias("method"), F.sqrt(total / F.sum("weight")).alias("rmse"))

@@ -33,6 +33,12 @@ def test_error_ranges_equal_written_out_resamples(spark):
         assert list(got[method])[1:] == pytest.approx([*np.quantile(errors[:, k], [.025, .975]), *np.quantile(behind, [.025, .975])])
 
 
+def test_resampling_hashes_each_row_once(spark):
+    errors = spark.createDataFrame([(1, 2, [0.5])], "userid long, appid long, errors array<double>")
+    plan = error_ranges.resampled_errors(errors, ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("md5(") == 1
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
