@@ -81,6 +81,19 @@ def test_cross_validation_equals_separate_fits(spark):
     assert (got["best"]["lambda"], got["best"]["mean_rmse"]) == (best, pytest.approx(statistics.fmean(curves[best])))
 
 
+def test_cross_validation_stores_residuals_only_for_longer_chains(spark):
+    labels = []
+
+    def keep(df, label):
+        labels.append(label)
+        return df
+
+    table = spark.range(40).selectExpr("int(id % 4) as fold", "id % 5 as userid", "string(id % 3) as name",
+                                       "double(id % 7) as hours_played")
+    crossval.cross_validate(table, {"item": ("name",), "both": ("name", "userid")}, folds=4, materialize=keep)
+    assert [label for label in labels if label.startswith("fold_residuals_")] == ["fold_residuals_name"]
+
+
 def test_hits_equal_written_out_lists(spark):
     draw = random.Random(5)
     items = [f"g{i:02}" for i in range(30)]
