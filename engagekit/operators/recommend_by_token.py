@@ -1,8 +1,9 @@
 """Top-k unowned items per user within each token (such as a genre) that the user plays.
 
-All users see the items of a token in one order.  A user who owns m of them finds
-their first k others among the first ``k + m``, so only these places are listed,
-in chunks that are spread over tasks, and the owned ones removed.
+All users see the items of a token in one order.  The j-th item that a user owns, at
+place p, has ``p - j`` others before it.  So the user's r-th other item stands at place
+r plus the number of owned items with less than r others before them, and no list of
+places has to be written out and searched.
 """
 
 from __future__ import annotations
@@ -39,23 +40,23 @@ def recommend_within_tokens(combined: DataFrame, model: AdditiveModel, column: s
     numbered = materialize(number_within_buckets(
         tokens(combined, item).join(order, item), F.struct(token, F.floor(F.col("_order") / CHUNK)), [F.col("_order")],
         "_number").select(token, item, "_item_effect", "_number"), "numbered_items")
-    sizes = numbered.groupBy(token).agg(F.min("_number").alias("_first"), F.count(F.lit(1)).alias("_items"))
+    sizes = numbered.groupBy(token).agg(F.min("_number").alias("_first"))
     placed = materialize(numbered.join(sizes, token).withColumn("_place", F.col("_number") - F.col("_first") + 1)
-                         .select(token, "_place", item, "_item_effect", "_items"), "placed_items")
+                         .select(token, "_place", item, "_item_effect"), "placed_items")
 
     played = materialize(tokens(combined.where(F.col(target) > 0), user), "played_tokens")
     owned = materialize(combined.select(user, item).distinct().join(placed.select(token, "_place", item), item)
                         .select(user, token, "_place"), "owned_places")
-    listed = (played.join(owned.groupBy(user, token).agg(F.count(F.lit(1)).alias("_owned")), [user, token])
-              .join(placed.where("_place = 1").select(token, "_items"), token)
-              .withColumn("_last", F.least(F.col("_owned") + k, "_items")))
-    chunks = listed.select(user, token, "_last", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor((F.col("_last") - 1) / CHUNK))).alias("_chunk")).repartition(user, token, "_chunk")
-    places = chunks.select(user, token, F.explode(F.sequence(
-        F.col("_chunk") * CHUNK + 1, F.least(F.col("_chunk") * CHUNK + CHUNK, "_last"))).alias("_place"))
-    first = Window.partitionBy(user, token).orderBy("_place")
-    best = materialize(places.join(owned, [user, token, "_place"], "left_anti")
-                       .withColumn("rank", F.row_number().over(first).cast("int")).where(F.col("rank") <= k), "best_places")
-    return (best.join(placed, [token, "_place"]).join(users.select(user, F.col("effect").alias("_user_effect")), user)
-            .select(user, token, "rank", item, (F.lit(model.mu) + F.col("_item_effect") + F.col("_user_effect"))
-                    .alias("predicted")))
+    others = F.col("_place") - F.row_number().over(Window.partitionBy(user, token).orderBy("_place"))
+    firsts = F.array(*[F.lit(r) + F.count_if(F.col("_others") < r) for r in range(1, k + 1)])
+    best = materialize(owned.withColumn("_others", others).groupBy(user, token).agg(firsts.alias("_places"))
+                       .join(played, [user, token]).join(users.select(user, F.col("effect").alias("_user_effect")), user),
+                       "best_places")
+    # Most users share few places, so what is looked up is mostly small enough to be sent to all tasks.
+    wanted = best.select(token, F.explode("_places").alias("_place")).distinct()
+    looked_up = materialize(placed.join(wanted, [token, "_place"], "left_semi").select(token, "_place", item, "_item_effect"),
+                            "wanted_items")
+    return (best.select(user, token, "_user_effect", F.posexplode("_places").alias("_before", "_place"))
+            .join(looked_up, [token, "_place"])
+            .select(user, token, (F.col("_before") + 1).alias("rank"), item,
+                    (F.lit(model.mu) + F.col("_item_effect") + F.col("_user_effect")).alias("predicted")))

@@ -13,6 +13,7 @@ from compare import data_root
 from engagekit.operators.joint import fit_jointly
 from engagekit.operators.models import AdditiveModel
 from engagekit.operators.recommend_by_token import recommend_within_tokens
+from engagekit.operators.tuning import fit_regularised
 from engagekit.plans import queries as q
 from engagekit.plans.pipeline import pipeline
 
@@ -62,6 +63,22 @@ def test_recommendations_within_genres(spark):
     assert recommend_within_tokens(combined.withColumn("genres", F.lit(None).cast("string")), model).count() == 0
 
 
+def test_recommendations_within_genres_write_out_no_lists_of_places(spark, monkeypatch):
+    from engagekit.operators import recommend_by_token
+    plans = {}
+
+    def keep(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df
+
+    monkeypatch.setattr(recommend_by_token, "materialize", keep)
+    combined = spark.createDataFrame([(1, "a", "x", 2.0), (2, "b", "x", 1.0)],
+                                     "userid long, name string, genres string, hours_played double")
+    rows = recommend_within_tokens(combined, fit_regularised(combined, 1.0)).collect()
+    assert sorted((r["userid"], r["name"]) for r in rows) == [(1, "b"), (2, "a")]
+    assert "sequence(" not in plans["best_places"]
+
+
 def test_delivered_files_give_the_errors_of_equal_tables(spark, tmp_path):
     source = f"{data_root()}/sf0.001"
     if not os.path.exists(f"{source}/log_lines.parquet"):
