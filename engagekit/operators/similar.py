@@ -1,57 +1,107 @@
 """Items that the same users play.
 
-Two items are as similar as the share of their players that play both.  Counting
-common players means pairing the items of each user, and a user with ``g`` items has
-``g * g / 2`` pairs.  A long list is therefore dealt into parts of about ``part``
-items, and each pair of parts is a row of its own, so that the pairs of one very
-active user are counted by many tasks.  Each task adds up its pairs before they are
-shuffled.
+Two items are as similar as the share of their players that play both.  A user with
+``g`` items has ``g * g / 2`` pairs, far too many to store or shuffle.  Items are
+therefore dealt into blocks, and each block gets the whole lists of its players, one
+copy per user and block.  Its task counts the common players of one item at a time
+and passes on only the most similar ones, so pairs never leave it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.operators.ranking import dense_ids
+from engagekit.operators.ranking import number_within_buckets
+from engagekit.session import materialize as store
 
+NEAREST = "a int, rank int, b int, common long, similarity double"
+# List entries that a task gathers at a time, and numbers of players in a row.
+PIECE = 1 << 22
+SLICE = 1 << 16
 
-def common_users(played: DataFrame, user: str, item: str, part: int = 256) -> DataFrame:
-    """(a, b, common): users of both items, for all pairs a < b with one at least.
 
-    ``played`` has distinct (user, item) rows.
-    """
-    parts = F.ceil(F.count(F.lit(1)) / F.lit(part)).cast("int")
-    sizes = played.groupBy(user).agg(parts.alias("_parts"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    lists = (played.join(sizes, user).groupBy(user, "_parts", F.pmod(F.xxhash64(item), F.col("_parts")).alias("_part"))
-             .agg(F.collect_list(item).alias("_items")))
-    left = lists.select(user, "_part", F.explode(F.sequence("_part", F.col("_parts") - 1)).alias("_other"),
-                        F.col("_items").alias("_a"))
-    right = lists.select(user, F.col("_part").alias("_other"), F.col("_items").alias("_b"))
-    met = (left.join(right, [user, "_other"])
-           .select((F.col("_part") == F.col("_other")).alias("_same"), F.explode("_a").alias("_a"), "_b")
-           .select("_same", "_a", F.explode("_b").alias("_b")).where(~F.col("_same") | (F.col("_a") < F.col("_b"))))
-    return met.groupBy(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("common"))
-
-
-def similar_items(played: DataFrame, k: int = 10, user: str = "userid", item: str = "name", part: int = 256,
+def similar_items(played: DataFrame, k: int = 10, user: str = "userid", item: str = "name", part: int = 2048,
                   materialize=None) -> DataFrame:
     """The ``k`` most similar items of each item, ties by item; an item without common users has no row.
 
-    ``played`` has (user, item); repeated rows count once.
+    ``played`` has (user, item); repeated rows count once.  A block has about ``part`` items.
     """
-    keep = materialize or (lambda df, _label: df)
-    played = played.select(user, item).distinct()
-    ids = keep(dense_ids(played, item, "_id").join(played.groupBy(item).agg(F.count(F.lit(1)).alias("_users")), item),
-               "item_ids")
-    numbered = keep(played.join(ids, item).select(user, "_id"), "played_ids")
-    pairs = keep(common_users(numbered, user, "_id", part), "common_users")
-    both = pairs.unionAll(pairs.select("b", "a", "common"))
-    left = ids.select(F.col("_id").alias("a"), F.col(item), F.col("_users").alias("_n_a"))
-    right = ids.select(F.col("_id").alias("b"), F.col(item).alias(f"similar_{item}"), F.col("_users").alias("_n_b"))
-    similarity = F.col("common") / (F.col("_n_a") + F.col("_n_b") - F.col("common"))
-    best = Window.partitionBy("a").orderBy(F.desc("similarity"), f"similar_{item}")
-    return (both.join(right, "b").join(left, "a").withColumn("similarity", similarity)
-            .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    keep = materialize or store
+    played = played.select(user, item).where(F.col(item).isNotNull()).distinct()
+    # Numbers follow the order of items, so that ties are decided by number.
+    ranges = keep(played.groupBy(item).agg(F.count(F.lit(1)).alias("_users")).repartitionByRange(64, item)
+                  .withColumn("_range", F.spark_partition_id()), "item_users")
+    ids = keep(number_within_buckets(ranges, F.col("_range"), [F.col(item)], "_n")
+               .select(item, "_users", (F.col("_n") - 1).cast("int").alias("_id")), "item_ids")
+    blocks = max(1, -(-ids.count() // part))
+    lists = (played.where(F.col(user).isNotNull()).join(ids, item).groupBy(user)
+             .agg(F.sort_array(F.collect_list("_id")).alias("_items")).where(F.size("_items") > 1))
+    dealt = lists.select(F.explode(F.array_distinct(F.transform("_items", lambda i: i % blocks))).alias("_block"),
+                         F.lit(None).cast("int").alias("_first"), "_items")
+    users = (ids.groupBy(F.floor(F.col("_id") / SLICE).alias("_slice"))
+             .agg(F.min("_id").alias("_first"), F.sort_array(F.collect_list(F.struct("_id", "_users"))).alias("_all"))
+             .select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"), "_first",
+                     F.col("_all._users").cast("array<int>").alias("_items")))
+    found = keep(dealt.unionAll(users).groupBy("_block").applyInArrow(_nearest(k, blocks), NEAREST), "similar_ids")
+    left = ids.select(F.col("_id").alias("a"), item)
+    right = ids.select(F.col("_id").alias("b"), F.col(item).alias(f"similar_{item}"))
+    return (found.join(left, "a").join(right, "b")
             .select(item, "rank", f"similar_{item}", F.col("common").alias("common_players"), "similarity"))
+
+
+def _nearest(k: int, blocks: int):
+    """Function from a block's lists to the ``k`` items most similar to each of its items.
+
+    Rows with ``_first`` hold how many users the items from that number on have.
+    """
+    def nearest(table: pa.Table) -> pa.Table:
+        is_list = table["_first"].is_null()
+        sizes = table.filter(table["_first"].is_valid()).sort_by("_first")["_items"].combine_chunks().flatten().to_numpy()
+        lists = table.filter(is_list)["_items"].combine_chunks()
+        items, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        own = np.flatnonzero(items % blocks == table["_block"][0].as_py())
+        own = own[np.argsort(items[own], kind="stable")]
+        players = np.searchsorted(starts, own, side="right") - 1
+        first = np.flatnonzero(np.diff(items[own], prepend=-1))
+        rows = []
+        for begin, end in zip(first, np.append(first[1:], len(own))):
+            a = items[own[begin]]
+            others, common = _count(items, starts, lengths, players[begin:end], len(sizes))
+            others, common = others[others != a], common[others != a]
+            similarity = common / (int(sizes[a]) + sizes[others] - common)
+            if len(others) > k:
+                best = np.flatnonzero(similarity >= np.partition(similarity, -k)[-k])
+                others, common, similarity = others[best], common[best], similarity[best]
+            order = np.lexsort((others, -similarity))[:k]
+            rows.append((np.full(len(order), a), np.arange(1, len(order) + 1), others[order], common[order], similarity[order]))
+        columns = [np.concatenate(c) for c in zip(*rows)] if rows else [[]] * 5
+        types = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
+        return pa.table([pa.array(c).cast(t) for c, t in zip(columns, types)], ["a", "rank", "b", "common", "similarity"])
+
+    return nearest
+
+
+def _count(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray,
+           n_items: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct items of the chosen lists, ascending, and in how many of the lists each is."""
+    if lengths[chosen].sum() * 16 < n_items:
+        return np.unique(np.concatenate([*_pieces(items, starts, lengths, chosen)]), return_counts=True)
+    total = np.zeros(n_items, np.int64)
+    for piece in _pieces(items, starts, lengths, chosen):
+        total += np.bincount(piece, minlength=n_items)
+    found = np.flatnonzero(total)
+    return found, total[found]
+
+
+def _pieces(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """The items of the chosen lists, some lists at a time."""
+    ends = np.cumsum(lengths[chosen])
+    for lists in np.split(chosen, np.flatnonzero(np.diff(ends // PIECE)) + 1):
+        size = lengths[lists]
+        yield items[np.arange(size.sum()) + np.repeat(starts[lists] - np.cumsum(size) + size, size)]

@@ -37,6 +37,20 @@ def test_similar_items_count_every_player(spark, part):
     assert similar.similar_items(spark.createDataFrame([(1, "a"), (2, "b")], "userid long, name string")).count() == 0
 
 
+def test_similar_items_store_no_pairs(spark):
+    stored = []
+
+    def keep(df, _label):
+        df = df.localCheckpoint()
+        stored.append(df.count())
+        return df
+
+    played = spark.range(300).selectExpr("id % 2 userid", "'game ' || id name").unionAll(
+        spark.range(300).selectExpr("7L userid", "'game ' || id name"))
+    assert similar.similar_items(played, 2, part=50, materialize=keep).count() == 600
+    assert max(stored) == 600                                                 # one player has 44,850 pairs
+
+
 def test_similar_games_of_the_tables(spark):
     root = f"{data_root()}/sf0.001"
     played = [tuple(r) for r in pipeline(spark, root).combined().where("hours_played > 0").select("userid", "name").collect()]
