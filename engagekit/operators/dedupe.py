@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import engagement_value
 from engagekit.sources.tables import PLAY_LOG_SCHEMA
 
 LOG_COLUMNS = [f.name for f in PLAY_LOG_SCHEMA.fields]
@@ -32,6 +33,31 @@ def dedupe_play_log(log: DataFrame, columns: list[str] | None = None) -> DataFra
                .select(*[F.col(c if c == "event_id" else f"_row.{c}").alias(c) for c in columns]))
 
 
+def dedupe_actions(log: DataFrame, materialize) -> DataFrame:
+    """The hours that each event adds to a user and game: ``userid, name, purchase_play, hours``.
+
+    The earliest load of an event counts, as in ``dedupe_play_log``.  A purchase is given as a
+    play of 0 hours; hours are null if the event adds nothing.  Copies of an event nearly always
+    name one user and game.  Rows are therefore dealt by these, which leaves sums per user and
+    game in place, so the log is shuffled once.  Events that were delivered with different users
+    or games are found by hashes first and taken apart.
+    """
+    rows = log.select("event_id", "loaded_at", "userid", "name", F.lit("play").alias("purchase_play"),
+                      engagement_value(F.col("purchase_play"), F.col("hours")).alias("hours"))
+    pair = F.xxhash64("userid", "name")
+    moved = materialize(rows.groupBy("event_id").agg(F.min(pair).alias("_least"), F.max(pair).alias("_most"))
+                        .where("_least != _most").select(F.col("event_id").alias("_moved")), "moved_events")
+    any_moved = not moved.isEmpty()
+    is_moved = F.col("event_id").eqNullSafe(F.col("_moved"))
+    settled = rows.join(moved, is_moved, "left_anti") if any_moved else rows
+    actions = (settled.repartition("userid", "name").groupBy("userid", "name", "event_id")
+               .agg(F.min_by("hours", "loaded_at").alias("hours"))
+               .select("userid", "name", F.lit("play").alias("purchase_play"), "hours"))
+    if not any_moved:
+        return actions
+    return actions.unionByName(dedupe_play_log(rows.join(moved, is_moved, "left_semi"), actions.columns))
+
+
 def delivery_audit(log: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct events, loads and in-file repeats.
 

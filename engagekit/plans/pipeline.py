@@ -80,15 +80,8 @@ class StorePipeline:
         return prepare.clean_catalogue(self.catalogue())
 
     def actions(self) -> DataFrame:
-        """What each event of the log says about a user and a game.
-
-        Rows are dealt by event before copies are removed: sorting them where they
-        are read would spill whole files.  The copies of one event meet in one task,
-        which sorts them on disk if there are very many.
-        """
-        columns = ["userid", "name", "purchase_play", "hours"]
-        dealt = self.play_log().select("event_id", "loaded_at", *columns).repartition("event_id")
-        return dedupe.dedupe_play_log(dealt, columns)
+        """What each event of the log adds to a user's hours of a game."""
+        return dedupe.dedupe_actions(self.play_log(), materialize)
 
     def interactions(self) -> DataFrame:
         return self._once("interactions", lambda: materialize(

@@ -8,7 +8,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from engagekit.operators.dedupe import dedupe_actions, dedupe_play_log
 from engagekit.operators.prepare import clean_interactions
 from engagekit.plans import jobs
 from engagekit.sources import deliveries, tables
@@ -104,3 +106,25 @@ def test_each_event_is_stored_once_and_totals_follow_changes(spark):
         assert apply(2, *earlier) == [(1, "b", 0.2), (1, "c", 0.1)]
     assert spark.read.parquet(f"{out}/totals/batch=2").count() == 3            # the pairs of changed events alone
     assert sorted(b for b in os.listdir(f"{out}/events/batch=2") if b.startswith("bucket")) != []
+
+
+def test_events_count_once_when_later_loads_name_another_game(spark):
+    start = dt.datetime(2026, 1, 1)
+    rows = [(1, 1, "a", "play", 2.0, 5), (1, 1, "b", "play", 2.0, 3), (1, 1, "b", "play", 2.0, 3),      # earliest load: b
+            (2, 2, "a", "purchase", 1.0, 1), (3, 2, "a", "play", 4.0, 9), (3, 2, "a", "play", 1.5, 2),
+            (4, 7, None, "play", 1.0, 1), (4, 7, "a", "play", 1.0, 2), (5, 7, "c", "other", 1.0, 1)]
+    columns = "event_id long, userid long, name string, purchase_play string, hours double, day int"
+    stored = []
+
+    def keep(df, label):
+        stored.append(label)
+        return df.localCheckpoint()
+
+    for chosen, total in ((rows, [(1, "b", 2.0), (2, "a", 1.5)]), (rows[3:6], [(2, "a", 1.5)])):
+        log = spark.createDataFrame(chosen, columns).withColumn("loaded_at", F.lit(start) + F.make_dt_interval("day"))
+        sums = clean_interactions(dedupe_actions(log, keep))
+        assert sorted(map(tuple, sums.collect())) == total
+        assert sorted(map(tuple, clean_interactions(dedupe_play_log(
+            log, ["userid", "name", "purchase_play", "hours"])).collect())) == total
+    # Without such events, sums need the one shuffle by user and game.
+    assert sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 1
