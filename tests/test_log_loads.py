@@ -108,6 +108,19 @@ def test_each_event_is_stored_once_and_totals_follow_changes(spark):
     assert sorted(b for b in os.listdir(f"{out}/events/batch=2") if b.startswith("bucket")) != []
 
 
+def test_a_batch_writes_only_the_events_that_it_adds(spark):
+    out = tempfile.mkdtemp(prefix="run-")
+    start = dt.datetime(2026, 1, 1)
+    for number, events in enumerate(({1: 9, 2: 9, 3: 9}, {2: 5, 3: 12, 4: 12}, {2: 1})):          # day of load by event
+        rows = [(1, e, "g", "play", 1.0, 0, f"f{day}", start + dt.timedelta(day)) for e, day in events.items()]
+        play_log.apply_batch(spark.createDataFrame(rows, tables.PLAY_LOG_SCHEMA), number, out, buckets=1)
+    stored = spark.read.parquet(f"{out}/events").select("batch", "event_id").collect()
+    assert sorted(map(tuple, stored)) == [(0, 1), (0, 2), (0, 3), (1, 2), (1, 4), (2, 2)]
+    log = {r["event_id"]: (r["loaded_at"] - start).days for r in play_log.read_log(spark, out).collect()}
+    assert log == {1: 9, 2: 1, 3: 9, 4: 12} and play_log.read_log(spark, out).count() == 4
+    assert [tuple(r) for r in play_log.read_totals(spark, out).collect()] == [(1, "g", 4.0)]
+
+
 def test_events_count_once_when_later_loads_name_another_game(spark):
     start = dt.datetime(2026, 1, 1)
     rows = [(1, 1, "a", "play", 2.0, 5), (1, 1, "b", "play", 2.0, 3), (1, 1, "b", "play", 2.0, 3),      # earliest load: b
