@@ -75,11 +75,14 @@ def list_hits(owned: DataFrame, wanted: DataFrame, scores: DataFrame, k: int = 1
     ranked = keep(rank_by_score(scores.select(item, F.col("score").cast("double").alias("score")), "score", item, "_place"),
                   "ranked_items").select(item, "_place")
     wanted = keep(wanted.select(user, item).distinct(), "wanted_items")
-    placed = (owned.select(user, item).distinct().join(wanted.select(user).distinct(), user, "left_semi")
-              .withColumn("_own", F.lit(1)).unionAll(wanted.withColumn("_own", F.lit(0))).join(ranked, item))
+    # Places are joined first, so that rows are dealt by user once, and as numbers alone.
+    placed = (owned.join(ranked, item).select(user, "_place", F.lit(1).alias("_own"))
+              .unionAll(wanted.join(ranked, item, "left").select(user, "_place", F.lit(0).alias("_own")))
+              .repartition(user).distinct())
     own_before = F.sum("_own").over(Window.partitionBy(user).orderBy("_place"))
     per_user = (placed.withColumn("_hit", (F.col("_own") == 0) & (F.col("_place") - own_before <= k))
-                .groupBy(user).agg(F.count_if("_hit").alias("hits"), F.sum("_own").alias("_owned")))
+                .groupBy(user).agg(F.count_if("_hit").alias("hits"), F.sum("_own").alias("_owned"),
+                                   F.count_if(F.col("_own") == 0).alias("_asked")).where("_asked > 0"))
     totals = per_user.crossJoin(F.broadcast(ranked.agg(F.count(F.lit(1)).alias("_items")))).agg(
         F.count(F.lit(1)).alias("users"),
         F.coalesce(F.sum(F.least(F.lit(k), F.col("_items") - F.col("_owned"))), F.lit(0)).alias("listed"),

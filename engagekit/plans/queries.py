@@ -376,9 +376,13 @@ def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """How many held-out games that users played are on their lists of ten, by two orders of games."""
     p = pipeline(spark, root)
     known = p.model_rows()
-    owned = materialize(known.select("userid", "name").distinct(), "known_pairs")
-    wanted = (p.validation().where(F.col(TARGET) > 0).select("userid", "name").distinct()
-              .join(owned.select("userid").distinct(), "userid", "left_semi").join(owned, ["userid", "name"], "left_anti"))
+    # One shuffle of all pairs tells apart what users have and what they want.
+    played = p.validation().where(F.col(TARGET) > 0).select("userid", "name", F.lit(False).alias("owned"))
+    pairs = materialize(known.select("userid", "name", F.lit(True).alias("owned")).unionAll(played)
+                        .groupBy("userid", "name").agg(F.max("owned").alias("owned")), "known_pairs")
+    owned = pairs.where("owned").select("userid", "name")
+    wanted = materialize(pairs.where("not owned").select("userid", "name")
+                         .join(owned.select("userid").distinct(), "userid", "left_semi"), "wanted_pairs")
     effects = models.fit(known, TARGET, ["name"], lam=p.best_test_lambda(), materialize=materialize).effects[0]
     orders = {"Predicted hours": effects.select("name", F.round("effect", 6).alias("score")),
               "Most users": owned.groupBy("name").agg(F.count(F.lit(1)).alias("score"))}

@@ -130,3 +130,14 @@ def test_jobs_on_the_tables(spark):
     assert all(0 <= r["hits"] <= min(r["wanted"], r["listed"]) for r in rows)
     board = q.cross_validate_models(spark, root).orderBy("ordinal").collect()
     assert [r["ordinal"] for r in board] == list(range(1, 10)) and board[-1]["lambda"] is not None
+
+
+def test_list_hits_deal_rows_by_user_once(spark):
+    pairs = "userid long, name string"
+    owned = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "b")], pairs)
+    wanted = spark.createDataFrame([(1, "c"), (2, "c"), (2, "unknown")], pairs)
+    scores = spark.createDataFrame([("a", 3.0), ("b", 2.0), ("c", 1.0)], "name string, score double")
+    hits = recommend.list_hits(owned, wanted, scores, k=1, materialize=lambda df, _label: df.localCheckpoint())
+    assert [tuple(r)[:4] for r in hits.collect()] == [(2, 3, 2, 1)]
+    plan = hits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning(userid") == 1
